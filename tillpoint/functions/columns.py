@@ -101,7 +101,7 @@ def estimated_clv(amount: Column, previous: Column) -> Column:
 
 def estimated_annual_spend(amount: Column, days: Column) -> Column:
     """Amount × 365 ÷ cadence days, rounded half away from zero to cents (exact decimal division)."""
-    return F.round(amount * F.lit(365) / days, 2).cast("decimal(12,2)")
+    return F.round(F.try_divide(amount * F.lit(365), days), 2).cast("decimal(12,2)")
 
 
 def money(c: Column, precision: int = 20) -> Column:

@@ -246,3 +246,50 @@ def delete_restricted(dimension: DataFrame, fact: DataFrame, key: str, ids: Data
 
 def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(tables.values())).sparkSession
+
+
+def fact_feature_consistency(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Recompute the load's derived columns from each stored row and count disagreements.
+
+    One aggregate pass per table. ``checked`` counts rows whose inputs are all present; a recomputed
+    null (for example a zero cadence) counts as a mismatch.
+    """
+    from tillpoint.functions import columns as C
+
+    amount, previous = F.col("purchase_amount"), F.col("previous_purchases")
+    days, rating = F.col("purchase_frequency_days"), F.col("review_rating")
+    annual = F.round(F.try_divide(amount * F.lit(365), days), 2).try_cast("decimal(12,2)")
+    fact_rules = [
+        ("estimated_clv", [amount, previous], (amount * (previous + F.lit(1))).try_cast("decimal(12,2)")),
+        ("estimated_annual_spend", [amount, days], annual),
+        ("sentiment_class", [rating], C.sentiment_class(rating)),
+        ("loyalty_segment", [previous], C.loyalty_segment(previous)),
+    ]
+    customer_rules = [("age_group", [F.col("age")], C.age_group_fixed(F.col("age")))]
+
+    def check(table: str, rules) -> DataFrame:
+        aggs = []
+        for column, inputs, recomputed in rules:
+            present = None
+            for i in inputs:
+                present = i.isNotNull() if present is None else present & i.isNotNull()
+            same = F.coalesce(F.col(column) == recomputed, F.lit(False))
+            aggs += [F.count_if(present).alias(f"{column}__checked"), F.count_if(present & ~same).alias(f"{column}__bad")]
+        row = tables[table].agg(*aggs)
+        return row.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(table).alias("table_name"),
+                            F.lit(c).alias("column_name"),
+                            F.col(f"{c}__checked").cast("bigint").alias("checked"),
+                            F.col(f"{c}__bad").cast("bigint").alias("mismatches"),
+                        )
+                        for c, _, _ in rules
+                    ]
+                )
+            ).alias("e")
+        ).select("e.*")
+
+    return check("fact_purchases", fact_rules).unionByName(check("dim_customers", customer_rules))

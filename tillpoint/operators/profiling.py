@@ -100,7 +100,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[
         pos = p * (total - 1)
         lo, hi = int(math.floor(pos)), int(math.ceil(pos))
         a, b = at(lo), at(hi)
-        out.append(a if lo == hi else a + (b - a) * (pos - lo))
+        out.append(a if lo == hi else (hi - pos) * a + (pos - lo) * b)
     return out
 
 

@@ -63,6 +63,11 @@ def star_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.star_integrity_report(star_io.read_star(spark, tables_dir))
 
 
+def fact_feature_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored derived columns recomputed from each row's own values, with the disagreements counted."""
+    return integrity.fact_feature_consistency(star_io.read_star(spark, tables_dir))
+
+
 def load_star_into(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Check every rule; publish the six tables as a new version of the store at ``target`` only if
     all pass. Returns the failed rules (empty when the load happened)."""
