@@ -104,7 +104,8 @@ def read_purchases(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed purchases from raw CSV exports with a header row (``Customer ID``, ``Purchase Amount (USD)``, …).
+    """Typed purchases from raw CSV exports with a header row (``Customer ID``, ``Purchase Amount (USD)``, …),
+    read from every file under ``path`` (for example ``landing/YYYY-MM-DD/*.csv``).
 
     Every field is read as text, missing-value tokens are nulled, and columns are cast by name, so
     header order does not matter and columns the export lacks come back null. Files without the
@@ -116,6 +117,7 @@ def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", True)
         .csv(path)
     )
     if "source_file" not in [c.strip().lower() for c in raw.columns]:

@@ -144,7 +144,8 @@ def write_fact_layout(fact: DataFrame, target_dir: str, partitions: int | None =
 def read_fact_layout(spark: SparkSession, target_dir: str) -> DataFrame:
     """Read the season-partitioned fact; a season filter prunes to that season's folder."""
     ddl = ", ".join(f"`{c}` {t}" for c, t in STAR_SCHEMAS["fact_purchases"])
-    return spark.read.schema(ddl).option("basePath", target_dir).parquet(target_dir)
+    stored = spark.read.schema(ddl).option("basePath", target_dir).parquet(target_dir)
+    return stored.select(*[c for c, _ in STAR_SCHEMAS["fact_purchases"]])
 
 
 def replace_table(df: DataFrame, path: str) -> int:
