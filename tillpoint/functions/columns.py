@@ -53,7 +53,7 @@ def yes_no_to_boolean(c: Column) -> Column:
 
 def null_if_missing_token(c: Column) -> Column:
     """Empty text and the usual missing-value tokens become null; all other text is kept as is."""
-    return F.when((c == "") | c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.when(c.isin("", *MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
 def age_group_fixed(age: Column) -> Column:

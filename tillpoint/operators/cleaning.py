@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions import columns as C
-from tillpoint.sources.landing import file_order_key
 
 log = logging.getLogger(__name__)
 
@@ -59,16 +58,38 @@ def yes_no_flags(df: DataFrame, cols: tuple[str, ...] = ("discount_applied", "su
     return df.withColumns({c: C.yes_no_to_boolean(F.col(c)) for c in cols})
 
 
+def first_positions(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Each ``keys`` group's first position in file order, as (keys…, source_file, line_number).
+
+    The first step keeps the smallest line per (group, file) with a hash aggregate on a number, which
+    combines map-side and shrinks a group spread over many rows (the guest account) to one row per
+    file. Only that reduced set is ordered by file name.
+    """
+    per_file = df.groupBy(*keys, "source_file").agg(F.min("line_number").alias("line_number"))
+    first = per_file.groupBy(*keys).agg(F.min(F.struct("source_file", "line_number")).alias("_f"))
+    return first.select(*keys, "_f.source_file", "_f.line_number")
+
+
 def dedupe_keep_first(df: DataFrame, key: str = "customer_id") -> DataFrame:
     """Keep each ``key``'s first row in file order (source_file, then line_number).
 
-    A grouped ``min`` over a struct that starts with the file position picks the first row. It is
-    computed partially in every map task before the shuffle, so one key holding a large share of the
-    rows (the guest checkout account) costs one partial row per task rather than one huge group.
+    The first positions come from narrow aggregates (:func:`first_positions`); rows are matched back
+    on (key, file, line) with a null-safe semi join, which spreads a hot key over many tasks because
+    its rows differ in file and line. Copies of a repeated delivery are then resolved among the few
+    remaining rows per key.
     """
-    others = [c for c in df.columns if c not in (key, "source_file", "line_number")]
-    first = F.min(F.struct(F.col("source_file"), F.col("line_number"), *[F.col(c) for c in others]))
-    return df.groupBy(key).agg(first.alias("_first")).select(key, "_first.*").select(*df.columns)
+    firsts = first_positions(df.select(key, "source_file", "line_number"), [key]).select(
+        F.col(key).alias("_k"), F.col("source_file").alias("_sf"), F.col("line_number").alias("_ln")
+    )
+    cond = (
+        df[key].eqNullSafe(firsts["_k"])
+        & (df["source_file"] == firsts["_sf"])
+        & (df["line_number"] == firsts["_ln"])
+    )
+    candidates = df.join(firsts, cond, "left_semi")
+    others = [c for c in df.columns if c != key]
+    one = candidates.groupBy(key).agg(F.min(F.struct(*[F.col(c) for c in others])).alias("_r"))
+    return one.select(key, "_r.*").select(*df.columns)
 
 
 @dataclass(frozen=True)
@@ -122,17 +143,24 @@ def enforce(results: list[RuleResult]) -> None:
         raise ValidationError(results)
 
 
+def fill_and_validate(purchases: DataFrame, key: str = "customer_id") -> tuple[DataFrame, list[RuleResult]]:
+    """Flag and fill ratings (category median, then overall median) and count the four rules on the
+    filled rows. Two small aggregate jobs: the overall median, then the rule counts."""
+    filled = impute_review_rating(purchases)
+    return filled, validation_counts(filled, key)
+
+
 def clean_purchases(purchases: DataFrame, dedupe: bool = True) -> DataFrame:
     """The load's cleaning step: fill ratings, drop the promo column, convert flags, validate, dedupe.
 
     Raises :class:`ValidationError` (after logging the warnings) when an amount is not positive or a
     rating lies outside 1–5. ``dedupe=False`` keeps every purchase instead of one per customer.
     """
-    filled = impute_review_rating(purchases)
+    filled, results = fill_and_validate(purchases)
+    enforce(results)
     if "promo_code_used" in filled.columns:
         filled = filled.drop("promo_code_used")
     flagged = yes_no_flags(filled)
-    enforce(validation_counts(flagged))
     return dedupe_keep_first(flagged) if dedupe else flagged
 
 
@@ -191,8 +219,3 @@ def prepare_customer_flat(purchases: DataFrame) -> DataFrame:
     )
     keep = [c for c in out.columns if c not in ("promo_code_used", "landed_at")]
     return out.select(*keep)
-
-
-def first_rows(df: DataFrame, key: str) -> DataFrame:
-    """Each key's first position in file order as (key, source_file, line_number)."""
-    return df.groupBy(key).agg(F.min(file_order_key()).alias("_f")).select(key, "_f.source_file", "_f.line_number")

@@ -133,26 +133,30 @@ def sliding_id_window(
     id_col: str,
     span: int,
     aggregates: dict[str, Column],
-    block: int = 1 << 20,
+    block: int | None = None,
     keep: Column | None = None,
 ) -> DataFrame:
     """Aggregate, for each row, all rows whose ``id_col`` lies in [id − span, id] (a RANGE frame on values).
 
-    Ids are cut into blocks of ``block`` consecutive values (``block`` ≥ ``span``). Each row is copied
+    Ids are cut into blocks of ``block`` consecutive values (at least ``2·span``). Each row is copied
     into the next block as well when it lies within ``span`` of that block's start, so every frame
     lies inside one block; the window is partitioned by block and the copies are dropped afterwards.
+    Without ``block``, blocks are sized from the id range so that there are a few per shuffle
+    partition, and never wider than 2^20 ids, which bounds the rows one task sorts when ids are unique.
     ``keep`` limits which original rows are reported (their frames still see every row).
     """
+    ident = F.col(id_col)
+    if block is None:
+        bounds = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
+        width = (bounds["hi"] - bounds["lo"] + 1) if bounds["lo"] is not None else 1
+        parts = _partitions(df, None)
+        block = min(max(2 * span, -(-width // (4 * parts))), 1 << 20)
     if block < span:
         raise ValueError("block must be at least the span")
-    ident = F.col(id_col)
     home = F.floor(ident / F.lit(block)).cast("bigint")
     spill = (ident - home * F.lit(block)) >= F.lit(block - span)
     own = df.withColumn("_blk", home).withColumn("_orig", F.lit(True))
-    if keep is not None:
-        own = own.withColumn("_report", keep)
-    else:
-        own = own.withColumn("_report", F.lit(True))
+    own = own.withColumn("_report", keep if keep is not None else F.lit(True))
     copies = (
         df.where(spill)
         .withColumn("_blk", home + F.lit(1))

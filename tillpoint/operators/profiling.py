@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import FREQUENCY_DAYS, business_date
 from tillpoint.functions.rules import LANDING_TEXT_LIMITS
+from tillpoint.operators.cleaning import first_positions
 from tillpoint.operators.ordering import global_running_sum
 from tillpoint.sources.landing import FILE_ORDER
 
@@ -57,37 +58,9 @@ def schema_profile(df: DataFrame) -> DataFrame:
     return _explode_rows(row, fields)
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact quantiles by linear interpolation between order statistics at position p·(n − 1).
-
-    Values are reduced to (value, count) pairs, accumulated in value order with range partitions,
-    and only the pairs covering the needed positions are collected.
-    """
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.select(F.col(column).cast("double").alias("_v"), "n")
-    distinct = counts.count()
-    if distinct == 0:
-        return [None for _ in probs]
-    if distinct <= DRIVER_PAIRS:
-        pairs = sorted((float(r["_v"]), int(r["n"])) for r in counts.collect())
-        spans, start = [], 0
-        for v, n in pairs:
-            spans.append((start, start + n, v))
-            start += n
-        total = start
-    else:
-        cum = global_running_sum(counts, [F.col("_v")], "n", "_end", result_type="bigint")
-        total = int(counts.agg(F.sum("n").alias("t")).first()["t"])
-        needed = set()
-        for p in probs:
-            pos = p * (total - 1)
-            needed.update((int(math.floor(pos)), int(math.ceil(pos))))
-        cond = None
-        for k in sorted(needed):
-            c = (F.col("_end") - F.col("n") <= k) & (F.lit(k) < F.col("_end"))
-            cond = c if cond is None else cond | c
-        hits = cum.where(cond).select("_v", "n", "_end").collect()
-        spans = sorted((int(r["_end"]) - int(r["n"]), int(r["_end"]), float(r["_v"])) for r in hits)
+def _interpolate(spans: list[tuple[int, int, float]], total: int, probs: Sequence[float]) -> list[float]:
+    """Quantiles at position p·(total − 1) from sorted (start, end, value) spans of order statistics,
+    interpolated as (hi − pos)·a + (pos − lo)·b."""
 
     def at(k: int) -> float:
         for start, end, v in spans:
@@ -104,6 +77,58 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[
     return out
 
 
+def exact_quantiles_many(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles of several numeric columns by linear interpolation between order statistics at
+    position p·(n − 1), from one count of (column, value) pairs.
+
+    When the distinct pairs are few (``DRIVER_PAIRS``) they are collected; otherwise their counts are
+    accumulated in (column, value) order through range partitions and only the pairs holding the
+    needed order statistics are collected.
+    """
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in columns])).alias("e")
+    ).select("e.*")
+    counts = long.where(F.col("_v").isNotNull()).groupBy("column_name", "_v").agg(F.count(F.lit(1)).alias("n"))
+    totals = {r["column_name"]: int(r["t"]) for r in counts.groupBy("column_name").agg(F.sum("n").alias("t")).collect()}
+    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
+    pairs = sum(1 for _ in totals) and counts.count()
+    spans: dict[str, list[tuple[int, int, float]]] = {c: [] for c in columns}
+    if pairs <= DRIVER_PAIRS:
+        for r in sorted(counts.collect(), key=lambda r: (r["column_name"], r["_v"])):
+            sp = spans[r["column_name"]]
+            start = sp[-1][1] if sp else 0
+            sp.append((start, start + int(r["n"]), float(r["_v"])))
+    else:
+        ordered = sorted(c for c in columns if c in totals)
+        before, acc = {}, 0
+        for c in ordered:
+            before[c] = acc
+            acc += totals[c]
+        cum = global_running_sum(counts, [F.col("column_name"), F.col("_v")], "n", "_end", result_type="bigint")
+        cond = None
+        for c in ordered:
+            for p in probs:
+                pos = p * (totals[c] - 1)
+                for k in {int(math.floor(pos)), int(math.ceil(pos))}:
+                    g = before[c] + k
+                    e = (F.col("column_name") == c) & (F.col("_end") - F.col("n") <= g) & (F.lit(g) < F.col("_end"))
+                    cond = e if cond is None else cond | e
+        if cond is not None:
+            for r in cum.where(cond).collect():
+                c = r["column_name"]
+                end = int(r["_end"]) - before[c]
+                spans[c].append((end - int(r["n"]), end, float(r["_v"])))
+    for c in columns:
+        if totals.get(c):
+            result[c] = _interpolate(sorted(spans[c]), totals[c], probs)
+    return result
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of one column (see :func:`exact_quantiles_many`)."""
+    return exact_quantiles_many(df, [column], probs)[column]
+
+
 def describe_numeric(
     df: DataFrame, columns: Sequence[str], approximate: bool = False, accuracy: int = 10000
 ) -> DataFrame:
@@ -126,6 +151,7 @@ def describe_numeric(
         if approximate:
             aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"))
     row = df.agg(*aggs).first()
+    exact = {} if approximate else exact_quantiles_many(df, columns, [0.25, 0.5, 0.75])
     records = []
     for c in columns:
         n = int(row[f"{c}__count"])
@@ -135,7 +161,7 @@ def describe_numeric(
         if approximate:
             q = [float(v) for v in row[f"{c}__q"]]
         else:
-            q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+            q = exact[c]
         std = row[f"{c}__std"]
         std = None if n < 2 or std is None or (isinstance(std, float) and math.isnan(std)) else float(std)
         records.append(
@@ -203,18 +229,19 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def duplicate_customer_report(raw: DataFrame) -> DataFrame:
     """Customers with more than one landed row: rows, distinct lines, extra rows and first line."""
-    g = raw.groupBy("customer_id").agg(
+    counts = raw.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct(F.col("source_file"), F.col("line_number")).alias("distinct_lines"),
-        F.min(F.struct(*FILE_ORDER)).alias("_first"),
-    )
-    return g.where(F.col("row_count") > 1).select(
+    ).where(F.col("row_count") > 1)
+    firsts = first_positions(raw.select("customer_id", *FILE_ORDER), ["customer_id"])
+    joined = counts.join(firsts, counts["customer_id"].eqNullSafe(firsts["customer_id"]), "inner").drop(firsts["customer_id"])
+    return joined.select(
         "customer_id",
         F.col("row_count").cast("bigint"),
         F.col("distinct_lines").cast("bigint"),
         (F.col("row_count") - 1).cast("bigint").alias("extra_rows"),
-        F.col("_first.source_file").alias("first_file"),
-        F.col("_first.line_number").cast("bigint").alias("first_line"),
+        F.col("source_file").alias("first_file"),
+        F.col("line_number").cast("bigint").alias("first_line"),
     )
 
 

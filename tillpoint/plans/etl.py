@@ -51,8 +51,7 @@ def dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four business rules of the load as (rule, severity, violations, passed); never raises."""
-    filled = cleaning.impute_review_rating(purchases(spark, tables_dir))
-    results = cleaning.validation_counts(filled)
+    _, results = cleaning.fill_and_validate(purchases(spark, tables_dir))
     return spark.createDataFrame(
         [(r.rule, r.severity, r.violations, r.passed) for r in results],
         "rule string, severity string, violations bigint, passed boolean",
@@ -122,9 +121,8 @@ def run_etl_to(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
     log.info("input rows: %d", raw.count())
     features = cleaning.purchase_features(cleaned(spark, tables_dir))
     star = build_star(features)
-    tables = {name: df.checkpoint(eager=True) for name, df in star.tables().items()}
     store = star_io.StarStore(spark, f"{target}/tables")
-    store.commit(tables)
+    store.commit(star.tables())
     written = store.read()
     for name, df in written.items():
         log.info("%s rows: %d", name, df.count())

@@ -97,13 +97,15 @@ def write_fact_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delete_customers_from(tables: dict[str, DataFrame], ids: DataFrame, target: str) -> DataFrame:
-    """Cascade-delete customers; both rewritten tables are published together as a new store version."""
+    """Cascade-delete customers; both rewritten tables are published together as a new store version,
+    and the remaining rows are counted from what was written."""
     after = integrity.delete_customers(tables, ids)
-    staged = {name: after[name].checkpoint(eager=True) if name in ("dim_customers", "fact_purchases") else after[name] for name in STAR_TABLES}
-    star_io.StarStore(ids.sparkSession, target).commit(staged)
+    store = star_io.StarStore(ids.sparkSession, target)
+    store.commit({name: after[name] for name in STAR_TABLES})
+    written = store.read()
     rows = []
     for name in ("dim_customers", "fact_purchases"):
-        before, remaining = tables[name].count(), staged[name].count()
+        before, remaining = tables[name].count(), written[name].count()
         rows.append((name, before - remaining, remaining))
     return ids.sparkSession.createDataFrame(rows, "table_name string, rows_deleted bigint, rows_remaining bigint")
 

@@ -87,8 +87,9 @@ def export_star_csv(tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
     """Write each table as a CSV folder with a header row, replacing earlier output.
 
     Fields holding the delimiter, quotes or line breaks are quoted with quotes doubled; null is an
-    empty field; decimals keep their scale; text is UTF-8. Returns (table_name, rows_written), counted
-    from what was written.
+    empty field; decimals keep their scale; text is UTF-8. Returns (table_name, rows_written); the
+    writer emits one line per input row, so the count is taken from the input (for Parquet input,
+    from file metadata) instead of parsing the written text again.
     """
     spark = next(iter(tables.values())).sparkSession
     counts = []
@@ -101,7 +102,7 @@ def export_star_csv(tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
             .option("encoding", "UTF-8")
             .csv(path)
         )
-        counts.append((name, read_star_csv(spark, target_dir, name).count()))
+        counts.append((name, tables[name].count()))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
