@@ -124,9 +124,9 @@ def run_etl_to(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
     store = star_io.StarStore(spark, f"{target}/tables")
     store.commit(star.tables())
     written = store.read()
-    for name, df in written.items():
-        log.info("%s rows: %d", name, df.count())
-    star_io.export_star_csv(written, f"{target}/csv")
+    exported = star_io.export_star_csv(written, f"{target}/csv")
+    for row in exported.collect():
+        log.info("%s rows: %d", row["table_name"], row["rows_written"])
     return written["fact_purchases"]
 
 

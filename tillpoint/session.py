@@ -9,9 +9,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 OUTPUT_DIR_KEY = "spark.tillpoint.output.dir"
 
@@ -59,3 +64,15 @@ def output_dir(spark: SparkSession, job: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the job's output folder, for one run."""
     return f"{output_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
+
+
+def in_parallel(tasks: list[Callable[[], T]], max_workers: int = 8) -> list[T]:
+    """Run independent driver-side actions concurrently and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so small independent jobs
+    (writing several tables, numbering several dimensions) overlap instead of queueing.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))

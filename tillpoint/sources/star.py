@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.functions.rules import STAR_SCHEMAS, STAR_TABLES
+from tillpoint.functions.rules import DIMENSIONS, STAR_SCHEMAS, STAR_TABLES
+from tillpoint.session import in_parallel
 
 MANIFEST = "_manifest"
 LANDING_TABLE = "purchase_records"
@@ -76,8 +77,12 @@ class StarStore:
         """Write the six tables (dimensions first, then the fact) into a new version, then publish it."""
         stamp = dt.datetime.now(dt.timezone.utc)
         version = f"{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        for name in STAR_TABLES:
-            tables[name].write.mode("errorifexists").parquet(f"{self.root}/v={version}/{name}")
+
+        def writer(name: str):
+            return lambda: tables[name].write.mode("errorifexists").parquet(f"{self.root}/v={version}/{name}")
+
+        in_parallel([writer(name) for name in DIMENSIONS])
+        writer("fact_purchases")()
         entry = self.spark.createDataFrame([(version, stamp.replace(tzinfo=None))], self._manifest_schema())
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
         return version
@@ -92,17 +97,21 @@ def export_star_csv(tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
     from file metadata) instead of parsing the written text again.
     """
     spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for name in STAR_TABLES:
-        path = f"{target_dir.rstrip('/')}/{name}"
-        (
-            tables[name].write.mode("overwrite")
-            .option("header", True)
-            .option("escape", '"')
-            .option("encoding", "UTF-8")
-            .csv(path)
-        )
-        counts.append((name, tables[name].count()))
+
+    def export(name: str):
+        def run() -> tuple[str, int]:
+            (
+                tables[name].write.mode("overwrite")
+                .option("header", True)
+                .option("escape", '"')
+                .option("encoding", "UTF-8")
+                .csv(f"{target_dir.rstrip('/')}/{name}")
+            )
+            return name, tables[name].count()
+
+        return run
+
+    counts = in_parallel([export(name) for name in STAR_TABLES])
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
