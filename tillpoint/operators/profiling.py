@@ -197,17 +197,29 @@ def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def null_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Nulls per column before and after a fill, from two one-row aggregates joined on nothing but
-    their single row."""
-    cols = before.columns
-    b = before.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols])
-    a = after.agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(f"after__{c}") for c in cols])
-    both = b.withColumn("_one", F.lit(1)).join(a.withColumn("_one", F.lit(1)), "_one")
+def null_counts(purchases: DataFrame, fill) -> DataFrame:
+    """Nulls per column before and after a rating fill, in one aggregate pass.
+
+    ``fill`` maps a frame to the same frame with review_rating filled; only that column can change,
+    so its missing flag is taken before the fill and every other column is counted once.
+    """
+    cols = purchases.columns
+    filled = fill(purchases.withColumn("_was_missing", F.col("review_rating").isNull()))
+    aggs = [F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols]
+    aggs.append(F.count_if(F.col("_was_missing")).cast("bigint").alias("_rating_before"))
+    row = filled.agg(*aggs)
     fields = [
-        (c, [("column_name", F.lit(c)), ("nulls_before", F.col(c)), ("nulls_after", F.col(f"after__{c}"))]) for c in cols
+        (
+            c,
+            [
+                ("column_name", F.lit(c)),
+                ("nulls_before", F.col("_rating_before") if c == "review_rating" else F.col(c)),
+                ("nulls_after", F.col(c)),
+            ],
+        )
+        for c in cols
     ]
-    return _explode_rows(both, fields)
+    return _explode_rows(row, fields)
 
 
 def columns_equal(df: DataFrame, a: str, b: str) -> DataFrame:

@@ -167,8 +167,7 @@ def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls per column before and after the category-median rating fill."""
-    typed = _typed(spark, tables_dir)
-    return profiling.null_counts(typed, cleaning.impute_group_median(typed))
+    return profiling.null_counts(_typed(spark, tables_dir), cleaning.impute_group_median)
 
 
 def promo_discount_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
