@@ -112,3 +112,17 @@ def test_feature_consistency(spark, clean_star):
     assert got[("fact_purchases", "estimated_clv")] == (3, 1)
     assert got[("fact_purchases", "estimated_annual_spend")] == (3, 1)
     assert got[("dim_customers", "age_group")] == (2, 0)
+
+
+def test_conform_to_star(spark):
+    # Made-up raw rows: an amount with three decimals, one that overflows decimal(10,2), over-long size text.
+    df = spark.createDataFrame(
+        [(1, 1.005, "M", 30), (2, 1e12, "M", 30), (3, 5.0, "XXXXXXXXXXL", 30)],
+        "purchase_id bigint, purchase_amount double, size string, purchase_frequency_days int",
+    )
+    ok, rejects = integrity.conform_to_star(df, "fact_purchases")
+    rows = ok.collect()
+    assert ok.columns == [c for c, _ in STAR_SCHEMAS["fact_purchases"]]
+    assert [(r.purchase_id, r.purchase_amount, r.discount_applied, r.previous_purchases) for r in rows] == [
+        (1, Decimal("1.01"), False, 0)]
+    assert {r.purchase_id: r.rejected_columns for r in rejects.collect()} == {2: ["purchase_amount"], 3: ["size"]}

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions import columns as C
+from tillpoint.functions.names import normalized_names
 
 log = logging.getLogger(__name__)
 
@@ -219,3 +220,9 @@ def prepare_customer_flat(purchases: DataFrame) -> DataFrame:
     )
     keep = [c for c in out.columns if c not in ("promo_code_used", "landed_at")]
     return out.select(*keep)
+
+
+def normalize_columns(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns the way the exports are normalised: trimmed, lower case, spaces to underscores,
+    parentheses removed, then ``renames`` (by default the amount column becomes purchase_amount)."""
+    return df.toDF(*normalized_names(df.columns, renames))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.rules import (
     FOREIGN_KEYS,
     PRIMARY_KEYS,
+    STAR_SCHEMAS,
     STAR_TABLES,
     STAR_TEXT_LIMITS,
     UNIQUE_NAMES,
@@ -293,3 +294,39 @@ def fact_feature_consistency(tables: Mapping[str, DataFrame]) -> DataFrame:
         ).select("e.*")
 
     return check("fact_purchases", fact_rules).unionByName(check("dim_customers", customer_rules))
+
+
+# Values the declared schema fills in for columns a load omits.
+STAR_DEFAULTS = {
+    "subscription_status": False,
+    "review_rating_imputed": False,
+    "discount_applied": False,
+    "previous_purchases": 0,
+}
+
+
+def conform_to_star(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Shape ``df`` to a star table's declared schema: columns in declared order and type, decimals
+    rounded half away from zero to two places, omitted columns filled with their defaults (or null).
+
+    Returns (conformed rows, rejects): a row is rejected, with the list of offending columns, when a
+    value does not fit its type (a decimal overflow or an unreadable value) or text exceeds its
+    declared length. Both outputs are lazy and come from one scan of ``df``.
+    """
+    limits = {c: n for t, c, n in STAR_TEXT_LIMITS if t == table}
+    present = set(df.columns)
+    cols, problems = [], []
+    for name, dtype in STAR_SCHEMAS[table]:
+        if name in present:
+            source = F.col(name)
+            value = F.round(source, 2).try_cast(dtype) if dtype.startswith("decimal") else source.try_cast(dtype)
+            problems.append(F.when(source.isNotNull() & value.isNull(), F.lit(name)))
+            if name in limits:
+                problems.append(F.when(F.char_length(value) > limits[name], F.lit(name)))
+        else:
+            value = F.lit(STAR_DEFAULTS.get(name)).cast(dtype)
+        cols.append(value.alias(name))
+    flagged = df.select(*cols, F.filter(F.array(*problems), lambda x: x.isNotNull()).alias("_problems"))
+    ok = flagged.where(F.size("_problems") == 0).drop("_problems")
+    rejects = flagged.where(F.size("_problems") > 0).withColumnRenamed("_problems", "rejected_columns")
+    return ok, rejects

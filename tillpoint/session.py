@@ -36,6 +36,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -43,11 +44,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints and written tables that all executors share.
 
-    Uses ``spark.checkpoint.dir`` when the session has it. Otherwise makes a private folder, records
-    it in the session and uses it from then on, so every job of the session agrees.
+    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the session has it. A
+    session on a local master without one gets a private folder, recorded in the session so every
+    job agrees; on a cluster the setting is required, since a machine-local folder would not be shared.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; on a cluster it must name a folder all executors share"
+            )
         configured = tempfile.mkdtemp(prefix="tillpoint-")
         spark.conf.set(CHECKPOINT_DIR_KEY, configured)
     if spark.sparkContext.getCheckpointDir() is None:
