@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillpoint.operators import cohorts
 from tillpoint.operators import measures as M
 from tillpoint.operators import reports as R
-from tillpoint.sources.star import read_star, read_table
+from tillpoint.sources.landing import read_purchases
+from tillpoint.sources.star import read_star, read_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -116,3 +118,20 @@ def repeat_purchase_rate_by_location(spark: SparkSession, tables_dir: str) -> Da
 def executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unfiltered executive page."""
     return M.executive_summary(read_star(spark, tables_dir))
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and their shares per season and payment method."""
+    return cohorts.payment_method_mix(_t(spark, tables_dir, "fact_purchases"), _t(spark, tables_dir, "dim_payment"))
+
+
+def late_revenue_by_business_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct landed lines and revenue per business date, with the part that landed two days late or more."""
+    typed = read_purchases(spark, table_path(tables_dir, "purchase_records"))
+    return cohorts.late_revenue_by_business_date(typed.select("source_file", "line_number", "landed_at", "purchase_amount"))
+
+
+def cohort_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by first business month and the share who bought again in a later month."""
+    raw = spark.read.parquet(table_path(tables_dir, "purchase_records")).select("customer_id", "source_file")
+    return cohorts.cohort_repeat_rate(raw)
