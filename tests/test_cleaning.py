@@ -103,9 +103,9 @@ def test_bins(spark):
 def test_frequency_days(spark):
     df = spark.createDataFrame([("Bi-Weekly",), ("Every 3 Months",), ("Daily",), (None,)], "f string")
     load = [r.d for r in df.select(C.purchase_frequency_days(F.col("f")).alias("d")).collect()]
-    notebook = [r.d for r in df.select(C.purchase_frequency_days(F.col("f"), default=None).alias("d")).collect()]
+    flat_table = [r.d for r in df.select(C.purchase_frequency_days(F.col("f"), default=None).alias("d")).collect()]
     assert load == [14, 90, 30, 30]
-    assert notebook == [14, 90, None, None]
+    assert flat_table == [14, 90, None, None]
 
 
 def test_clv_and_annual_spend(spark):

@@ -90,7 +90,7 @@ def lookup(c: Column, mapping: Mapping[str, int], default: int | None = None) ->
 
 
 def purchase_frequency_days(label: Column, default: int | None = DEFAULT_FREQUENCY_DAYS) -> Column:
-    """Cadence label to days; the load defaults unknown labels to 30, the notebook path to null."""
+    """Cadence label to days; the load defaults unknown labels to 30, the flat-table preparation to null."""
     return lookup(label, FREQUENCY_DAYS, default).cast("int")
 
 

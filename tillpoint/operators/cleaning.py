@@ -203,7 +203,7 @@ def quartile_labels(value: Column, edges: list[float], labels: list[str] = C.AGE
 
 
 def age_group_quartiles(df: DataFrame, col: str = "age", out: str = "age_group") -> DataFrame:
-    """The notebook's age grouping: the four age labels by exact quartile of all non-null ages."""
+    """The alternative age grouping: the four age labels by exact quartile of all non-null ages."""
     edges = quartile_edges(df, col)
     if edges is None:
         return df.withColumn(out, F.lit(None).cast("string"))
@@ -211,7 +211,7 @@ def age_group_quartiles(df: DataFrame, col: str = "age", out: str = "age_group")
 
 
 def prepare_customer_flat(purchases: DataFrame) -> DataFrame:
-    """The notebook's preparation path over every typed row: category-median rating fill with no
+    """The flat-table preparation over every typed row: category-median rating fill with no
     overall fallback, quartile age groups, cadence days with no default, promo column dropped."""
     filled = impute_group_median(purchases)
     grouped = age_group_quartiles(filled)
