@@ -136,3 +136,11 @@ def safe_fraction(numerator: Column, denominator: Column, fallback: float | None
 def business_date(source_file: Column) -> Column:
     """The YYYY-MM-DD between the first and second slash of a landing file name."""
     return F.to_date(F.split_part(source_file, F.lit("/"), F.lit(2)), "yyyy-MM-dd")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def micros_since_midnight_utc(ts: Column, day: Column) -> Column:
+    """Microseconds from 00:00 UTC of ``day`` to ``ts``, whatever the session time zone."""
+    return F.unix_micros(ts) - F.unix_date(day).cast("bigint") * F.lit(MICROS_PER_DAY)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.functions.columns import business_date, safe_fraction
+from tillpoint.functions.columns import business_date, micros_since_midnight_utc, safe_fraction
 
 GUEST_ACCOUNT = 100000
 LATE_HOURS = 48
@@ -27,7 +27,7 @@ def late_revenue_by_business_date(purchases: DataFrame, late_hours: int = LATE_H
         F.min("landed_at").alias("landed_at"), F.min("purchase_amount").alias("purchase_amount")
     )
     day = business_date(F.col("source_file"))
-    delay = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.to_timestamp(day))
+    delay = micros_since_midnight_utc(F.col("landed_at"), day)
     late = delay >= F.lit(late_hours * 3_600_000_000)
     g = lines.groupBy(day.alias("business_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

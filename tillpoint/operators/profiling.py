@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.functions.columns import FREQUENCY_DAYS, business_date
+from tillpoint.functions.columns import FREQUENCY_DAYS, business_date, micros_since_midnight_utc
 from tillpoint.functions.rules import LANDING_TEXT_LIMITS
 from tillpoint.operators.cleaning import first_positions
 from tillpoint.operators.ordering import global_running_sum
@@ -295,7 +295,7 @@ def late_landed_files(raw: DataFrame, min_delay_hours: int = 48) -> DataFrame:
         F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).cast("bigint").alias("row_count")
     )
     day = business_date(F.col("source_file"))
-    start = F.unix_micros(F.to_timestamp(day))
-    delay = F.floor((F.unix_micros(F.col("landed_at")) - start) / F.lit(3_600_000_000)).cast("bigint")
+    elapsed = micros_since_midnight_utc(F.col("landed_at"), day)
+    delay = F.floor(elapsed / F.lit(3_600_000_000)).cast("bigint")
     out = files.select("source_file", day.alias("business_date"), "landed_at", delay.alias("delay_hours"), "row_count")
     return out.where(F.col("delay_hours") >= min_delay_hours)

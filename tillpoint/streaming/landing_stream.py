@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import FREQUENCY_DAYS, age_group_fixed, business_date, yes_no_to_boolean
+from tillpoint.operators.cleaning import dedupe_keep_first
 from tillpoint.sources.landing import LANDING_SCHEMA, PURCHASE_COLUMNS, type_purchases
 
 LINE_KEY = ["source_file", "line_number", "landed_at"]
@@ -42,8 +43,9 @@ class StreamPaths:
         return StreamPaths(table=f"{root}/table", checkpoint=f"{root}/checkpoint")
 
 
-def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing files as a stream of raw rows with the declared schema."""
+def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """The landing files as a stream of raw rows with the declared schema. A backlog is taken at most
+    ``max_files_per_trigger`` files per micro-batch, which bounds the size of one batch."""
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -200,18 +202,19 @@ def validation_counts(raw: DataFrame, lines_paths: StreamPaths, rows_paths: Stre
 
 def first_line_dimension(batch: DataFrame) -> DataFrame:
     """Per customer, the attributes of its first line in file order within ``batch``, with that
-    line's position kept so that later merges can compare."""
-    first = batch.groupBy("customer_id").agg(
-        F.min(F.struct("source_file", "line_number", "age", "gender", "subscription_status")).alias("_f")
+    line's position kept so that later merges can compare. Uses the same skew-safe keep-first
+    aggregation as the batch load."""
+    first = dedupe_keep_first(
+        batch.select("customer_id", "source_file", "line_number", "age", "gender", "subscription_status")
     )
     return first.select(
         "customer_id",
-        F.col("_f.source_file").alias("first_file"),
-        F.col("_f.line_number").alias("first_line"),
-        F.col("_f.age").alias("age"),
-        age_group_fixed(F.col("_f.age")).alias("age_group"),
-        F.col("_f.gender").alias("gender"),
-        yes_no_to_boolean(F.col("_f.subscription_status")).alias("subscription_status"),
+        F.col("source_file").alias("first_file"),
+        F.col("line_number").alias("first_line"),
+        "age",
+        age_group_fixed(F.col("age")).alias("age_group"),
+        "gender",
+        yes_no_to_boolean(F.col("subscription_status")).alias("subscription_status"),
     )
 
 
