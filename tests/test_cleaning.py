@@ -141,3 +141,21 @@ def test_exact_ratio_rounds_once(spark):
     assert got == [Decimal("-12.50"), Decimal("-37.50"), Decimal("12.50"), Decimal("0.00")]
     zero = spark.createDataFrame([(1, 0)], "a bigint, b bigint")
     assert zero.select(C.exact_ratio(F.col("a"), F.col("b")).alias("r")).first().r is None
+
+
+def test_median_paths_agree(spark):
+    from tillpoint.operators import cleaning as c
+
+    df = spark.createDataFrame(
+        [("A", 2.0), ("A", 4.0), ("A", None), ("B", None), ("C", 5.0), (None, 1.0), (None, None), ("C", 4.1), ("C", 4.2)],
+        "category string, review_rating double",
+    )
+    small = sorted(c.impute_review_rating(df).collect(), key=str)
+    limit = c.PAIR_LIMIT
+    try:
+        c.PAIR_LIMIT = 2
+        large = sorted(c.impute_review_rating(df).collect(), key=str)
+    finally:
+        c.PAIR_LIMIT = limit
+    assert small == large
+    assert c.median_of_counts([(4.1, 1), (4.2, 1)]) == 0.5 * 4.1 + 0.5 * 4.2

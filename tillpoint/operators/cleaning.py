@@ -7,6 +7,7 @@ overall median rating, the validation counts and the age quartile cut points.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,13 +26,67 @@ def flag_missing(df: DataFrame, col: str = RATING, flag: str = "review_rating_im
     return df.withColumn(flag, F.col(col).isNull())
 
 
+# Up to this many distinct (group, value) pairs, medians are computed from collected counts.
+PAIR_LIMIT = 100_000
+
+
+def median_of_counts(pairs: list[tuple[float, int]]) -> float | None:
+    """Exact median of values given as (value, count), interpolated as Spark's percentile does:
+    (hi − pos)·a + (pos − lo)·b at position 0.5·(n − 1)."""
+    pairs = sorted(pairs)
+    n = sum(c for _, c in pairs)
+    if n == 0:
+        return None
+    pos = 0.5 * (n - 1)
+    lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+
+    def at(k: int) -> float:
+        seen = 0
+        for v, c in pairs:
+            seen += c
+            if k < seen:
+                return v
+        raise AssertionError("position outside the counts")
+
+    a, b = at(lo), at(hi)
+    return a if lo == hi else (hi - pos) * a + (pos - lo) * b
+
+
+def value_counts(df: DataFrame, col: str, by: str) -> list | None:
+    """(group, value, rows) for every pair, nulls included, when there are at most ``PAIR_LIMIT``
+    pairs; None when there are more. One aggregate with a map-side combine."""
+    pairs = df.groupBy(F.col(by).alias("g"), F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    rows = pairs.limit(PAIR_LIMIT + 1).collect()
+    return None if len(rows) > PAIR_LIMIT else rows
+
+
+def _lookup(groups: dict, key: str) -> Column:
+    if not groups:
+        return F.lit(None).cast("double")
+    entries = []
+    for g, m in groups.items():
+        entries += [F.lit(g), F.lit(float(m))]
+    return F.try_element_at(F.create_map(*entries), F.col(key))
+
+
+def _group_medians(counts: list) -> dict:
+    per_group: dict = {}
+    for r in counts:
+        if r["g"] is not None and r["v"] is not None:
+            per_group.setdefault(r["g"], []).append((float(r["v"]), int(r["n"])))
+    return {g: median_of_counts(p) for g, p in per_group.items()}
+
+
 def impute_group_median(df: DataFrame, col: str = RATING, by: str = "category") -> DataFrame:
     """Fill a null ``col`` with the exact median of the non-null values sharing its ``by`` value.
 
     Rows with a null ``by`` form no group and stay null, as do groups without values. Existing values
-    never change. The medians are one row per group; Spark's exact percentile keeps one counter per
-    distinct value, so the partial aggregates stay small for ratings.
+    never change. With few (group, value) pairs the medians come from one counted aggregate and the
+    fill is a literal map lookup; otherwise Spark's exact median per group is joined back.
     """
+    counts = value_counts(df, col, by)
+    if counts is not None:
+        return df.withColumn(col, F.coalesce(F.col(col), _lookup(_group_medians(counts), by)))
     medians = df.where(F.col(by).isNotNull()).groupBy(by).agg(F.median(col).alias("_group_median"))
     return (
         df.join(medians, on=by, how="left")
@@ -49,9 +104,28 @@ def impute_global_median(df: DataFrame, col: str = RATING) -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(float(overall))))
 
 
-def impute_review_rating(purchases: DataFrame) -> DataFrame:
-    """Flag missing ratings, fill by category median, then by the overall median of the result."""
-    return impute_global_median(impute_group_median(flag_missing(purchases)))
+def impute_review_rating(purchases: DataFrame, col: str = RATING, by: str = "category") -> DataFrame:
+    """Flag missing ratings, fill by category median, then by the overall median of the result.
+
+    With few (category, rating) pairs both medians come from the same counted aggregate: the overall
+    median is taken over the ratings as they stand after the category fill.
+    """
+    flagged = flag_missing(purchases, col)
+    counts = value_counts(purchases, col, by)
+    if counts is None:
+        return impute_global_median(impute_group_median(flagged, col, by), col)
+    medians = _group_medians(counts)
+    after: list[tuple[float, int]] = []
+    for r in counts:
+        if r["v"] is not None:
+            after.append((float(r["v"]), int(r["n"])))
+        elif r["g"] is not None and r["g"] in medians:
+            after.append((medians[r["g"]], int(r["n"])))
+    overall = median_of_counts(after)
+    filled = F.coalesce(F.col(col), _lookup(medians, by))
+    if overall is not None:
+        filled = F.coalesce(filled, F.lit(float(overall)))
+    return flagged.withColumn(col, filled)
 
 
 def yes_no_flags(df: DataFrame, cols: tuple[str, ...] = ("discount_applied", "subscription_status")) -> DataFrame:
