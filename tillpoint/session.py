@@ -8,7 +8,6 @@ never replaced. Only when a session has no such setting (a laptop or a test) is
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -67,11 +66,6 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}"
 
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder under the job's output folder, for one run."""
-    return f"{output_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
-
-
 def in_parallel(tasks: list[Callable[[], T]], max_workers: int = 8) -> list[T]:
     """Run independent driver-side actions concurrently and return their results in order.
 

@@ -19,7 +19,6 @@ from tillpoint.functions.rules import DIMENSIONS, STAR_SCHEMAS, STAR_TABLES
 from tillpoint.session import in_parallel
 
 MANIFEST = "_manifest"
-LANDING_TABLE = "purchase_records"
 
 
 def table_path(tables_dir: str, name: str) -> str:
