@@ -141,3 +141,11 @@ def test_selection_label(spark):
     assert M.selection_label(tables, ["season"], None).first().title == "Executive Financial Summary - All Genders | Season: Spring"
     assert M.selection_label(tables, ["season"], {"gender": ["Female", "Male"]}).first().title == (
         "Executive Financial Summary -  | Season: Spring")
+
+
+def test_category_rank_with_awkward_names(spark):
+    # Made-up category names with a quote, a dot and a backtick.
+    f = fact(spark, [(1, 1, 1, "Spring", 9, 4.0, False, "New"), (2, 1, 2, "Spring", 5, 4.0, False, "New")])
+    products = spark.createDataFrame([(1, "A", "Kid's"), (2, "B", "Home.Decor"), (3, "C", "Odd`name")], ddl("dim_products"))
+    out = {r.category: (r.revenue, r.category_rank) for r in M.category_sales_rank(f, products).collect()}
+    assert out == {"Kid's": (Decimal("9.00"), 1), "Home.Decor": (Decimal("5.00"), 2), "Odd`name": (None, 3)}

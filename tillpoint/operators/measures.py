@@ -235,8 +235,11 @@ def category_sales_rank(fact: DataFrame, products: DataFrame) -> DataFrame:
     wide = sales.groupBy("season").pivot("category", categories).agg(F.sum(AMOUNT))
     wide = seasons.join(wide, seasons["season"].eqNullSafe(wide["season"]), "left").drop(wide["season"])
     if categories:
-        pairs = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', `{c}`" for c in categories)
-        long = wide.selectExpr("season", f"stack({len(categories)}, {pairs}) as (category, revenue)")
+        cells = [
+            F.struct(F.lit(c).alias("category"), F.col("`" + c.replace("`", "``") + "`").alias("revenue"))
+            for c in categories
+        ]
+        long = wide.select("season", F.explode(F.array(*cells)).alias("_cell")).select("season", "_cell.*")
     else:
         long = wide.select("season", F.lit(None).cast("string").alias("category"), F.lit(None).alias("revenue")).limit(0)
     order = Window.partitionBy("season").orderBy(F.coalesce(F.col("revenue"), F.lit(0)).desc())
