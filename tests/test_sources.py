@@ -90,3 +90,18 @@ def test_replace_table(spark, scratch_dir):
     assert star_io.replace_table(spark.range(3), path) == 3
     with pytest.raises(Exception):
         spark.read.parquet(os.path.join(scratch_dir, "missing")).count()
+
+
+def test_bucketed_tables_join_without_shuffle(spark, scratch_dir):
+    tables = star_io.read_star(spark, os.path.join(data_root(), "sf0.01"))
+    fact = star_io.write_bucketed(tables["fact_purchases"], "fact_by_customer", os.path.join(scratch_dir, "f"), "customer_id", 8)
+    customers = star_io.write_bucketed(tables["dim_customers"], "customers_by_customer", os.path.join(scratch_dir, "c"), "customer_id", 8)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = fact.join(customers, "customer_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == tables["fact_purchases"].join(tables["dim_customers"], "customer_id").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -161,3 +161,20 @@ def replace_table(df: DataFrame, path: str) -> int:
     """Replace one flat table with ``df``; returns the rows written."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).count()
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` as a catalog table at ``path``, bucketed and sorted by ``key``.
+
+    Tables bucketed by the same key into the same number of buckets join on that key without a
+    shuffle: each bucket of one meets the matching bucket of the other in one task. Useful for the
+    fact and the customer dimension, which both grow with the data and join on customer_id.
+    """
+    (
+        df.write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)
