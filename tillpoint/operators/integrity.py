@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.functions.rules import (
+    DIMENSIONS,
     FOREIGN_KEYS,
     PRIMARY_KEYS,
     STAR_SCHEMAS,
@@ -140,18 +141,36 @@ def check_unique_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
+FACT_KEYS = ["purchase_id", *FOREIGN_KEYS]
+
+
+def fact_key_counts(fact: DataFrame) -> DataFrame:
+    """(column_name, value, n) for the fact's primary key and five foreign keys, nulls included, from
+    one scan: the six key columns are unpivoted and counted with a map-side combine, so a hot key
+    (the guest account) is one partial row per task."""
+    cells = [F.struct(F.lit(k).alias("column_name"), F.col(k).cast("bigint").alias("value")) for k in FACT_KEYS]
+    long = fact.select(F.explode(F.array(*cells)).alias("e")).select("e.*")
+    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def dimension_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(column_name, value) of every dimension key, named by the fact column that refers to it."""
+    frames = [
+        tables[dim].select(F.lit(fk).alias("column_name"), F.col(dim_key).cast("bigint").alias("value")).where(F.col("value").isNotNull())
+        for fk, (dim, dim_key) in FOREIGN_KEYS.items()
+    ]
+    return _union_all(frames)
+
+
+def _orphans(key_counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    used = key_counts.where((F.col("column_name") != "purchase_id") & F.col("value").isNotNull())
+    return used.join(dimension_keys(tables), ["column_name", "value"], "left_anti")
+
+
 def orphan_fact_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null fact keys with no dimension row, with the fact rows holding each."""
-    fact = tables["fact_purchases"]
-    frames = []
-    for key, (dim, dim_key) in FOREIGN_KEYS.items():
-        used = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("fact_rows"))
-        known = tables[dim].select(F.col(dim_key).alias(key)).where(F.col(key).isNotNull())
-        missing = used.join(known, key, "left_anti")
-        frames.append(
-            missing.select(F.lit(key).alias("column_name"), F.col(key).cast("bigint").alias("missing_id"), F.col("fact_rows").cast("bigint"))
-        )
-    return _union_all(frames)
+    missing = _orphans(fact_key_counts(tables["fact_purchases"]), tables)
+    return missing.select("column_name", F.col("value").alias("missing_id"), F.col("n").cast("bigint").alias("fact_rows"))
 
 
 def star_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -172,7 +191,8 @@ def star_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         "table_name", rule.alias("rule"), F.col("value").alias("violations")
     )
     frames = [per_table]
-    for t in STAR_TABLES:
+    key_counts = fact_key_counts(tables["fact_purchases"])
+    for t in DIMENSIONS:
         key = PRIMARY_KEYS[t]
         frames.append(
             duplicate_stats(tables[t], key).select(
@@ -181,13 +201,24 @@ def star_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
                 (F.col("null_rows") + F.col("extra_rows")).cast("bigint").alias("violations"),
             )
         )
+    fact_pk = key_counts.where(F.col("column_name") == "purchase_id").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull() & (F.col("n") > 1), F.col("n") - 1)), F.lit(0)).alias("extra"),
+    )
+    frames.append(
+        fact_pk.select(
+            F.lit("fact_purchases").alias("table_name"),
+            F.lit("primary_key:purchase_id").alias("rule"),
+            (F.col("nulls") + F.col("extra")).cast("bigint").alias("violations"),
+        )
+    )
     for t, c in UNIQUE_NAMES:
         frames.append(
             duplicate_stats(tables[t], c).select(
                 F.lit(t).alias("table_name"), F.lit(f"unique:{c}").alias("rule"), F.col("extra_rows").alias("violations")
             )
         )
-    orphans = orphan_fact_keys(tables).groupBy("column_name").agg(F.sum("fact_rows").alias("rows"))
+    orphans = _orphans(key_counts, tables).groupBy("column_name").agg(F.sum("n").alias("rows"))
     spark = counts.sparkSession
     fk_names = spark.createDataFrame([(k,) for k in FOREIGN_KEYS], "column_name string")
     frames.append(
