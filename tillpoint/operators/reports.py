@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import exact_ratio
 from tillpoint.operators.ordering import global_row_number, ntile_of, ranged
+from tillpoint.session import shared_dir
 
 AMOUNT = "purchase_amount"
 
@@ -47,7 +48,13 @@ def customer_revenue_curve(fact: DataFrame) -> DataFrame:
     Groups are first reduced to distinct spend levels; running totals over levels come from a
     range-partitioned pass, so no step orders all customers in one task.
     """
-    spend = fact.groupBy("customer_id").agg(F.sum(AMOUNT).cast("decimal(20,2)").alias("total_customer_spend"))
+    shared_dir(fact.sparkSession)
+    # One row per customer, read twice below; written once so the fact is aggregated once.
+    spend = (
+        fact.groupBy("customer_id")
+        .agg(F.sum(AMOUNT).cast("decimal(20,2)").alias("total_customer_spend"))
+        .checkpoint(eager=True)
+    )
     levels = spend.groupBy("total_customer_spend").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("total_customer_spend").alias("level_total")
     )
