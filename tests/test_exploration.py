@@ -117,7 +117,8 @@ def auc(pairs):
 
 
 def test_subscription_propensity_held_out(spark, tables):
-    scored = exploration.subscription_propensity(spark, tables)
+    held_out = F.pmod(F.col("customer_id"), F.lit(5)) == 0
+    scored = exploration.subscription_propensity(spark, tables, held_out)
     raw = spark.read.parquet(table_path(tables, "purchase_records"))
     first = raw.groupBy("customer_id").agg(F.min(F.struct("source_file", "line_number", "subscription_status")).alias("f"))
     labels = {r.customer_id: r.f.subscription_status for r in first.collect()}

@@ -1,5 +1,6 @@
-"""Time-based views of the landing and the star schema: revenue that arrived late, repeat buying by
-first-purchase month, and the payment mix per season.
+"""Time-based and customer-level views of the landing and the star schema: revenue that arrived late,
+repeat buying by first-purchase month, basket sizes per store visit, the payment mix per season, and
+what subscribers spend against other customers.
 
 The landing's business date is the date in each file's name; the star schema has no date, so these
 views read the landing where time matters. Each is one or two aggregations with map-side combine.
@@ -71,3 +72,80 @@ def payment_method_mix(fact: DataFrame, payment: DataFrame) -> DataFrame:
         safe_fraction(F.col("orders"), F.sum("orders").over(season)).alias("order_share"),
         safe_fraction(F.col("revenue"), F.sum("revenue").over(season)).alias("revenue_share"),
     )
+
+
+def basket_size_by_location(purchases: DataFrame, exclude: tuple[int, ...] = (GUEST_ACCOUNT,)) -> DataFrame:
+    """Store visits per region and how many distinct lines and how much revenue each visit carries.
+
+    A visit is one customer in one region on one business date; the star schema keeps one line per
+    purchase and cannot show it. The shared guest account and rows without a customer are left out,
+    because their lines belong to many people. Repeated deliveries of a line count once.
+
+    Rows are hash-partitioned once by the visit key; the per-line and per-visit aggregations both run
+    inside that partitioning, so the landing is shuffled once (a visit holds a handful of lines, so no
+    partition is hot). Only the small per-visit summaries are combined map-side into one row per region.
+    """
+    day = business_date(F.col("source_file")).alias("business_date")
+    visit = ["location", "customer_id", "business_date"]
+    rows = purchases.where(F.col("customer_id").isNotNull() & ~F.col("customer_id").isin(*exclude)).select(
+        "location", "customer_id", day, "source_file", "line_number", "purchase_amount"
+    )
+    lines = (
+        rows.repartition(*visit)
+        .groupBy(*visit, "source_file", "line_number")
+        .agg(F.min("purchase_amount").alias("purchase_amount"))
+    )
+    visits = lines.groupBy(*visit).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("purchase_amount").alias("basket_value")
+    )
+    g = visits.groupBy("location").agg(
+        F.count(F.lit(1)).cast("bigint").alias("visits"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("basket_value").cast("decimal(20,2)").alias("revenue"),
+        F.max("lines").cast("bigint").alias("max_lines_per_visit"),
+        F.count_if(F.col("lines") > 1).cast("bigint").alias("multi_line_visits"),
+    )
+    return g.select(
+        "location",
+        "visits",
+        "lines",
+        "revenue",
+        safe_fraction(F.col("lines"), F.col("visits")).alias("mean_lines_per_visit"),
+        safe_fraction(F.col("revenue"), F.col("visits")).alias("mean_basket_value"),
+        "max_lines_per_visit",
+        "multi_line_visits",
+        safe_fraction(F.col("multi_line_visits"), F.col("visits")).alias("multi_line_share"),
+    )
+
+
+def subscription_uplift(cleaned: DataFrame) -> DataFrame:
+    """Per product category: orders, mean order value and discount use of subscribers and of other
+    customers among the cleaned purchases, and the subscribers' order-value uplift.
+
+    ``subscription_status`` and ``discount_applied`` are the cleaned booleans; rows whose subscription
+    flag did not convert are left out. A null discount flag counts as no discount. ``aov_uplift`` is
+    subscriber mean order value over the others' minus one, null when either side has no orders.
+    One aggregation with map-side combine; the output has one row per category.
+    """
+    rows = cleaned.where(F.col("subscription_status").isNotNull())
+    sub = F.col("subscription_status")
+    discounted = F.coalesce(F.col("discount_applied"), F.lit(False))
+
+    def side(flag: F.Column, prefix: str) -> list[F.Column]:
+        return [
+            F.count_if(flag).cast("bigint").alias(f"{prefix}_orders"),
+            F.sum(F.when(flag, F.col("purchase_amount"))).alias(f"_{prefix}_revenue"),
+            F.count_if(flag & discounted).cast("bigint").alias(f"_{prefix}_discounted"),
+        ]
+
+    g = rows.groupBy("category").agg(*side(sub, "subscriber"), *side(~sub, "other"))
+    out = []
+    for prefix in ("subscriber", "other"):
+        orders = F.col(f"{prefix}_orders")
+        out += [
+            orders,
+            safe_fraction(F.col(f"_{prefix}_revenue"), orders, None).alias(f"{prefix}_aov"),
+            safe_fraction(F.col(f"_{prefix}_discounted"), orders).alias(f"{prefix}_discount_share"),
+        ]
+    aov = {p: safe_fraction(F.col(f"_{p}_revenue"), F.col(f"{p}_orders"), None) for p in ("subscriber", "other")}
+    return g.select("category", *out, (F.try_divide(aov["subscriber"], aov["other"]) - F.lit(1.0)).alias("aov_uplift"))

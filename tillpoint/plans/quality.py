@@ -110,11 +110,10 @@ def delete_customers_from(tables: dict[str, DataFrame], ids: DataFrame, target:
     return ids.sparkSession.createDataFrame(rows, "table_name string, rows_deleted bigint, rows_remaining bigint")
 
 
-def delete_customers_cascade(spark: SparkSession, tables_dir: str, remainder: int = 7, modulus: int = 100) -> DataFrame:
-    """Delete every customer whose id leaves ``remainder`` modulo ``modulus``, with their purchases."""
+def delete_customers_cascade(spark: SparkSession, tables_dir: str, customer_ids: DataFrame) -> DataFrame:
+    """Delete the customers in ``customer_ids`` (one ``customer_id`` column) with their purchases."""
     tables = star_io.read_star(spark, tables_dir)
-    ids = tables["dim_customers"].select("customer_id").where(F.pmod(F.col("customer_id"), F.lit(modulus)) == remainder)
-    return delete_customers_from(tables, ids, output_dir(spark, "delete_customers_cascade"))
+    return delete_customers_from(tables, customer_ids, output_dir(spark, "delete_customers_cascade"))
 
 
 def delete_products_restricted(tables: dict[str, DataFrame], ids: DataFrame, target: str) -> DataFrame:
@@ -127,14 +126,11 @@ def delete_products_restricted(tables: dict[str, DataFrame], ids: DataFrame, tar
     return probe.select("product_id", "in_dimension", "referencing_rows", "deleted")
 
 
-def delete_dimension_restrict(spark: SparkSession, tables_dir: str, category: str = "Gift Cards") -> DataFrame:
-    """Try to delete the products of one category plus the unused id 0, refused while referenced."""
+def delete_dimension_restrict(spark: SparkSession, tables_dir: str, product_ids: DataFrame) -> DataFrame:
+    """Try to delete the products in ``product_ids`` (one ``product_id`` column); refused while any is
+    referenced by a purchase."""
     tables = star_io.read_star(spark, tables_dir)
-    ids = (
-        tables["dim_products"].where(F.col("category") == category).select("product_id")
-        .unionByName(spark.createDataFrame([(0,)], "product_id bigint"))
-    )
-    return delete_products_restricted(tables, ids, output_dir(spark, "delete_dimension_restrict"))
+    return delete_products_restricted(tables, product_ids, output_dir(spark, "delete_dimension_restrict"))
 
 
 # Landing profiles and audits.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillpoint.operators import cohorts
 from tillpoint.operators import measures as M
 from tillpoint.operators import reports as R
+from tillpoint.plans.etl import clean_purchases
 from tillpoint.sources.landing import read_purchases
 from tillpoint.sources.star import read_star, read_table, table_path
 
@@ -135,3 +136,16 @@ def cohort_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers by first business month and the share who bought again in a later month."""
     raw = spark.read.parquet(table_path(tables_dir, "purchase_records")).select("customer_id", "source_file")
     return cohorts.cohort_repeat_rate(raw)
+
+
+def basket_size_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store visits per region (customer, region, business date) with lines and revenue per visit."""
+    typed = read_purchases(spark, table_path(tables_dir, "purchase_records"))
+    return cohorts.basket_size_by_location(
+        typed.select("location", "customer_id", "source_file", "line_number", "purchase_amount")
+    )
+
+
+def subscription_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers' orders, mean order value and discount use against other customers per category."""
+    return cohorts.subscription_uplift(clean_purchases(spark, tables_dir))
