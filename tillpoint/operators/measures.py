@@ -299,3 +299,56 @@ def executive_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         *CORE_MEASURES,
         F.when(met, TARGET_MET_COLOR).otherwise(TARGET_MISSED_COLOR).alias("status_color"),
     )
+
+
+CUSTOMER_ATTRIBUTES = ["gender", "age_group", "age", "subscription_status"]
+
+
+def kpi_by_customer_attributes(
+    tables: Mapping[str, DataFrame], by: Sequence[str] = ("gender", "age_group")
+) -> DataFrame:
+    """The eight core measures per cell of customer-dimension attributes ``by``.
+
+    Every measure decomposes over customers, so the fact is first reduced to one row per customer
+    (partial sums combined map-side, which collapses the hot guest account in every task); only those
+    rows are joined to the customer dimension, one row per customer on each side, and rolled up to the
+    cells. Facts with a null or unknown customer fall into the null cell; a null customer id counts as
+    one distinct customer, as in :func:`core_aggregates`.
+    """
+    unknown = [c for c in by if c not in CUSTOMER_ATTRIBUTES]
+    if unknown:
+        raise ValueError(f"not customer attributes: {unknown}")
+    rating = F.col("review_rating")
+    per_customer = tables["fact_purchases"].groupBy("customer_id").agg(
+        F.sum(AMOUNT).alias("_revenue"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.when(F.col("discount_applied"), F.col(AMOUNT))).alias("_discounted"),
+        F.sum("estimated_clv").alias("_clv"),
+        F.count_if(rating >= 4.0).alias("_promoters"),
+        F.count_if(rating <= 3.0).alias("_detractors"),
+        F.max(F.col("previous_purchases") > 0).alias("_repeat"),
+    )
+    customers = tables["dim_customers"].select("customer_id", *by)
+    joined = per_customer.join(customers, "customer_id", "left")
+    g = joined.groupBy(*by).agg(
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_rows").alias("_rows"),
+        F.sum("_discounted").alias("_discounted"),
+        F.sum("_clv").alias("_clv"),
+        F.sum("_promoters").alias("_promoters"),
+        F.sum("_detractors").alias("_detractors"),
+        F.count(F.lit(1)).alias("_customers"),
+        F.count_if(F.col("_repeat")).alias("_repeaters"),
+    )
+    revenue, rows = F.col("_revenue"), F.col("_rows")
+    return g.select(
+        *by,
+        revenue.cast("decimal(20,2)").alias("total_revenue"),
+        rows.cast("bigint").alias("order_count"),
+        safe_fraction(revenue, rows).alias("average_order_value"),
+        safe_fraction(F.col("_discounted"), revenue).alias("promo_sales_ratio"),
+        F.col("_clv").cast("decimal(22,2)").alias("total_clv"),
+        F.try_divide(F.col("_clv").cast("double"), rows.cast("double")).alias("average_clv"),
+        safe_fraction(F.col("_repeaters"), F.col("_customers")).alias("repeat_purchase_rate"),
+        safe_fraction(F.col("_promoters") - F.col("_detractors"), rows).alias("nps_proxy"),
+    )

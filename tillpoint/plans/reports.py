@@ -149,3 +149,8 @@ def basket_size_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subscription_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers' orders, mean order value and discount use against other customers per category."""
     return cohorts.subscription_uplift(clean_purchases(spark, tables_dir))
+
+
+def kpi_by_gender_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight core measures per customer gender and age group, the dashboard's demographic slicers."""
+    return M.kpi_by_customer_attributes(read_star(spark, tables_dir), ["gender", "age_group"])
