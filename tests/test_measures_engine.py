@@ -59,3 +59,29 @@ def test_discount_grouping_replaces_filter_brute_force(spark):
         cell = fact[(fact["season"] == season) & (fact["discount_applied"] == flag)]["amount"].sum()
         discounted = fact[(fact["season"] == season) & fact["discount_applied"]]["amount"].sum()
         assert math.isclose(ratio, discounted / cell, rel_tol=1e-9)
+
+
+def test_customer_rollup_agrees_with_row_level_engine(spark):
+    for scale in ("odd", "sf0.01"):
+        tables = read_star(spark, os.path.join(data_root(), scale))
+        by = ["gender", "age_group"]
+        rolled = {(r.gender, r.age_group): r.asDict() for r in M.kpi_by_customer_attributes(tables, by).collect()}
+        direct = {(r.gender, r.age_group): r.asDict() for r in M.evaluate_measures(tables, M.CORE_MEASURES, by=by).collect()}
+        assert rolled.keys() == direct.keys()
+        for cell, want in direct.items():
+            got = rolled[cell]
+            for m in M.CORE_MEASURES:
+                a, b = got[m], want[m]
+                if isinstance(b, float):
+                    assert math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12), (scale, cell, m, a, b)
+                else:
+                    assert a == b, (scale, cell, m, a, b)
+
+
+def test_customer_rollup_rejects_other_columns(spark):
+    tables = read_star(spark, os.path.join(data_root(), "odd"))
+    try:
+        M.kpi_by_customer_attributes(tables, ["season"])
+    except ValueError:
+        return
+    raise AssertionError("season is not a customer attribute")
