@@ -3,6 +3,8 @@
 import math
 import os
 
+import pytest
+
 from tillpoint.operators import measures as M
 from tillpoint.sources.star import read_star
 
@@ -80,8 +82,5 @@ def test_customer_rollup_agrees_with_row_level_engine(spark):
 
 def test_customer_rollup_rejects_other_columns(spark):
     tables = read_star(spark, os.path.join(data_root(), "odd"))
-    try:
+    with pytest.raises(ValueError):
         M.kpi_by_customer_attributes(tables, ["season"])
-    except ValueError:
-        return
-    raise AssertionError("season is not a customer attribute")
