@@ -1,5 +1,6 @@
 """Cleaning, validation and feature rules on hand-sized inputs, bin edges and nulls included."""
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,9 @@ from tillpoint.functions import columns as C
 from tillpoint.functions.names import normalize_name, normalized_names
 from tillpoint.operators import cleaning
 from tillpoint.operators.star import lookup_dimension
+from tillpoint.sources.landing import read_purchases
+
+from .conftest import data_root
 
 
 def test_column_names():
@@ -159,3 +163,32 @@ def test_median_paths_agree(spark):
         c.PAIR_LIMIT = limit
     assert small == large
     assert c.median_of_counts([(4.1, 1), (4.2, 1)]) == 0.5 * 4.1 + 0.5 * 4.2
+
+
+def _rules_both_ways(df):
+    """The four rules counted on the filled rows, and from the counted (category, rating) pairs."""
+    direct = cleaning.validation_counts(cleaning.impute_review_rating(df))
+    counts = cleaning.value_counts(df, "review_rating", "category", cleaning.fill_independent_rules())
+    medians, overall = cleaning.fill_medians(counts)
+    distinct = df.select("customer_id").distinct().count()
+    return direct, cleaning.rules_from_counts(counts, medians, overall, distinct)
+
+
+def test_rules_from_counts_with_out_of_range_fills(spark):
+    rows = [
+        (30, Decimal("5"), 6.0, 1, "A"), (30, Decimal("5"), 6.0, 2, "A"), (30, Decimal("5"), None, 3, "A"),
+        (17, Decimal("0"), 2.0, 4, "B"), (None, None, None, 4, "B"), (40, Decimal("1"), None, None, None),
+        (40, Decimal("1"), None, None, "C"), (150, Decimal("-2"), 0.5, 5, None),
+    ]
+    direct, counted = _rules_both_ways(_purchases(spark, rows))
+    assert counted == direct
+    # A: 6.0, 6.0 and a fill of 6.0; the null-category 0.5. The other fills take 2.0 or the overall 4.0.
+    assert {r.rule: r.violations for r in counted} == {
+        "age_range": 2, "positive_amount": 2, "rating_range": 4, "duplicate_customers": 2}
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_rules_from_counts_on_landing(spark, scale):
+    typed = read_purchases(spark, os.path.join(data_root(), scale, "purchase_records.parquet"))
+    direct, counted = _rules_both_ways(typed)
+    assert counted == direct

@@ -1,7 +1,8 @@
 """Cleaning and validation of typed purchases, and the derived purchase features.
 
-Every step is a DataFrame transformation. The only values brought to the driver are scalars: the
-overall median rating, the validation counts and the age quartile cut points.
+Every step is a DataFrame transformation. The only values brought to the driver are small: the
+counted (category, rating) pairs behind the medians, the validation counts and the age quartile
+cut points.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions import columns as C
 from tillpoint.functions.names import normalized_names
+from tillpoint.session import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +54,11 @@ def median_of_counts(pairs: list[tuple[float, int]]) -> float | None:
     return a if lo == hi else (hi - pos) * a + (pos - lo) * b
 
 
-def value_counts(df: DataFrame, col: str, by: str) -> list | None:
-    """(group, value, rows) for every pair, nulls included, when there are at most ``PAIR_LIMIT``
-    pairs; None when there are more. One aggregate with a map-side combine."""
-    pairs = df.groupBy(F.col(by).alias("g"), F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+def value_counts(df: DataFrame, col: str, by: str, extra: dict[str, Column] | None = None) -> list | None:
+    """(group, value, rows, extra…) for every pair, nulls included, when there are at most
+    ``PAIR_LIMIT`` pairs; None when there are more. One aggregate with a map-side combine."""
+    aggs = [F.count(F.lit(1)).alias("n")] + [e.alias(k) for k, e in (extra or {}).items()]
+    pairs = df.groupBy(F.col(by).alias("g"), F.col(col).alias("v")).agg(*aggs)
     rows = pairs.limit(PAIR_LIMIT + 1).collect()
     return None if len(rows) > PAIR_LIMIT else rows
 
@@ -104,6 +107,24 @@ def impute_global_median(df: DataFrame, col: str = RATING) -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(float(overall))))
 
 
+def fill_medians(counts: list) -> tuple[dict, float | None]:
+    """Category medians and the overall median of the ratings as they stand after the category fill,
+    both from the counted (category, rating) pairs."""
+    medians = _group_medians(counts)
+    after: list[tuple[float, int]] = []
+    for r in counts:
+        if r["v"] is not None:
+            after.append((float(r["v"]), int(r["n"])))
+        elif r["g"] is not None and r["g"] in medians:
+            after.append((medians[r["g"]], int(r["n"])))
+    return medians, median_of_counts(after)
+
+
+def _filled(col: str, by: str, medians: dict, overall: float | None) -> Column:
+    filled = F.coalesce(F.col(col), _lookup(medians, by))
+    return filled if overall is None else F.coalesce(filled, F.lit(float(overall)))
+
+
 def impute_review_rating(purchases: DataFrame, col: str = RATING, by: str = "category") -> DataFrame:
     """Flag missing ratings, fill by category median, then by the overall median of the result.
 
@@ -114,18 +135,8 @@ def impute_review_rating(purchases: DataFrame, col: str = RATING, by: str = "cat
     counts = value_counts(purchases, col, by)
     if counts is None:
         return impute_global_median(impute_group_median(flagged, col, by), col)
-    medians = _group_medians(counts)
-    after: list[tuple[float, int]] = []
-    for r in counts:
-        if r["v"] is not None:
-            after.append((float(r["v"]), int(r["n"])))
-        elif r["g"] is not None and r["g"] in medians:
-            after.append((medians[r["g"]], int(r["n"])))
-    overall = median_of_counts(after)
-    filled = F.coalesce(F.col(col), _lookup(medians, by))
-    if overall is not None:
-        filled = F.coalesce(filled, F.lit(float(overall)))
-    return flagged.withColumn(col, filled)
+    medians, overall = fill_medians(counts)
+    return flagged.withColumn(col, _filled(col, by, medians, overall))
 
 
 def yes_no_flags(df: DataFrame, cols: tuple[str, ...] = ("discount_applied", "subscription_status")) -> DataFrame:
@@ -225,18 +236,63 @@ def fill_and_validate(purchases: DataFrame, key: str = "customer_id") -> tuple[D
     return filled, validation_counts(filled, key)
 
 
-def clean_purchases(purchases: DataFrame, dedupe: bool = True) -> DataFrame:
+# Rules that do not depend on the rating fill, counted per (category, rating) pair with the fill's counts.
+def fill_independent_rules() -> dict[str, Column]:
+    age, amount = F.col("age"), F.col("purchase_amount")
+    return {"age_range": F.count_if((age < 18) | (age > 120)), "positive_amount": F.count_if(amount <= 0)}
+
+
+def rules_from_counts(counts: list, medians: dict, overall: float | None, distinct_keys: int) -> list[RuleResult]:
+    """The four rules from the counted (category, rating) pairs: the pairs carry the age and amount
+    counts, a pair's filled rating is its own value, else its category median, else the overall
+    median, and repeated customers are the rows beyond ``distinct_keys``."""
+    rows = sum(int(r["n"]) for r in counts)
+    rating_range = 0
+    for r in counts:
+        v = r["v"] if r["v"] is not None else medians.get(r["g"]) if r["g"] is not None else None
+        v = overall if v is None else v
+        if v is not None and (v < 1.0 or v > 5.0):
+            rating_range += int(r["n"])
+    return [
+        RuleResult("age_range", "warning", sum(int(r["age_range"]) for r in counts)),
+        RuleResult("positive_amount", "error", sum(int(r["positive_amount"]) for r in counts)),
+        RuleResult("rating_range", "error", rating_range),
+        RuleResult("duplicate_customers", "warning", rows - distinct_keys),
+    ]
+
+
+def clean_purchases(purchases: DataFrame, dedupe: bool = True, key: str = "customer_id") -> DataFrame:
     """The load's cleaning step: fill ratings, drop the promo column, convert flags, validate, dedupe.
 
     Raises :class:`ValidationError` (after logging the warnings) when an amount is not positive or a
     rating lies outside 1–5. ``dedupe=False`` keeps every purchase instead of one per customer.
+
+    With deduplication the result is checkpointed to the shared folder (it feeds many consumers), and
+    the landing is read three times: one aggregate by (category, rating) gives the medians and the
+    age and amount rule counts, and the keep-first deduplication reads it twice; the number of rows it
+    keeps is the distinct customer count the duplicate rule needs. The rules are enforced before the
+    result is returned.
     """
-    filled, results = fill_and_validate(purchases)
-    enforce(results)
+    flagged = flag_missing(purchases, RATING)
+    counts = value_counts(purchases, RATING, "category", fill_independent_rules())
+    if counts is None:
+        filled = impute_global_median(impute_group_median(flagged, RATING, "category"), RATING)
+    else:
+        medians, overall = fill_medians(counts)
+        filled = flagged.withColumn(RATING, _filled(RATING, "category", medians, overall))
     if "promo_code_used" in filled.columns:
         filled = filled.drop("promo_code_used")
-    flagged = yes_no_flags(filled)
-    return dedupe_keep_first(flagged) if dedupe else flagged
+    converted = yes_no_flags(filled)
+    if counts is None or not dedupe:
+        enforce(validation_counts(filled, key))
+        if not dedupe:
+            return converted
+        shared_dir(purchases.sparkSession)
+        return dedupe_keep_first(converted, key).checkpoint(eager=True)
+    shared_dir(purchases.sparkSession)
+    kept = dedupe_keep_first(converted, key).checkpoint(eager=True)
+    enforce(rules_from_counts(counts, medians, overall, kept.count()))
+    return kept
 
 
 def purchase_features(cleaned: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillpoint.operators import cleaning
 from tillpoint.operators import star as star_ops
 from tillpoint.operators.star import LOOKUP_DIMENSIONS, build_star, lookup_dimension
-from tillpoint.session import output_dir, shared_dir
+from tillpoint.session import output_dir
 from tillpoint.sources import star as star_io
 from tillpoint.sources.landing import read_purchases as read_typed
 from tillpoint.sources.landing import with_source_order as number_lines
@@ -59,9 +59,9 @@ def validate_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned purchases, checkpointed so that the many consumers downstream read them once."""
-    shared_dir(spark)
-    return cleaning.clean_purchases(purchases(spark, tables_dir)).checkpoint(eager=True)
+    """Cleaned purchases, checkpointed by the cleaning step so that the many consumers downstream
+    read them once."""
+    return cleaning.clean_purchases(purchases(spark, tables_dir))
 
 
 CLEAN_COLUMNS = [
