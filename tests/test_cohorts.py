@@ -73,3 +73,32 @@ def test_subscription_uplift(spark):
     assert f.other_discount_share == 0.0
     n = out[None]
     assert (n.subscriber_orders, n.subscriber_aov, n.other_orders) == (0, None, 1)
+
+
+def test_cohort_retention_across_a_year_end(spark):
+    f = "landing/{}/pos_export_0000001.csv"
+    rows = [
+        # customer 1: first in December, back in January (one line delivered twice) and March
+        (f.format("2025-12-30"), 1, 1, "North", d("10.00")),
+        (f.format("2026-01-02"), 1, 1, "North", d("4.00")),
+        (f.format("2026-01-02"), 1, 1, "North", d("4.00")),
+        (f.format("2026-03-01"), 2, 1, "North", d("6.00")),
+        # customer 2: December only, two lines
+        (f.format("2025-12-01"), 2, 2, "South", d("1.00")),
+        (f.format("2025-12-31"), 3, 2, "South", d("2.00")),
+        # customer 3: first in January
+        (f.format("2026-01-20"), 3, 3, None, d("7.50")),
+        # guest checkout and missing customers are left out
+        (f.format("2025-12-01"), 4, 100000, "North", d("50.00")),
+        (f.format("2025-12-01"), 5, None, "North", d("50.00")),
+    ]
+    out = {(str(r.cohort_month), r.months_since_first): r for r in
+           cohorts.cohort_revenue_retention(spark.createDataFrame(rows, LINES)).collect()}
+    assert set(out) == {("2025-12-01", 0), ("2025-12-01", 1), ("2025-12-01", 3), ("2026-01-01", 0)}
+    dec = out[("2025-12-01", 0)]
+    assert (dec.cohort_customers, dec.active_customers, dec.lines, dec.revenue) == (2, 2, 3, d("13.00"))
+    jan = out[("2025-12-01", 1)]
+    assert (jan.cohort_customers, jan.active_customers, jan.lines, jan.revenue) == (2, 1, 1, d("4.00"))
+    assert jan.retention_rate == pytest.approx(0.5)
+    assert out[("2025-12-01", 3)].revenue == d("6.00")
+    assert (out[("2026-01-01", 0)].cohort_customers, out[("2026-01-01", 0)].retention_rate) == (1, 1.0)

@@ -81,20 +81,16 @@ def basket_size_by_location(purchases: DataFrame, exclude: tuple[int, ...] = (GU
     purchase and cannot show it. The shared guest account and rows without a customer are left out,
     because their lines belong to many people. Repeated deliveries of a line count once.
 
-    Rows are hash-partitioned once by the visit key; the per-line and per-visit aggregations both run
-    inside that partitioning, so the landing is shuffled once (a visit holds a handful of lines, so no
-    partition is hot). Only the small per-visit summaries are combined map-side into one row per region.
+    Both steps are aggregations with a map-side combine, so every task sends at most one row per line
+    and then one per visit: a line delivered many times, or a very busy visit, never gathers its rows
+    in one task. The per-region step then combines the small per-visit rows.
     """
     day = business_date(F.col("source_file")).alias("business_date")
     visit = ["location", "customer_id", "business_date"]
     rows = purchases.where(F.col("customer_id").isNotNull() & ~F.col("customer_id").isin(*exclude)).select(
         "location", "customer_id", day, "source_file", "line_number", "purchase_amount"
     )
-    lines = (
-        rows.repartition(*visit)
-        .groupBy(*visit, "source_file", "line_number")
-        .agg(F.min("purchase_amount").alias("purchase_amount"))
-    )
+    lines = rows.groupBy(*visit, "source_file", "line_number").agg(F.min("purchase_amount").alias("purchase_amount"))
     visits = lines.groupBy(*visit).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("purchase_amount").alias("basket_value")
     )
@@ -149,3 +145,46 @@ def subscription_uplift(cleaned: DataFrame) -> DataFrame:
         ]
     aov = {p: safe_fraction(F.col(f"_{p}_revenue"), F.col(f"{p}_orders"), None) for p in ("subscriber", "other")}
     return g.select("category", *out, (F.try_divide(aov["subscriber"], aov["other"]) - F.lit(1.0)).alias("aov_uplift"))
+
+
+def cohort_revenue_retention(purchases: DataFrame, exclude: tuple[int, ...] = (GUEST_ACCOUNT,)) -> DataFrame:
+    """Customers grouped by the month of their first business date, and for every later month how
+    many of them bought, how many distinct lines and how much revenue they brought: the retention
+    matrix behind the cohort repeat rate.
+
+    The guest account and rows without a customer are left out; repeated deliveries count once.
+    Lines, then (customer, month) totals, come from aggregations with a map-side combine, so no
+    customer or repeated line gathers its rows in one task. The first month per customer is a window
+    over those totals, which hold at most one row per month of a customer.
+    """
+    month = F.trunc(business_date(F.col("source_file")), "month").alias("month")
+    rows = purchases.where(F.col("customer_id").isNotNull() & ~F.col("customer_id").isin(*exclude)).select(
+        "customer_id", month, "source_file", "line_number", "purchase_amount"
+    )
+    lines = rows.groupBy("customer_id", "month", "source_file", "line_number").agg(
+        F.min("purchase_amount").alias("purchase_amount")
+    )
+    active = lines.groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("purchase_amount").alias("revenue")
+    )
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    dated = active.withColumn("cohort_month", cohort)
+    offset = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    cells = dated.groupBy("cohort_month", offset.cast("int").alias("months_since_first")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_customers"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+    )
+    # At most one cell per pair of months, so this window is small.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return cells.withColumn("cohort_customers", size).select(
+        "cohort_month",
+        "months_since_first",
+        "cohort_customers",
+        "active_customers",
+        safe_fraction(F.col("active_customers"), F.col("cohort_customers")).alias("retention_rate"),
+        "lines",
+        "revenue",
+    )

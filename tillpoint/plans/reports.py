@@ -154,3 +154,9 @@ def subscription_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_by_gender_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight core measures per customer gender and age group, the dashboard's demographic slicers."""
     return M.kpi_by_customer_attributes(read_star(spark, tables_dir), ["gender", "age_group"])
+
+
+def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active customers, lines and revenue per first-purchase month and months since it."""
+    typed = read_purchases(spark, table_path(tables_dir, "purchase_records"))
+    return cohorts.cohort_revenue_retention(typed.select("customer_id", "source_file", "line_number", "purchase_amount"))
