@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillpoint.functions.rules import STAR_SCHEMAS, STAR_TABLES
+from tillpoint.operators.ordering import ranged
 from tillpoint.sources import star as star_io
 from tillpoint.sources.landing import PURCHASE_COLUMNS, read_purchases_csv, with_source_order
 
@@ -44,6 +45,20 @@ def test_source_order_ignores_file_split(spark, scratch_dir):
     assert a.agg(F.max("src_row")).first()[0] == raw.count()
 
 
+def test_source_order_splits_many_copies_of_one_line(spark):
+    hot = [("landing/2026-01-02/pos_export_0000002.csv", 5)] * 600
+    rest = [(f"landing/2026-01-0{d}/pos_export_000000{d}.csv", n) for d in (1, 3) for n in range(1, 51)]
+    df = spark.createDataFrame(hot + rest, "source_file string, line_number bigint").repartition(6)
+    numbered = sorted((r.src_row, r.source_file, r.line_number) for r in with_source_order(df, partitions=4).collect())
+    assert [r[0] for r in numbered] == list(range(1, 701))
+    assert [r[1:] for r in numbered] == sorted(hot + rest)
+    # The 600 copies are numbered 51..650 and spread over more than one range partition.
+    tagged = df.withColumn("_copy", F.monotonically_increasing_id())
+    parts = ranged(tagged, [F.col("source_file"), F.col("line_number"), F.col("_copy")], 4)
+    hot_parts = parts.where(F.col("line_number") == 5).where(F.col("source_file").contains("0000002"))
+    assert hot_parts.select("_order_part").distinct().count() > 1
+
+
 def test_csv_export_round_trip(spark, scratch_dir):
     tables = star_io.read_star(spark, os.path.join(data_root(), "odd"))
     counts = {r.table_name: r.rows_written for r in star_io.export_star_csv(tables, scratch_dir).collect()}

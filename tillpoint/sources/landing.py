@@ -128,8 +128,15 @@ def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
 def with_source_order(purchases: DataFrame, name: str = "src_row", partitions: int | None = None) -> DataFrame:
     """Add ``src_row``: the 1-based position of every row in file order (source_file byte order, then
     line_number). Copies of a repeated delivery take consecutive numbers. The numbering does not depend
-    on how the table is split into files or partitions."""
-    return global_row_number(purchases, [F.col("source_file"), F.col("line_number")], name, partitions)
+    on how the table is split into files or partitions.
+
+    Copies share their file and line, so a per-row id breaks the tie: range partitioning can then
+    split even a line delivered very many times over several tasks. The copies are identical, so which
+    copy takes which of their consecutive numbers does not change the result.
+    """
+    tagged = purchases.withColumn("_copy", F.monotonically_increasing_id())
+    order = [F.col("source_file"), F.col("line_number"), F.col("_copy")]
+    return global_row_number(tagged, order, name, partitions).drop("_copy")
 
 
 def file_order_key() -> Column:
