@@ -236,8 +236,8 @@ def fill_and_validate(purchases: DataFrame, key: str = "customer_id") -> tuple[D
     return filled, validation_counts(filled, key)
 
 
-# Rules that do not depend on the rating fill, counted per (category, rating) pair with the fill's counts.
 def fill_independent_rules() -> dict[str, Column]:
+    """The rules that do not depend on the rating fill, as counts to take per (category, rating) pair."""
     age, amount = F.col("age"), F.col("purchase_amount")
     return {"age_range": F.count_if((age < 18) | (age > 120)), "positive_amount": F.count_if(amount <= 0)}
 
@@ -249,8 +249,11 @@ def rules_from_counts(counts: list, medians: dict, overall: float | None, distin
     rows = sum(int(r["n"]) for r in counts)
     rating_range = 0
     for r in counts:
-        v = r["v"] if r["v"] is not None else medians.get(r["g"]) if r["g"] is not None else None
-        v = overall if v is None else v
+        v = r["v"]
+        if v is None and r["g"] is not None:
+            v = medians.get(r["g"])
+        if v is None:
+            v = overall
         if v is not None and (v < 1.0 or v > 5.0):
             rating_range += int(r["n"])
     return [
