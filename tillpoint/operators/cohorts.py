@@ -135,16 +135,17 @@ def subscription_uplift(cleaned: DataFrame) -> DataFrame:
         ]
 
     g = rows.groupBy("category").agg(*side(sub, "subscriber"), *side(~sub, "other"))
+    aov = {p: safe_fraction(F.col(f"_{p}_revenue"), F.col(f"{p}_orders"), None) for p in ("subscriber", "other")}
     out = []
     for prefix in ("subscriber", "other"):
         orders = F.col(f"{prefix}_orders")
         out += [
             orders,
-            safe_fraction(F.col(f"_{prefix}_revenue"), orders, None).alias(f"{prefix}_aov"),
+            aov[prefix].alias(f"{prefix}_aov"),
             safe_fraction(F.col(f"_{prefix}_discounted"), orders).alias(f"{prefix}_discount_share"),
         ]
-    aov = {p: safe_fraction(F.col(f"_{p}_revenue"), F.col(f"{p}_orders"), None) for p in ("subscriber", "other")}
-    return g.select("category", *out, (F.try_divide(aov["subscriber"], aov["other"]) - F.lit(1.0)).alias("aov_uplift"))
+    uplift = F.try_divide(aov["subscriber"], aov["other"]) - F.lit(1.0)
+    return g.select("category", *out, uplift.alias("aov_uplift"))
 
 
 def cohort_revenue_retention(purchases: DataFrame, exclude: tuple[int, ...] = (GUEST_ACCOUNT,)) -> DataFrame:
