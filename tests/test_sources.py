@@ -120,3 +120,25 @@ def test_bucketed_tables_join_without_shuffle(spark, scratch_dir):
         assert joined.count() == tables["fact_purchases"].join(tables["dim_customers"], "customer_id").count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_views_answer_sql_like_the_dataframes(spark, capsys):
+    tables = star_io.read_star(spark, os.path.join(data_root(), "odd"))
+    assert star_io.register_views(tables) == sorted(STAR_TABLES)
+    by_sql = {
+        r.category: (r.orders, r.revenue)
+        for r in spark.sql(
+            "SELECT p.category, count(*) AS orders, sum(f.purchase_amount) AS revenue "
+            "FROM fact_purchases f JOIN dim_products p ON f.product_id = p.product_id GROUP BY p.category"
+        ).collect()
+    }
+    joined = tables["fact_purchases"].join(tables["dim_products"], "product_id")
+    by_frames = {
+        r.category: (r.orders, r.revenue)
+        for r in joined.groupBy("category").agg(F.count(F.lit(1)).alias("orders"), F.sum("purchase_amount").alias("revenue")).collect()
+    }
+    assert by_sql == by_frames and by_sql
+    spark.sql("SELECT purchase_id FROM fact_purchases WHERE season = 'Summer'").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PushedFilters: [IsNotNull(season), EqualTo(season,Summer)]" in plan
+    assert "ReadSchema: struct<purchase_id:bigint,season:string>" in plan

@@ -40,6 +40,15 @@ def read_star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name in STAR_TABLES}
 
 
+def register_views(tables: dict[str, DataFrame]) -> list[str]:
+    """Register each table as a temporary view under its name, so reports can be written as Spark SQL
+    (``spark.sql("SELECT ... FROM fact_purchases JOIN dim_products USING (product_id)")``). The views
+    are plans over the stored files, so filters and column choices still reach the Parquet scan."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return sorted(tables)
+
+
 class StarStore:
     """A folder holding versions of the six star tables and a manifest of committed versions."""
 
