@@ -102,3 +102,47 @@ def test_cohort_retention_across_a_year_end(spark):
     assert jan.retention_rate == pytest.approx(0.5)
     assert out[("2025-12-01", 3)].revenue == d("6.00")
     assert (out[("2026-01-01", 0)].cohort_customers, out[("2026-01-01", 0)].retention_rate) == (1, 1.0)
+
+
+FACT = "product_id bigint, season string, purchase_amount decimal(10,2)"
+PRODUCTS = "product_id bigint, item_name string, category string"
+
+
+def test_item_seasonality_index(spark):
+    fact = [
+        # product 1 sells 30 in Winter and 10 in Summer
+        (1, "Winter", d("20.00")),
+        (1, "Winter", d("10.00")),
+        (1, "Summer", d("10.00")),
+        # product 2 sells only in Summer
+        (2, "Summer", d("40.00")),
+        # a null product key and a key with no product row keep their own rows
+        (None, "Winter", d("15.00")),
+        (9, "Winter", d("5.00")),
+        # a zero-revenue product has no share to divide
+        (3, "Summer", d("0.00")),
+    ]
+    products = [(1, "Coat", "Outerwear"), (2, "Sandals", "Footwear"), (3, "Scarf", "Accessories")]
+    out = cohorts.item_seasonality_index(spark.createDataFrame(fact, FACT), spark.createDataFrame(products, PRODUCTS))
+    rows = {(r.product_id, r.season): r for r in out.collect()}
+    assert set(rows) == {(1, "Winter"), (1, "Summer"), (2, "Summer"), (None, "Winter"), (9, "Winter"), (3, "Summer")}
+    # company revenue 100: Winter 50, Summer 50
+    coat_winter = rows[(1, "Winter")]
+    assert (coat_winter.item_name, coat_winter.category, coat_winter.orders) == ("Coat", "Outerwear", 2)
+    assert coat_winter.revenue == d("30.00")
+    assert coat_winter.item_season_share == pytest.approx(0.75)
+    assert coat_winter.company_season_share == pytest.approx(0.5)
+    assert coat_winter.seasonality_index == pytest.approx(1.5)
+    assert rows[(1, "Summer")].seasonality_index == pytest.approx(0.5)
+    assert coat_winter.season_orders == 4
+    assert rows[(2, "Summer")].seasonality_index == pytest.approx(2.0)
+    assert rows[(None, "Winter")].item_name is None
+    assert rows[(None, "Winter")].item_season_share == pytest.approx(1.0)
+    assert rows[(9, "Winter")].category is None
+    assert rows[(3, "Summer")].item_season_share == 0.0
+    assert rows[(3, "Summer")].seasonality_index == 0.0
+
+
+def test_item_seasonality_of_nothing_is_empty(spark):
+    empty = cohorts.item_seasonality_index(spark.createDataFrame([], FACT), spark.createDataFrame([], PRODUCTS))
+    assert empty.count() == 0

@@ -1,6 +1,6 @@
 """Time-based and customer-level views of the landing and the star schema: revenue that arrived late,
-repeat buying by first-purchase month, basket sizes per store visit, the payment mix per season, and
-what subscribers spend against other customers.
+repeat buying by first-purchase month, basket sizes per store visit, the payment mix per season,
+what subscribers spend against other customers, and how strongly each product leans to a season.
 
 The landing's business date is the date in each file's name; the star schema has no date, so these
 views read the landing where time matters. Each is one or two aggregations with map-side combine.
@@ -189,3 +189,44 @@ def cohort_revenue_retention(purchases: DataFrame, exclude: tuple[int, ...] = (G
         "lines",
         "revenue",
     )
+
+
+def item_seasonality_index(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per product and season, the share of the product's revenue that falls in each season,
+    the company's share for the same season, and their quotient: an index above 1 means the product
+    sells more than the business as a whole in that season, the signal for seasonal stock planning.
+
+    The fact is first reduced to one row per (product, season) with a map-side combine, so a hot
+    product never gathers its rows in one task; product names join that small aggregate. Facts whose
+    product key is null form one product with null names; unknown keys keep their id. Season totals
+    (company orders and revenue) come from a second aggregate over those rows, which reuses the first
+    one's shuffle, so the fact is scanned once, and reach them by an equi-join on season.
+    """
+    g = fact.groupBy("product_id", "season").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("purchase_amount").cast("decimal(20,2)").alias("revenue"),
+    )
+    seasons = g.groupBy("season").agg(
+        F.sum("orders").cast("bigint").alias("season_orders"), F.sum("revenue").alias("season_revenue")
+    )
+    seasons = seasons.withColumn("company_revenue", F.sum("season_revenue").over(Window.partitionBy()))
+    item_total = F.sum("revenue").over(Window.partitionBy("product_id"))
+    cells = (
+        g.withColumn("item_season_share", safe_fraction(F.col("revenue"), item_total))
+        .join(seasons, g["season"].eqNullSafe(seasons["season"]), "inner")
+        .drop(seasons["season"])
+        .join(products.select("product_id", "item_name", "category"), "product_id", "left")
+    )
+    company_share = safe_fraction(F.col("season_revenue"), F.col("company_revenue"))
+    return cells.select(
+        "product_id",
+        "item_name",
+        "category",
+        "season",
+        "orders",
+        "revenue",
+        "season_orders",
+        "item_season_share",
+        company_share.alias("company_season_share"),
+        safe_fraction(F.col("item_season_share"), company_share).alias("seasonality_index"),
+    )

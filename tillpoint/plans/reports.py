@@ -160,3 +160,8 @@ def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active customers, lines and revenue per first-purchase month and months since it."""
     typed = read_purchases(spark, table_path(tables_dir, "purchase_records"))
     return cohorts.cohort_revenue_retention(typed.select("customer_id", "source_file", "line_number", "purchase_amount"))
+
+
+def item_seasonality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per product and season with the product's and the company's season shares and their index."""
+    return cohorts.item_seasonality_index(_t(spark, tables_dir, "fact_purchases"), _t(spark, tables_dir, "dim_products"))
