@@ -128,3 +128,22 @@ def test_customer_dimension_merge_is_order_free(landing, scratch_dir):
     part = S.first_line_dimension(whole(spark, batches[0]))
     twice = S.merge_customer_dimension(part.unionByName(part).unionByName(S.first_line_dimension(whole(spark, rows))))
     assert as_set(twice.select(*S.DIMENSION_COLUMNS)) == as_set(one_pass)
+
+
+def test_line_delivered_many_times_in_one_batch_is_kept_once(spark, scratch_dir):
+    """A made-up line copied 400 times across several files of one micro-batch, beside ordinary lines."""
+    rows = landing_rows()
+    hot = rows[0]
+    folder = os.path.join(scratch_dir, "landing")
+    for part in range(4):
+        drop_batch(spark, folder, [hot] * 100 + rows[part * 6 + 1:part * 6 + 6], part)
+    lines = S.distinct_lines(S.landing_stream(spark, folder + "/*", max_files_per_trigger=None), spread=8)
+    plan = S.StreamPaths.under(os.path.join(scratch_dir, "ingest"))
+    writer = (
+        lines.select("source_file", "line_number").writeStream.format("parquet").outputMode("append")
+        .option("path", plan.table).option("checkpointLocation", plan.checkpoint)
+    )
+    S._run(writer)
+    out = spark.read.parquet(plan.table)
+    assert out.count() == 21
+    assert out.where((F.col("source_file") == hot[0]) & (F.col("line_number") == hot[1])).count() == 1

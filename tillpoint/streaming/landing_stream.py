@@ -4,7 +4,7 @@ Every job reads the landing files as a stream, types each line as the batch read
 repeated deliveries of a line. The copies of a line are equal in every column, landing time included,
 so deduplication keys on (source_file, line_number, landed_at) under a watermark on landed_at: Spark
 forgets a line once the watermark passes its landing time, keeping the state small on an unbounded
-landing. Lines are expected in landing order; a line landing more than ``late_horizon`` behind the
+landing. A salted first step keeps a line delivered very many times from landing on one state task. Lines are expected in landing order; a line landing more than ``late_horizon`` behind the
 newest landing time already seen would count as late for the deduplication state.
 
 Results survive restarts: progress lives in a checkpoint folder, stateful aggregates keep their state
@@ -25,6 +25,7 @@ from tillpoint.operators.cleaning import dedupe_keep_first
 from tillpoint.sources.landing import LANDING_SCHEMA, PURCHASE_COLUMNS, type_purchases
 
 LINE_KEY = ["source_file", "line_number", "landed_at"]
+SALT = "_salt"
 DEFAULT_LATE_HORIZON = "7 days"
 # Partition column of batch-folder tables; one folder per micro-batch id.
 BATCH_COLUMN = "batch_id"
@@ -52,10 +53,20 @@ def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger
     return reader.parquet(landing_path)
 
 
-def distinct_lines(raw: DataFrame, late_horizon: str = DEFAULT_LATE_HORIZON) -> DataFrame:
-    """Typed rows with each line kept once across micro-batches."""
-    typed = type_purchases(raw)
-    return typed.withWatermark("landed_at", late_horizon).dropDuplicates(LINE_KEY)
+def distinct_lines(raw: DataFrame, late_horizon: str = DEFAULT_LATE_HORIZON, spread: int | None = None) -> DataFrame:
+    """Typed rows with each line kept once across micro-batches.
+
+    Streaming deduplication has no map-side step, so one line delivered very many times would send
+    every copy to a single state task. The copies are therefore first deduplicated under a random salt
+    of ``spread`` values (default: the session's shuffle partitions), which spreads them over that many
+    tasks and leaves at most ``spread`` rows per line; a second deduplication on the line key alone
+    keeps one. The result does not depend on the salts drawn, so a replayed micro-batch gives the same
+    lines. Both steps forget a line once the watermark passes its landing time.
+    """
+    typed = type_purchases(raw).withWatermark("landed_at", late_horizon)
+    spread = spread or int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = typed.withColumn(SALT, F.floor(F.rand() * spread).cast("int"))
+    return salted.dropDuplicates([*LINE_KEY, SALT]).drop(SALT).dropDuplicates(LINE_KEY)
 
 
 def _run(writer, once: bool = True) -> None:
