@@ -146,3 +146,32 @@ def test_item_seasonality_index(spark):
 def test_item_seasonality_of_nothing_is_empty(spark):
     empty = cohorts.item_seasonality_index(spark.createDataFrame([], FACT), spark.createDataFrame([], PRODUCTS))
     assert empty.count() == 0
+
+
+RATED = "product_id bigint, sentiment_class string, review_rating decimal(3,2), review_rating_imputed boolean"
+
+
+def test_sentiment_mix_by_category(spark):
+    fact = [
+        (1, "Promoter", d("4.50"), False),
+        (1, "Promoter", d("5.00"), True),
+        (2, "Detractor", d("2.00"), False),
+        (2, "Passive", d("3.50"), False),
+        # an unknown product and a null product share the null category
+        (9, "Promoter", d("4.20"), False),
+        (None, None, None, False),
+    ]
+    products = [(1, "Coat", "Outerwear"), (2, "Jacket", "Outerwear"), (3, "Scarf", "Accessories")]
+    out = cohorts.sentiment_mix_by_category(spark.createDataFrame(fact, RATED), spark.createDataFrame(products, PRODUCTS))
+    rows = {r.category: r for r in out.collect()}
+    assert set(rows) == {"Outerwear", None}
+    wear = rows["Outerwear"]
+    assert (wear.orders, wear.detractors, wear.passives, wear.promoters) == (4, 1, 1, 2)
+    assert wear.promoter_share == pytest.approx(0.5)
+    assert wear.detractor_share == pytest.approx(0.25)
+    assert wear.net_sentiment_points == pytest.approx(25.0)
+    assert wear.average_rating == pytest.approx(3.75)
+    assert wear.imputed_rating_share == pytest.approx(0.25)
+    unknown = rows[None]
+    assert (unknown.orders, unknown.promoters) == (2, 1)
+    assert unknown.average_rating == pytest.approx(4.2)

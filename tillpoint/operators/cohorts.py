@@ -1,6 +1,7 @@
 """Time-based and customer-level views of the landing and the star schema: revenue that arrived late,
 repeat buying by first-purchase month, basket sizes per store visit, the payment mix per season,
-what subscribers spend against other customers, and how strongly each product leans to a season.
+what subscribers spend against other customers, how strongly each product leans to a season, and
+the review sentiment mix per category.
 
 The landing's business date is the date in each file's name; the star schema has no date, so these
 views read the landing where time matters. Each is one or two aggregations with map-side combine.
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.functions.columns import business_date, micros_since_midnight_utc, safe_fraction
+from tillpoint.functions.columns import SENTIMENT_LABELS, business_date, micros_since_midnight_utc, safe_fraction
 
 GUEST_ACCOUNT = 100000
 LATE_HOURS = 48
@@ -230,3 +231,44 @@ def item_seasonality_index(fact: DataFrame, products: DataFrame) -> DataFrame:
         company_share.alias("company_season_share"),
         safe_fraction(F.col("item_season_share"), company_share).alias("seasonality_index"),
     )
+
+
+def sentiment_mix_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category: orders, how many carry each review sentiment class (detractor, passive,
+    promoter), the promoter and detractor shares and their difference in points, the mean rating, and
+    the share of ratings that were filled in by the load rather than given by the customer.
+
+    The fact is reduced to one row per product with a map-side combine before it meets the product
+    names, then those rows are summed per category. Facts whose product key is null or unknown form a
+    null category.
+    """
+    sentiment = F.col("sentiment_class")
+    detractors, passives, promoters = (F.count_if(sentiment == label) for label in SENTIMENT_LABELS)
+    per_product = fact.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        detractors.alias("detractors"),
+        passives.alias("passives"),
+        promoters.alias("promoters"),
+        F.sum("review_rating").alias("rating_sum"),
+        F.count("review_rating").alias("rated"),
+        F.count_if(F.col("review_rating_imputed")).alias("imputed"),
+    )
+    joined = per_product.join(products.select("product_id", "category"), "product_id", "left")
+    g = joined.groupBy("category").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("orders", "detractors", "passives", "promoters", "rated", "imputed")],
+        F.sum("rating_sum").alias("rating_sum"),
+    )
+    promoter_share = safe_fraction(F.col("promoters"), F.col("orders"))
+    detractor_share = safe_fraction(F.col("detractors"), F.col("orders"))
+    return g.select(
+        "category",
+        "orders",
+        "detractors",
+        "passives",
+        "promoters",
+        promoter_share.alias("promoter_share"),
+        detractor_share.alias("detractor_share"),
+        ((promoter_share - detractor_share) * F.lit(100.0)).alias("net_sentiment_points"),
+        safe_fraction(F.col("rating_sum"), F.col("rated"), None).alias("average_rating"),
+        safe_fraction(F.col("imputed"), F.col("orders")).alias("imputed_rating_share"),
+    )

@@ -165,3 +165,8 @@ def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_seasonality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per product and season with the product's and the company's season shares and their index."""
     return cohorts.item_seasonality_index(_t(spark, tables_dir, "fact_purchases"), _t(spark, tables_dir, "dim_products"))
+
+
+def sentiment_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review sentiment classes, net sentiment, mean rating and filled-in rating share per category."""
+    return cohorts.sentiment_mix_by_category(_t(spark, tables_dir, "fact_purchases"), _t(spark, tables_dir, "dim_products"))
