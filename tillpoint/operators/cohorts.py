@@ -238,6 +238,9 @@ def sentiment_mix_by_category(fact: DataFrame, products: DataFrame) -> DataFrame
     promoter), the promoter and detractor shares and their difference in points, the mean rating, and
     the share of ratings that were filled in by the load rather than given by the customer.
 
+    The classes are the fact's stored ``sentiment_class``, where a rating of exactly 4.0 is passive, so
+    the net sentiment differs from the promotion report's NPS proxy, which counts 4.0 as a promoter.
+
     The fact is reduced to one row per product with a map-side combine before it meets the product
     names, then those rows are summed per category. Facts whose product key is null or unknown form a
     null category.
