@@ -89,9 +89,11 @@ def exact_quantiles_many(df: DataFrame, columns: Sequence[str], probs: Sequence[
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in columns])).alias("e")
     ).select("e.*")
     counts = long.where(F.col("_v").isNotNull()).groupBy("column_name", "_v").agg(F.count(F.lit(1)).alias("n"))
-    totals = {r["column_name"]: int(r["t"]) for r in counts.groupBy("column_name").agg(F.sum("n").alias("t")).collect()}
+    # One job gives each column's value count and its number of distinct values.
+    stats = counts.groupBy("column_name").agg(F.sum("n").alias("t"), F.count(F.lit(1)).alias("k")).collect()
+    totals = {r["column_name"]: int(r["t"]) for r in stats}
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    pairs = sum(1 for _ in totals) and counts.count()
+    pairs = sum(int(r["k"]) for r in stats)
     spans: dict[str, list[tuple[int, int, float]]] = {c: [] for c in columns}
     if pairs <= DRIVER_PAIRS:
         for r in sorted(counts.collect(), key=lambda r: (r["column_name"], r["_v"])):
