@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions import columns as C
 from tillpoint.functions.names import normalize_name, normalized_names
 from tillpoint.operators import cleaning
+from tillpoint.operators import star
 from tillpoint.operators.star import lookup_dimension
 from tillpoint.sources.landing import read_purchases
 
@@ -137,6 +138,43 @@ def test_first_appearance_numbering(spark):
     assert out == {"Ohio": 1, "Utah": 2, "Iowa": 3, None: 4}
 
 
+def test_dimensions_numbered_in_one_pass(spark):
+    """Made-up lines across two files: repeated values, nulls in one or both product keys."""
+    lines = [
+        ("f2", 1, "Shirt", "Clothing", "Ohio", "Express", "Cash"),
+        ("f1", 7, "Hat", "Accessories", "Utah", None, "Cash"),
+        ("f1", 3, "Shirt", "Clothing", None, "Express", "Venmo"),
+        ("f1", 9, None, "Clothing", "Ohio", "Standard", None),
+        ("f2", 2, None, None, "Iowa", "Express", "Cash"),
+        ("f1", 3, "Shirt", "Clothing", None, "Express", "Venmo"),
+    ]
+    df = spark.createDataFrame(
+        lines,
+        "source_file string, line_number bigint, item_purchased string, category string, location string, "
+        "shipping_type string, payment_method string",
+    )
+
+    def rows(frame):
+        return sorted(tuple("" if v is None else v for v in r) for r in frame.collect())
+
+    one_pass = star.lookup_dimensions(df)
+    separately = {table: lookup_dimension(df, id_name, pairs) for table, id_name, pairs in star.LOOKUP_DIMENSIONS}
+    for table in separately:
+        assert one_pass[table].columns == separately[table].columns
+        assert rows(one_pass[table]) == rows(separately[table])
+    assert rows(one_pass["dim_products"]) == [
+        (1, "Shirt", "Clothing"), (2, "Hat", "Accessories"), (3, "", "Clothing"), (4, "", "")
+    ]
+    limit = star.SINGLE_TASK_ROWS
+    try:
+        star.SINGLE_TASK_ROWS = 2
+        ranged = star.lookup_dimensions(df)
+    finally:
+        star.SINGLE_TASK_ROWS = limit
+    for table in separately:
+        assert rows(ranged[table]) == rows(separately[table])
+
+
 def test_exact_ratio_rounds_once(spark):
     df = spark.createDataFrame([(Decimal("10100.00") + Decimal("10001.00"), 20001)], "s decimal(20,2), n bigint")
     assert df.select(C.exact_ratio(F.col("s"), F.col("n")).alias("r")).first().r == Decimal("1.00")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.operators import cleaning
 from tillpoint.operators import star as star_ops
-from tillpoint.operators.star import LOOKUP_DIMENSIONS, build_star, lookup_dimension
+from tillpoint.operators.star import LOOKUP_DIMENSIONS, build_star, lookup_dimension, lookup_dimensions
 from tillpoint.session import output_dir
 from tillpoint.sources import star as star_io
 from tillpoint.sources.landing import read_purchases as read_typed
@@ -101,10 +101,10 @@ def build_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_lookup_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location, shipping and payment dimensions as (dimension, id, name) rows."""
-    rows = cleaned(spark, tables_dir)
+    dims = lookup_dimensions(cleaned(spark, tables_dir), LOOKUP_DIMENSIONS[1:])
     parts = []
     for table, id_name, pairs in LOOKUP_DIMENSIONS[1:]:
-        dim = lookup_dimension(rows, id_name, pairs)
+        dim = dims[table]
         label = table.removeprefix("dim_").replace("locations", "location")
         parts.append(dim.select(F.lit(label).alias("dimension"), F.col(id_name).alias("id"), F.col(pairs[0][1]).alias("name")))
     out = parts[0]
