@@ -29,6 +29,8 @@ from tillpoint.session import shared_dir
 SEQUENCE = 2048
 UNIT = 8
 END_ID = 1
+# No further pattern can save more than this share of the sequences.
+STOP_GAIN = 0.001
 
 
 def _best_pattern(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -66,7 +68,7 @@ def cutting_patterns(demand: np.ndarray, rounds: int = 5000) -> list[tuple[int,
             prices = np.zeros(capacity)
             prices[classes] = np.linalg.solve(basis.T, np.ones(len(classes)))
             worth, pattern = _best_pattern(np.maximum(prices, 0), capacity)
-            if worth <= 1 + 1e-6:
+            if worth <= 1 + STOP_GAIN:
                 break
             change = np.linalg.solve(basis, pattern[classes].astype(float))
             steps = np.where(change > 1e-9, use / np.where(change > 1e-9, change, 1), np.inf)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.llm import id_files, packing
+from tillpoint.llm import id_files, near_duplicates, packing
 from tillpoint.llm.tokens import default_vocabulary
 
 
@@ -20,3 +20,8 @@ def token_id_files(spark: SparkSession, tables: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, tables, "documents"), default_vocabulary())
+
+
+def near_duplicates_of_word_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Find documents that share at least 80 % of their distinct pairs of neighbouring words."""
+    return near_duplicates.near_duplicates(_table(spark, tables, "documents"), words=2, percent=80)

@@ -17,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -107,3 +108,8 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions ``starts[i] … starts[i] + lengths[i] - 1`` for every i, one after another."""
     ends = np.cumsum(lengths)
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every task."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
