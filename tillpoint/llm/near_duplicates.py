@@ -6,8 +6,9 @@
    a probability equal to their similarity; representatives that agree in a whole band share a bucket. A pair
    at similarity 0.8 misses every bucket with a probability of 5 in a million, and less above.
 3. A bucket is not expanded into its pairs. Every member is compared with the bucket's smallest and largest
-   member first. Members that this leaves in different components of a bucket are then compared with other
-   members, drawn anew for every bucket, and what still differs is compared one with another.
+   member first, and where that leaves different components in a bucket, with a member drawn from it. The few
+   members that still stand outside their bucket's main component are a query set, whose signatures are
+   matched against those of the whole bucket in blocks.
 4. A comparison looks at the signatures first and confirms on the full shingle sets.
 5. Components of confirmed links give each document the smallest document it is connected to.
 """
@@ -29,10 +30,10 @@ from tillpoint.session import shared_dir
 BANDS, ROWS = 40, 6
 SHINGLE_WORDS = 5
 PERCENT = 80
-DRAWS = 2
+BLOCK = 256
 SLICE = 1 << 20
-# Six standard deviations of an estimate from this many minima at a similarity of 0.8.
-MARGIN = 6 * (0.16 / (BANDS * ROWS)) ** 0.5
+# Five standard deviations of an estimate from this many minima at a similarity of 0.8.
+MARGIN = 5 * (0.16 / (BANDS * ROWS)) ** 0.5
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -116,6 +117,37 @@ def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return map_batches(near.select("a", "b", "sa", "sb"), rows, "a long, b long")
 
 
+def _outsiders(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Alike pairs of different components in one bucket: members outside its main component against all of it.
+
+    A row holds two blocks of members, not a pair. A pair that meets in several bands counts in the first.
+    """
+    least = (percent / 100 - MARGIN) * BANDS * ROWS
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                (ids, parts, seen), (other, other_parts, other_seen) = (
+                    (np.array([m["doc_id"] for m in row[c]]), np.array([m["component"] for m in row[c]]),
+                     np.frombuffer(b"".join(m["signature"] for m in row[c]), np.uint8).reshape(-1, BANDS * ROWS))
+                    for c in ("outside", "block"))
+                out = []
+                for i, part, signature in zip(ids, parts, seen):
+                    equal = other_seen == signature
+                    first = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == row["place"]
+                    inner = (other_parts == row["main"]) | (other < i)
+                    near = other[first & inner & (other_parts != part) & (equal.sum(axis=1) >= least)]
+                    out.append(np.stack([np.maximum(near, i), np.minimum(near, i)]))
+                a, b = np.concatenate(out, axis=1)
+                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+
+    seen = members.join(sketches.select("doc_id", "signature"), "doc_id")
+    block = lambda df, name: df.groupBy("band", "place", "main", F.expr(f"pmod(xxhash64(doc_id), ceil(size / {BLOCK}))").alias("n")).agg(
+        F.collect_list(F.struct("doc_id", "component", "signature")).alias(name)).drop("n")
+    both = block(seen.where("component != main"), "outside").join(block(seen, "block"), ["band", "place", "main"])
+    return map_batches(both.select("place", "main", "outside", "block"), rows, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are as similar as asked for."""
 
@@ -159,7 +191,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     same = filled.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).select("doc_id", "first")
     firsts = filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    banded = firsts.select("doc_id", F.explode("bands").alias("band"))
+    banded = firsts.select("doc_id", F.posexplode("bands").alias("place", "band"))
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     buckets = stored(banded.join(hubs, "band"), "buckets")
     involved = buckets.select("doc_id").distinct()
@@ -168,28 +200,25 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     known = stored(sketches.select("doc_id", "n_shingles", "signature").join(involved, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "signatures")
 
-    pairs = _pairs(buckets, "low").union(_pairs(buckets, "high")).distinct()
-    tested, links = None, None
-    for turn in range(DRAWS + 2):
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), f"pairs-{turn}")
-        tested = pairs if tested is None else tested.union(pairs)
-        found = stored(_confirmed(_alike(pairs, known, percent), texts, words, percent), f"links-{turn}")
-        links = found if links is None else links.union(found)
-        parts = connected_components(links)
-        if turn > DRAWS:
-            break
-        labelled = buckets.select("band", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    def label(parts: DataFrame) -> DataFrame:
+        """The members of buckets that hold several components, each with its own."""
+        labelled = buckets.select("band", "place", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "band", "place", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         split = labelled.groupBy("band").agg(
-            F.min("component").alias("c"), F.max("component").alias("d"),
+            F.mode("component").alias("main"), F.count("*").alias("size"), F.min("component").alias("c"), F.max("component").alias("d"),
             F.min_by(F.struct(F.col("doc_id").alias("hub"), F.col("component").alias("hub_component")),
-                     F.xxhash64("doc_id", "band", F.lit(turn))).alias("drawn")).where("c < d").select("band", "drawn.*")
-        if turn < DRAWS:
-            pairs = _pairs(labelled.join(split, "band").where("component != hub_component"), "hub")
-        else:
-            left = labelled.join(split, "band", "left_semi")
-            other = left.select("band", F.col("doc_id").alias("hub"), F.col("component").alias("hub_component"))
-            pairs = _pairs(left.join(other, "band").where("component < hub_component"), "hub")
+                     F.xxhash64("doc_id", "band")).alias("drawn")).where("c < d").select("band", "main", "size", "drawn.*")
+        return labelled.join(split, "band")
+
+    def linked(pairs: DataFrame, name: str, before: DataFrame | None = None) -> DataFrame:
+        links = stored(_confirmed(pairs, texts, words, percent), name)
+        return connected_components(links if before is None else links.union(before))
+
+    pairs = _pairs(buckets, "low").union(_pairs(buckets, "high")).distinct()
+    parts = linked(_alike(pairs, known, percent), "links-of-ends")
+    pairs = _pairs(label(parts).where("component != hub_component"), "hub")
+    parts = linked(_alike(pairs, known, percent), "links-of-draws", parts)
+    parts = linked(_outsiders(label(parts), known, percent), "links-of-outsiders", parts)
     joined = same.join(parts.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("component_id")).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return sketches.select("doc_id", "n_shingles").join(joined, "doc_id", "left").select(
