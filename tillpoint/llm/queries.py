@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.llm import id_files, near_duplicates, packing
+from tillpoint.llm import id_files, near_duplicates, packing, quality
 from tillpoint.llm.tokens import default_vocabulary
 
 
@@ -25,3 +25,10 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates_of_word_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Find documents that share at least 80 % of their distinct pairs of neighbouring words."""
     return near_duplicates.near_duplicates(_table(spark, tables, "documents"), words=2, percent=80)
+
+
+def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure every document and judge it against its own language and source."""
+    docs = _table(spark, tables, "documents").select("doc_id", "lang", "source", "text")
+    return quality.keep_good(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
