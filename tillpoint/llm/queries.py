@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.llm import id_files, near_duplicates, packing, quality
+from tillpoint.llm import id_files, near_duplicates, order_minhash, packing, quality
 from tillpoint.llm.tokens import default_vocabulary
 
 
@@ -32,3 +32,8 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents").select("doc_id", "lang", "source", "text")
     return quality.keep_good(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def fingerprints_under_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint all documents and compare each with an edited version of itself and with its neighbour."""
+    return order_minhash.fingerprints_under_edits(_table(spark, tables, "documents"))
