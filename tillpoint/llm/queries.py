@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.llm import id_files, near_duplicates, order_minhash, packing, quality
+from tillpoint.llm import id_files, licences, near_duplicates, order_minhash, packing, quality, warc
 from tillpoint.llm.tokens import default_vocabulary
 
 
@@ -37,3 +37,13 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def fingerprints_under_edits(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint all documents and compare each with an edited version of itself and with its neighbour."""
     return order_minhash.fingerprints_under_edits(_table(spark, tables, "documents"))
+
+
+def licences_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Name the licences that each document states."""
+    return licences.recognise_licences(_table(spark, tables, "documents"))
+
+
+def page_archives(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive all pages and report the records found in the archives."""
+    return warc.archive_round_trip(_table(spark, tables, "pages")).drop("url")
