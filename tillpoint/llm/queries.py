@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.llm import id_files, licences, near_duplicates, order_minhash, packing, quality, warc
+from tillpoint.llm import id_files, licences, mixing, near_duplicates, order_minhash, packing, quality, warc
 from tillpoint.llm.tokens import default_vocabulary
 
 
@@ -47,3 +47,9 @@ def licences_of_documents(spark: SparkSession, tables: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables: str) -> DataFrame:
     """Archive all pages and report the records found in the archives."""
     return warc.archive_round_trip(_table(spark, tables, "pages")).drop("url")
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """Mix all documents so that small sources gain weight but none goes more than twice."""
+    docs = _table(spark, tables, "documents")
+    return mixing.mix_sources(docs).select("doc_id", "source", "mix_pass", "mix_weight", "mix_position")
