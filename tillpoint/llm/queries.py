@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.llm import id_files, licences, mixing, near_duplicates, order_minhash, packing, quality, warc
+from tillpoint.llm import id_files, language_model, licences, mixing, near_duplicates, order_minhash, packing, quality, warc
 from tillpoint.llm.tokens import default_vocabulary
 
 
@@ -53,3 +53,8 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """Mix all documents so that small sources gain weight but none goes more than twice."""
     docs = _table(spark, tables, "documents")
     return mixing.mix_sources(docs).select("doc_id", "source", "mix_pass", "mix_weight", "mix_position")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document by a model of all the others."""
+    return language_model.score_documents(_table(spark, tables, "documents"), default_vocabulary())
