@@ -23,6 +23,7 @@ MOST_REPEATED_PERCENT = 20
 # Measure: the least spread assumed between a group's quartiles, so that uniform groups keep some room.
 MEASURES = {"word_length": 1.0, "symbols_per_word": 0.1, "repeated_lines": 0.1}
 FENCE = 3.0
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 SYMBOL = np.zeros(256, dtype=bool)
 SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
@@ -66,11 +67,12 @@ def _lines(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.bincount(doc, minlength=size), np.bincount(doc, minlength=size) - np.bincount(doc[first], minlength=size)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` but the text, and per text: ``n_words``, ``word_chars`` (characters in words),
+def measure(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """All columns of ``docs``, the text only on demand, and per text: ``n_words``, ``word_chars`` (characters in words),
     ``n_symbols`` (``#*$%&|<>``), ``n_lines`` with a word, ``n_dup_lines`` equal to an earlier line of the text,
-    ``n_repeat_words`` (words in five-word windows that the text holds twice or more). Null text: zeros."""
-    kept = [c for c in docs.columns if c != "text"]
+    ``n_repeat_words`` (words in five-word windows that the text holds twice or more). Null text: zeros. Columns
+    that have these names already are replaced."""
+    kept = [c for c in docs.columns if c not in COUNTS and (with_text or c != "text")]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,16 +85,16 @@ def measure(docs: DataFrame) -> DataFrame:
                 found = [np.diff(words.text), _per_text(letters, starts), _per_text(SYMBOL[data], starts), lines, copies,
                          _repeated(words.codes()[0], words.text)]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *(pa.array(x.astype(np.int64)) for x in found)],
-                                                 names=[*kept, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"])
+                                                 names=[*kept, *COUNTS])
 
     schema = docs.select(*kept).schema
-    for name in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"):
+    for name in COUNTS:
         schema = schema.add(name, "long")
-    return map_batches(docs.select(*kept, "text"), rows, schema)
+    return map_batches(docs.select(*dict.fromkeys([*kept, "text"])), rows, schema)
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` but the text, the counts of ``measure``, and the verdict of the rules.
+def keep_good(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """All columns of ``docs``, the text only on demand, the counts of ``measure``, and the verdict of the rules.
 
     ``base_failed``: fewer than ten words, or more than a fifth of the words in repeated five-word windows.
     ``kept``: not ``base_failed``, and word length, symbols per word and share of repeated lines all within
@@ -104,8 +106,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
         "word_length": F.col("word_chars") / F.col("n_words"), "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
         "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))}
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    measured = measure(docs).withColumn("base_failed", failed)
-    sketches = measured.where("not base_failed").groupBy("lang", "source").agg(
+    measured = measure(docs, with_text).withColumn("base_failed", failed)
+    sketches = measure(docs.select("lang", "source", "text")).withColumn("base_failed", failed).where("not base_failed").groupBy("lang", "source").agg(
         *[F.kll_sketch_agg_double(value.cast("double")).alias(name) for name, value in values.items()])
     fences = []
     for name, spread in MEASURES.items():
