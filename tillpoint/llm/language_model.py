@@ -25,7 +25,7 @@ from tillpoint.llm.files import new_folder
 from tillpoint.llm.tokens import WordEncoder
 from tillpoint.llm.words import map_batches, slices
 
-BLOCK_TOKENS = 4 << 20
+BLOCK_TOKENS = 1 << 20
 BACKOFF = 0.4
 
 
