@@ -16,15 +16,22 @@ from pyspark.sql import functions as F
 from tillpoint.session import output_dir
 
 
+def _system(folder: str) -> tuple[fs.FileSystem, str]:
+    path = folder.removeprefix("file:")
+    return fs.FileSystem.from_uri("file://" + path if path.startswith("/") and not path.startswith("//") else folder)
+
+
 def new_folder(spark: SparkSession, job: str) -> str:
-    """A folder of its own for one run of ``job``."""
-    return f"{output_dir(spark, job)}/{uuid.uuid4().hex}"
+    """Make a folder of its own for one run of ``job``."""
+    folder = f"{output_dir(spark, job)}/{uuid.uuid4().hex}"
+    system, path = _system(folder)
+    system.create_dir(path, recursive=True)
+    return folder
 
 
 def write_file(folder: str, suffix: str, parts: list[bytes]) -> str:
     """Write ``parts`` one after another into a new file of ``folder`` and return its name."""
-    system, path = fs.FileSystem.from_uri("file://" + folder.removeprefix("file:") if folder.startswith(("/", "file:/")) and not folder.startswith("file://") else folder)
-    system.create_dir(path, recursive=True)
+    system, path = _system(folder)
     name = f"{uuid.uuid4().hex}{suffix}"
     with system.open_output_stream(f"{path}/{name}", compression=None) as out:
         for part in parts:

@@ -76,7 +76,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     Null and empty texts have no tokens and score 0, rows that repeat a document vouch for one another, rows
     without a ``doc_id`` are left out, an empty table gives no rows, other columns are ignored.
     """
-    blocks = store_blocks(docs, vocabulary, new_folder(docs.sparkSession, "language-model"))
+    blocks = store_blocks(docs, vocabulary, f"{new_folder(docs.sparkSession, 'language-model')}/blocks")
 
     def count(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +117,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
             backed = np.where(keys[code] < 0, 1.0, BACKOFF) * np.maximum(others, 0.5) / rest
             logs = np.log(np.where(pairs > 0, np.minimum(pairs / before, 1.0), backed))
             out.append(pa.table({"doc_id": pa.array(row["docs"], pa.int64()), "n_tokens": sizes,
-                                 "log_score": np.bincount(doc, logs, minlength=len(sizes))}))
+                                 "log_score": np.bincount(doc, logs, minlength=len(sizes)).astype(float)}))
         return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "log_score": pa.array([], pa.float64())})
 
     scored = answers.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(score, "doc_id long, n_tokens long, log_score double")

@@ -102,8 +102,9 @@ def keep_good(docs: DataFrame, with_text: bool = False) -> DataFrame:
     The middle half comes from documents that passed the base rules. Null languages or sources form groups of
     their own, repeated rows are judged alike, an empty table gives no rows.
     """
+    words = F.greatest("n_words", F.lit(1))
     values = {
-        "word_length": F.col("word_chars") / F.col("n_words"), "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
+        "word_length": F.col("word_chars") / words, "symbols_per_word": F.col("n_symbols") / words,
         "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))}
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = measure(docs, with_text).withColumn("base_failed", failed)
