@@ -111,10 +111,9 @@ def test_kpis_and_validation_counts(landing, scratch_dir):
     out = run_in_two_phases(spark, folder, batches, lambda raw: S.kpis_by_season(raw, kp))
     assert sum(r.orders for r in out.collect()) == 24
     assert sum(r.missing_ratings for r in out.collect()) == 4
-    lp = S.StreamPaths.under(os.path.join(scratch_dir, "vl"))
-    rp = S.StreamPaths.under(os.path.join(scratch_dir, "vr"))
+    vp = S.StreamPaths.under(os.path.join(scratch_dir, "checks"))
     folder2 = folder + "2"
-    counts = run_in_two_phases(spark, folder2, batches, lambda raw: S.validation_counts(raw, lp, rp))
+    counts = run_in_two_phases(spark, folder2, batches, lambda raw: S.validation_counts(raw, vp))
     got = {r.rule: r.violations for r in counts.collect()}
     assert got == {"age_range": 8, "missing_rating": 4, "unmapped_frequency": 12, "bad_yes_no": 12, "repeated_delivery": 2}
 
@@ -137,13 +136,24 @@ def test_line_delivered_many_times_in_one_batch_is_kept_once(spark, scratch_dir)
     folder = os.path.join(scratch_dir, "landing")
     for part in range(4):
         drop_batch(spark, folder, [hot] * 100 + rows[part * 6 + 1:part * 6 + 6], part)
-    lines = S.distinct_lines(S.landing_stream(spark, folder + "/*", max_files_per_trigger=None), spread=8)
-    plan = S.StreamPaths.under(os.path.join(scratch_dir, "ingest"))
-    writer = (
-        lines.select("source_file", "line_number").writeStream.format("parquet").outputMode("append")
-        .option("path", plan.table).option("checkpointLocation", plan.checkpoint)
-    )
-    S._run(writer)
-    out = spark.read.parquet(plan.table)
+    paths = S.StreamPaths.under(os.path.join(scratch_dir, "ingest"))
+    out = S.ingest(S.landing_stream(spark, folder + "/*", max_files_per_trigger=None), paths)
     assert out.count() == 21
     assert out.where((F.col("source_file") == hot[0]) & (F.col("line_number") == hot[1])).count() == 1
+
+
+def test_lines_delivered_in_any_order_over_a_restart_are_all_kept(spark, scratch_dir):
+    """Made-up deliveries, newest first, with lines of one file spread over batches and repeated later."""
+    rows = landing_rows()
+    batches = [rows[i::5] for i in range(5)][::-1] + [rows[3:9]]
+    folder = os.path.join(scratch_dir, "landing")
+    paths = S.StreamPaths.under(os.path.join(scratch_dir, "ingest"))
+    out = run_in_two_phases(spark, folder, batches, lambda raw: S.ingest(raw, paths))
+    assert as_set(out) == as_set(whole(spark, rows).dropDuplicates(["source_file", "line_number"]))
+    customers = S.StreamPaths.under(os.path.join(scratch_dir, "customers"))
+    S.new_customers(S.landing_stream(spark, folder + "/*", max_files_per_trigger=1), customers)
+    stored = spark.read.parquet(customers.table)
+    assert stored.count() == stored.select("customer_id").distinct().count() == len({r[3] for r in rows})
+    dimension = S.StreamPaths.under(os.path.join(scratch_dir, "dimension"))
+    S.upsert_customer_dimension(S.landing_stream(spark, folder + "/*", max_files_per_trigger=1), dimension)
+    assert spark.read.parquet(f"{dimension.table}/version=5").count() == len({r[3] for r in rows})

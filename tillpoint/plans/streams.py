@@ -23,9 +23,9 @@ def landing_path(tables_dir: str) -> str:
     return star_io.table_path(tables_dir, LANDING) + "*"
 
 
-def _paths(spark: SparkSession, job: str, source: str, part: str = "") -> S.StreamPaths:
+def _paths(spark: SparkSession, job: str, source: str) -> S.StreamPaths:
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return S.StreamPaths.under(f"{output_dir(spark, job)}/{tag}{part}")
+    return S.StreamPaths.under(f"{output_dir(spark, job)}/{tag}")
 
 
 def ingest_purchase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,10 +55,7 @@ def stream_kpis_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running data-quality counts over the landing stream."""
     src = landing_path(tables_dir)
-    raw = S.landing_stream(spark, src)
-    return S.validation_counts(
-        raw, _paths(spark, "stream_validation_counts", src, "/lines"), _paths(spark, "stream_validation_counts", src, "/rows")
-    )
+    return S.validation_counts(S.landing_stream(spark, src), _paths(spark, "stream_validation_counts", src))
 
 
 def upsert_dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

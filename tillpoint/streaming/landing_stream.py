@@ -1,20 +1,16 @@
 """Structured Streaming jobs over the landing folder.
 
-Every job reads the landing files as a stream, types each line as the batch reader does and drops
-repeated deliveries of a line. The copies of a line are equal in every column, landing time included,
-so deduplication keys on (source_file, line_number, landed_at) under a watermark on landed_at: Spark
-forgets a line once the watermark passes its landing time, keeping the state small on an unbounded
-landing. A salted first step keeps a line delivered very many times from landing on one state task. Lines are expected in landing order; a line landing more than ``late_horizon`` behind the
-newest landing time already seen would count as late for the deduplication state.
-
-Results survive restarts: progress lives in a checkpoint folder, stateful aggregates keep their state
-there, and sinks are idempotent per micro-batch (the file sink's commit log, or one folder per batch id
-that a replayed batch overwrites). Each job returns its final table read back from storage.
+Every job reads the landing files as a stream and writes each micro-batch to a folder of its own, which a
+replay of that batch overwrites. A line counts once however often, late or out of order it is delivered: the
+batch's copies are combined first, and what remains is marked new or not by a join with the lines stored
+earlier for the same business dates. Nothing is forgotten after a time, so no line can come too late.
+
+Progress lives in a checkpoint folder, so results survive restarts. Each job returns its table read back from
+storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +20,7 @@ from tillpoint.functions.columns import FREQUENCY_DAYS, age_group_fixed, busines
 from tillpoint.operators.cleaning import dedupe_keep_first
 from tillpoint.sources.landing import LANDING_SCHEMA, PURCHASE_COLUMNS, type_purchases
 
-LINE_KEY = ["source_file", "line_number", "landed_at"]
-SALT = "_salt"
-DEFAULT_LATE_HORIZON = "7 days"
-# Partition column of batch-folder tables; one folder per micro-batch id.
-BATCH_COLUMN = "batch_id"
+LINE_KEY = ["source_file", "line_number"]
 
 
 @dataclass(frozen=True)
@@ -53,22 +45,6 @@ def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger
     return reader.parquet(landing_path)
 
 
-def distinct_lines(raw: DataFrame, late_horizon: str = DEFAULT_LATE_HORIZON, spread: int | None = None) -> DataFrame:
-    """Typed rows with each line kept once across micro-batches.
-
-    Streaming deduplication has no map-side step, so one line delivered very many times would send
-    every copy to a single state task. The copies are therefore first deduplicated under a random salt
-    of ``spread`` values (default: the session's shuffle partitions), which spreads them over that many
-    tasks and leaves at most ``spread`` rows per line; a second deduplication on the line key alone
-    keeps one. The result does not depend on the salts drawn, so a replayed micro-batch gives the same
-    lines. Both steps forget a line once the watermark passes its landing time.
-    """
-    typed = type_purchases(raw).withWatermark("landed_at", late_horizon)
-    spread = spread or int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = typed.withColumn(SALT, F.floor(F.rand() * spread).cast("int"))
-    return salted.dropDuplicates([*LINE_KEY, SALT]).drop(SALT).dropDuplicates(LINE_KEY)
-
-
 def _run(writer, once: bool = True) -> None:
     query = (writer.trigger(availableNow=True) if once else writer).start()
     query.awaitTermination()
@@ -76,63 +52,50 @@ def _run(writer, once: bool = True) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def ingest(raw: DataFrame, paths: StreamPaths, late_horizon: str = DEFAULT_LATE_HORIZON) -> DataFrame:
-    """Append every distinct line, typed, to a Parquet table; the file sink's commit log and the
-    checkpoint make a restart neither repeat nor lose a line."""
-    lines = distinct_lines(raw, late_horizon).select(*PURCHASE_COLUMNS)
-    writer = (
-        lines.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", paths.table)
-        .option("checkpointLocation", paths.checkpoint)
-    )
-    _run(writer)
-    return raw.sparkSession.read.parquet(paths.table).select(*PURCHASE_COLUMNS)
-
+def _stored(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """What the batches before this one stored, or None for the first one."""
+    return spark.read.parquet(folder).where(F.col("batch") < batch_id) if batch_id else None
 
-def _batch_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink writing each micro-batch's updated rows to its own folder; replaying a
-    batch id overwrites the same folder, so the sink is idempotent."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
-
-    return write
-
-
-def upsert_aggregate(aggregated: DataFrame, paths: StreamPaths) -> None:
-    """Run a streaming aggregation in update mode into a batch-folder table."""
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_batch_writer(paths.table))
-    )
-    _run(writer)
+def store_lines(raw: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Store every line of the landing, typed, and return the stored rows.
 
+    One row for each line and micro-batch that delivered it, with ``deliveries`` (its copies there) and ``is_new``,
+    true for exactly one row of each line. Rows are foldered by batch and business date, so a batch reads back
+    only the dates it touches.
+    """
+    spark = raw.sparkSession
 
-def latest_per_key(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """The newest emitted value of every key of a batch-folder table."""
-    rows = spark.read.parquet(table)
-    value_cols = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
-    newest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return newest.select(*keys, "_v.*")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rest = [c for c in PURCHASE_COLUMNS if c not in LINE_KEY]
+        lines = type_purchases(batch).groupBy(*LINE_KEY).agg(
+            F.count(F.lit(1)).alias("deliveries"), F.min(F.struct(*rest)).alias("_row")
+        ).select(*LINE_KEY, "_row.*", "deliveries", business_date(F.col("source_file")).alias("business_date"))
+        before = _stored(spark, paths.table, batch_id)
+        if before is None:
+            marked = lines.withColumn("is_new", F.lit(True))
+        else:
+            # At most one row for each day that the batch has files of.
+            dates = [r[0] for r in batch.select(business_date(F.col("source_file"))).distinct().collect()]
+            seen = before.where(F.col("is_new") & (F.col("business_date").isin(dates) | F.col("business_date").isNull()))
+            seen = seen.select(*LINE_KEY, F.lit(False).alias("is_new"))
+            marked = lines.join(seen, LINE_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
+        marked.write.mode("overwrite").partitionBy("business_date").parquet(f"{paths.table}/batch={batch_id}")
+
+    _run(raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
+    return spark.read.parquet(paths.table)
+
+
+def ingest(raw: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Every line of the landing once, typed."""
+    return store_lines(raw, paths).where("is_new").select(*PURCHASE_COLUMNS)
 
 
 def revenue_by_business_date(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Files, distinct lines and revenue per business date, late files updating their own day.
-
-    The stream keeps one state row per landing file (lines and revenue); the daily totals are the sum
-    of a day's files, so a file landing weeks late updates the day it belongs to.
-    """
-    lines = distinct_lines(raw)
-    per_file = lines.groupBy(business_date(F.col("source_file")).alias("business_date"), "source_file").agg(
+    """Files, distinct lines and revenue per business date, late files updating their own day."""
+    return store_lines(raw, paths).where("is_new").groupBy("business_date", "source_file").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("purchase_amount").alias("revenue")
-    )
-    upsert_aggregate(per_file, paths)
-    files = latest_per_key(raw.sparkSession, paths.table, ["business_date", "source_file"])
-    return files.groupBy("business_date").agg(
+    ).groupBy("business_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("files"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
@@ -140,19 +103,21 @@ def revenue_by_business_date(raw: DataFrame, paths: StreamPaths) -> DataFrame:
 
 
 def new_customers(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Each customer's first row in landing order (landed_at, source_file, line_number).
+    """Each customer's first row: the first in landing order (landed_at, source_file, line_number) of the
+    micro-batch that brought the customer. A customer is stored once and never again."""
+    spark = raw.sparkSession
 
-    The state holds one minimum per customer; a customer is emitted when first seen and again only if
-    a row earlier in landing order arrives later, which the final minimum resolves.
-    """
-    typed = type_purchases(raw)
-    first = typed.groupBy("customer_id").agg(
-        F.min(F.struct("landed_at", "source_file", "line_number")).alias("_first")
-    )
-    upsert_aggregate(first, paths)
-    seen = raw.sparkSession.read.parquet(paths.table)
-    best = seen.groupBy("customer_id").agg(F.min("_first").alias("_first"))
-    return best.select(
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = type_purchases(batch).groupBy("customer_id").agg(
+            F.min(F.struct("landed_at", "source_file", "line_number")).alias("_first")
+        )
+        before = _stored(spark, paths.table, batch_id)
+        if before is not None:
+            first = first.join(before.select("customer_id"), "customer_id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}")
+
+    _run(raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
+    return spark.read.parquet(paths.table).select(
         "customer_id",
         F.col("_first.landed_at").alias("first_landed_at"),
         F.col("_first.source_file").alias("first_source_file"),
@@ -162,15 +127,12 @@ def new_customers(raw: DataFrame, paths: StreamPaths) -> DataFrame:
 
 def kpis_by_season(raw: DataFrame, paths: StreamPaths) -> DataFrame:
     """Distinct lines, revenue, mean order value and missing ratings per season."""
-    lines = distinct_lines(raw)
-    per_season = lines.groupBy("season").agg(
+    per_season = store_lines(raw, paths).where("is_new").groupBy("season").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("purchase_amount").alias("revenue"),
         F.count_if(F.col("review_rating").isNull()).alias("missing_ratings"),
     )
-    upsert_aggregate(per_season, paths)
-    latest = latest_per_key(raw.sparkSession, paths.table, ["season"])
-    return latest.select(
+    return per_season.select(
         "season",
         F.col("orders").cast("bigint"),
         F.col("revenue").cast("decimal(20,2)"),
@@ -182,33 +144,23 @@ def kpis_by_season(raw: DataFrame, paths: StreamPaths) -> DataFrame:
 VALIDATION_RULES = ["age_range", "missing_rating", "unmapped_frequency", "bad_yes_no", "repeated_delivery"]
 
 
-def validation_counts(raw: DataFrame, lines_paths: StreamPaths, rows_paths: StreamPaths) -> DataFrame:
-    """Running quality counts: rule violations over distinct lines, and repeated deliveries as rows
-    beyond the first per line (all rows minus distinct lines, from a second, stateless count)."""
-    lines = distinct_lines(raw)
+def validation_counts(raw: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Running quality counts: rule violations over distinct lines, and repeated deliveries as rows beyond the
+    first per line."""
+    rows = store_lines(raw, paths)
+    new = F.col("is_new")
     age = F.col("age")
     freq = F.col("frequency_of_purchases")
     yes_no = F.col("subscription_status").isin("Yes", "No") & F.col("discount_applied").isin("Yes", "No")
-    rules = lines.withColumn("_k", F.lit(1)).groupBy("_k").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if((age < 18) | (age > 120)).alias("age_range"),
-        F.count_if(F.col("review_rating").isNull()).alias("missing_rating"),
-        F.count_if(freq.isNull() | ~freq.isin(*FREQUENCY_DAYS)).alias("unmapped_frequency"),
-        F.count_if(~F.coalesce(yes_no, F.lit(False))).alias("bad_yes_no"),
+    counts = rows.agg(
+        F.count_if(new & ((age < 18) | (age > 120))).alias("age_range"),
+        F.count_if(new & F.col("review_rating").isNull()).alias("missing_rating"),
+        F.count_if(new & (freq.isNull() | ~freq.isin(*FREQUENCY_DAYS))).alias("unmapped_frequency"),
+        F.count_if(new & ~F.coalesce(yes_no, F.lit(False))).alias("bad_yes_no"),
+        (F.coalesce(F.sum("deliveries"), F.lit(0)) - F.count_if(new)).alias("repeated_delivery"),
     )
-    upsert_aggregate(rules, lines_paths)
-    rows = raw.withColumn("_k", F.lit(1)).groupBy("_k").agg(F.count(F.lit(1)).alias("rows"))
-    upsert_aggregate(rows, rows_paths)
-    spark = raw.sparkSession
-    line_counts = latest_per_key(spark, lines_paths.table, ["_k"])
-    row_counts = latest_per_key(spark, rows_paths.table, ["_k"])
-    both = line_counts.join(row_counts, "_k", "left")
-    fields = [(r, F.col(r)) for r in VALIDATION_RULES[:-1]] + [
-        ("repeated_delivery", F.coalesce(F.col("rows"), F.lit(0)) - F.col("lines"))
-    ]
-    return both.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), c.cast("bigint").alias("violations")) for n, c in fields])).alias("e")
-    ).select("e.*")
+    fields = [F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("violations")) for n in VALIDATION_RULES]
+    return counts.select(F.explode(F.array(*fields)).alias("e")).select("e.*")
 
 
 def first_line_dimension(batch: DataFrame) -> DataFrame:
@@ -239,20 +191,22 @@ def merge_customer_dimension(parts: DataFrame) -> DataFrame:
     merged = parts.groupBy("customer_id").agg(
         F.min(F.struct("first_file", "first_line", "age", "age_group", "gender", "subscription_status")).alias("_m")
     )
-    return merged.select("customer_id", "_m.age", "_m.age_group", "_m.gender", "_m.subscription_status")
+    return merged.select("customer_id", "_m.*")
 
 
 def upsert_customer_dimension(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Keep the customer dimension current as landing files arrive: every micro-batch writes its
-    customers' first lines to its own folder (a replayed batch overwrites it), and the dimension is
-    their merge."""
+    """Keep the customer dimension current as landing files arrive. Every micro-batch merges its customers'
+    first lines into the dimension that the batch before it stored and stores the result as a new version,
+    with one row per customer."""
+    spark = raw.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first_line_dimension(type_purchases(batch)).write.mode("overwrite").parquet(
-            f"{paths.table}/{BATCH_COLUMN}={batch_id}"
-        )
-
-    writer = raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write)
-    _run(writer)
-    parts = raw.sparkSession.read.parquet(paths.table)
-    return merge_customer_dimension(parts).select(*DIMENSION_COLUMNS)
+        parts = first_line_dimension(type_purchases(batch))
+        if batch_id:
+            parts = parts.unionByName(spark.read.parquet(f"{paths.table}/version={batch_id - 1}"))
+        merge_customer_dimension(parts).write.mode("overwrite").parquet(f"{paths.table}/version={batch_id}")
+
+    _run(raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
+    versions = spark.read.parquet(paths.table)
+    last = versions.select("version").distinct().agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == last).select(*DIMENSION_COLUMNS)
