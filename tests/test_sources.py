@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.rules import STAR_SCHEMAS, STAR_TABLES
 from tillpoint.operators.ordering import ranged
 from tillpoint.sources import star as star_io
+from tillpoint.operators.cleaning import dedupe_keep_first
 from tillpoint.sources.landing import PURCHASE_COLUMNS, read_purchases_csv, with_source_order
 
 from .conftest import data_root
@@ -19,7 +20,7 @@ def test_raw_csv_export_is_typed_by_name(spark, scratch_dir):
     text = (
         'Purchase Amount (USD),Customer ID,Item Purchased,Review Rating,Category,Gender,Frequency of Purchases\n'
         '12.345,7,"Shirt, ""slim""",4.5,Clothing,NA,Weekly\n'
-        '3,8,Belt,,N/A,Female,\n'
+        '3,8, Belt ,NA,N/A,Female,\n'
     )
     path = os.path.join(scratch_dir, "landing/2026-01-01/pos_export_0000001.csv")
     os.makedirs(os.path.dirname(path))
@@ -31,9 +32,20 @@ def test_raw_csv_export_is_typed_by_name(spark, scratch_dir):
     assert rows[7].item_purchased == 'Shirt, "slim"'
     assert rows[7].purchase_amount == Decimal("12.35")
     assert rows[7].gender is None and rows[8].category is None and rows[8].review_rating is None
+    assert rows[8].item_purchased == " Belt " and (rows[7].line_number, rows[8].line_number) == (1, 2)
+    assert rows[7].source_file == "landing/2026-01-01/pos_export_0000001.csv" and rows[7].landed_at is not None
+    assert dedupe_keep_first(df).count() == 2
     assert rows[8].frequency_of_purchases is None and rows[7].source_file.endswith("pos_export_0000001.csv")
 
 
+def test_csv_copies_keep_spaces_at_either_end(spark, scratch_dir):
+    products = spark.createDataFrame([(1, " Belt ", "Accessories"), (2, "Scarf", " Beauty")], "product_id bigint, item_name string, category string")
+    target = os.path.join(scratch_dir, "csv")
+    star_io.export_star_csv({n: products if n == "dim_products" else spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in star_io.STAR_SCHEMAS[n]))
+                             for n in star_io.STAR_TABLES}, target)
+    assert sorted(star_io.read_star_csv(spark, target, "dim_products").collect()) == sorted(products.collect())
+
+
 def test_source_order_ignores_file_split(spark, scratch_dir):
     tables = os.path.join(data_root(), "sf0.001")
     raw = spark.read.parquet(star_io.table_path(tables, "purchase_records")).select("source_file", "line_number")

@@ -226,10 +226,10 @@ def category_sales_rank(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Every category of the product dimension ranked by revenue within every season of the fact;
     categories without sales have null revenue and rank as 0. Ties share a rank and skip the next.
 
-    Categories are a short list taken from the dimension (bounded by Spark's pivot limit); the pivot
+    Categories are a short list taken from the dimension, products without one are left out; the pivot
     on them gives every (season, category) cell without pairing rows.
     """
-    categories = sorted(r["category"] for r in products.select("category").distinct().collect())
+    categories = sorted(r["category"] for r in products.where("category is not null").select("category").distinct().collect())
     sales = fact.join(products.select("product_id", "category"), "product_id", "inner")
     seasons = fact.select("season").distinct()
     wide = sales.groupBy("season").pivot("category", categories).agg(F.sum(AMOUNT))

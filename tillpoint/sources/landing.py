@@ -7,7 +7,7 @@ line are exact copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,14 +84,14 @@ def type_purchases(raw: DataFrame) -> DataFrame:
     they are: no trimming or case change. Rows are neither added nor removed.
     """
     df = raw.toDF(*normalized_names(raw.columns))
-    present = set(df.columns)
+    present = dict(df.dtypes)
     cols = []
     for name, dtype in PURCHASE_TYPES:
         c = F.col(name) if name in present else F.lit(None)
+        if present.get(name) == "string" and name != "source_file":
+            c = null_if_missing_token(c)
         if name == "purchase_amount":
             c = F.round(c.cast("double"), 2).cast(dtype)
-        elif dtype == "string" and name != "source_file":
-            c = null_if_missing_token(c.cast("string"))
         else:
             c = c.cast(dtype)
         cols.append(c.alias(name))
@@ -109,8 +109,8 @@ def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Every field is read as text, missing-value tokens are nulled, and columns are cast by name, so
     header order does not matter and columns the export lacks come back null. Files without the
-    provenance columns get ``source_file`` from the file name; ``line_number`` and ``landed_at`` stay
-    null.
+    provenance columns get them from the scan: ``source_file`` is the last three parts of the path,
+    ``line_number`` counts the data lines of the file, ``landed_at`` is when the file was last changed.
     """
     raw = (
         spark.read.option("header", True)
@@ -121,7 +121,10 @@ def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     if "source_file" not in [c.strip().lower() for c in raw.columns]:
-        raw = raw.withColumn("source_file", F.col("_metadata.file_path"))
+        # A multi-line CSV file is read by one task from top to bottom, so ids ascend with its lines.
+        found = raw.select("*", F.substring_index("_metadata.file_path", "/", -3).alias("source_file"),
+                           F.col("_metadata.file_modification_time").alias("landed_at"), F.monotonically_increasing_id().alias("_id"))
+        raw = found.withColumn("line_number", F.col("_id") - F.min("_id").over(Window.partitionBy("source_file")) + 1).drop("_id")
     return type_purchases(raw)
 
 
@@ -137,8 +140,3 @@ def with_source_order(purchases: DataFrame, name: str = "src_row", partitions: i
     tagged = purchases.withColumn("_copy", F.monotonically_increasing_id())
     order = [F.col("source_file"), F.col("line_number"), F.col("_copy")]
     return global_row_number(tagged, order, name, partitions).drop("_copy")
-
-
-def file_order_key() -> Column:
-    """A struct that sorts rows in file order; ``min`` of it picks a group's first line."""
-    return F.struct(F.col("source_file"), F.col("line_number"))

@@ -113,6 +113,8 @@ def export_star_csv(tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
                 .option("header", True)
                 .option("escape", '"')
                 .option("encoding", "UTF-8")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .csv(f"{target_dir.rstrip('/')}/{name}")
             )
             return name, tables[name].count()
