@@ -84,3 +84,43 @@ def test_customer_rollup_rejects_other_columns(spark):
     tables = read_star(spark, os.path.join(data_root(), "odd"))
     with pytest.raises(ValueError):
         M.kpi_by_customer_attributes(tables, ["season"])
+
+
+# Made up: (purchase_id, customer_id, product_id, season, amount, rating, previous purchases, discount).
+PURCHASES = [
+    (1, 10, 1, "Fall", 10, 4.5, 7, True), (2, 10, 2, "Fall", 20, 2.0, 7, False), (3, 11, 1, None, 30, 4.5, 0, False),
+    (4, 12, 1, "Winter", 40, 3.5, 2, True), (5, None, 9, None, 50, 3.0, 1, False),
+]
+
+
+@pytest.fixture(scope="module")
+def purchases(spark):
+    columns = "purchase_id long, customer_id long, product_id long, season string, amount int, review_rating double, previous_purchases int, discount_applied boolean"
+    return spark.createDataFrame(PURCHASES, columns).selectExpr("*", "cast(amount as decimal(10,2)) purchase_amount", "cast(1 as decimal(12,2)) estimated_clv")
+
+
+def test_conditions_of_measures_replace_filters_on_their_column(purchases):
+    tables = {"fact_purchases": purchases}
+    nps = M.evaluate_measures(tables, ["order_count", "nps_proxy"], where={"review_rating": [4.5]}).collect()
+    assert [tuple(r) for r in nps] == [(2, (2 - 2) / 2)]
+    repeat = M.evaluate_measures(tables, ["repeat_purchase_rate"], where={"previous_purchases": [7]}).collect()
+    assert [tuple(r) for r in repeat] == [(3 / 1,)]
+    cells = M.evaluate_measures(tables, ["nps_proxy", "promo_sales_ratio"], by=["season", "review_rating"], where={"discount_applied": [False]})
+    assert {(r.season, r.review_rating): (r.nps_proxy, r.promo_sales_ratio) for r in cells.collect()} == {
+        ("Fall", 2.0): (-1.0, 0.0), (None, 4.5): (0.0, 0.0), (None, 3.0): (0.0, 0.0)}
+
+
+def test_running_measures_per_cell_and_with_a_selected_null(purchases):
+    chosen = {"season": ["Fall", None]}
+    assert {r.season: (r.purchase_id, int(r.running_total)) for r in M.running_total_sales(purchases, chosen, ["season"]).collect()} == {
+        "Fall": (2, 30), None: (5, 110)}
+    assert {r.season: (r.window_rows, r.moving_aov) for r in M.aov_moving_average(purchases, chosen, 2, ["season"]).collect()} == {
+        "Fall": (2, 15.0), None: (3, 40.0)}
+    assert {r.purchase_id for r in M.aov_moving_average(purchases, {"season": [None]}, 2).collect()} == {3, 5}
+
+
+def test_category_rank_under_a_grouping_and_a_selection(spark, purchases):
+    products = spark.createDataFrame([(1, "Hats"), (2, "Bags"), (3, None)], "product_id long, category string")
+    got = M.category_sales_rank(purchases, products, ["discount_applied"], {"season": ["Fall", None], "category": ["Hats"]}).collect()
+    assert {(r.discount_applied, r.category): (r.revenue and int(r.revenue), r.category_rank) for r in got} == {
+        (True, "Hats"): (10, 1), (True, "Bags"): (None, 2), (False, "Hats"): (30, 1), (False, "Bags"): (20, 2)}

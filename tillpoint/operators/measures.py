@@ -4,9 +4,10 @@ A measure is evaluated for every cell of a grouping (``by``, a visual's axes) un
 (``where``, its slicers: column → allowed values). Dimension attributes reach the fact through left
 joins, so facts with a null or unknown key fall into a null group instead of disappearing.
 
-Filter scope follows the dashboard's rules: the promotion ratio replaces the filter on the discount
-flag, the running total keeps the selection but ignores the grouping, the moving average ignores
-every filter, and the category rank ignores a category filter.
+Filter scope follows the dashboard's rules: the promotion ratio, the repeat purchase rate and the NPS
+proxy replace a filter on the discount flag, the earlier purchases and the rating, the running total
+keeps the selection but ignores the grouping, the moving average ignores every filter, and the category
+rank ignores a category filter.
 """
 
 from __future__ import annotations
@@ -74,17 +75,38 @@ def star_view(tables: Mapping[str, DataFrame], columns: Sequence[str], how: str
     return view
 
 
-def apply_selection(df: DataFrame, where: Mapping[str, Sequence] | None, skip: Sequence[str] = ()) -> DataFrame:
-    """Keep rows whose columns hold one of the selected values; columns in ``skip`` are not filtered."""
+def selection(where: Mapping[str, Sequence] | None, skip: Sequence[str] = ()) -> Column:
+    """Whether a row holds one of the selected values (null is a value) in every column but those in ``skip``."""
+    keep = F.lit(True)
     for col, values in (where or {}).items():
-        if col in skip:
-            continue
-        vals = list(values)
-        cond = F.col(col).isin(*[v for v in vals if v is not None])
-        if any(v is None for v in vals):
-            cond = cond | F.col(col).isNull()
-        df = df.where(cond)
-    return df
+        if col not in skip:
+            chosen = F.col(col).isin(*[v for v in values if v is not None])
+            keep &= chosen | F.col(col).isNull() if None in values else chosen
+    return keep
+
+
+def apply_selection(df: DataFrame, where: Mapping[str, Sequence] | None, skip: Sequence[str] = ()) -> DataFrame:
+    """Keep the rows that :func:`selection` chooses."""
+    return df.where(selection(where, skip))
+
+
+def conditional_measures() -> dict[str, tuple[str, Column, Column]]:
+    """Ratios whose numerator has a condition of its own: the column it is on, numerator and denominator."""
+    customer = F.struct(F.col("customer_id"))
+    rating = F.col("review_rating")
+    return {
+        "promo_sales_ratio": (
+            "discount_applied", F.sum(F.when(F.col("discount_applied"), F.col(AMOUNT))), F.sum(AMOUNT)
+        ),
+        "repeat_purchase_rate": (
+            "previous_purchases",
+            F.count_distinct(F.when(F.col("previous_purchases") > 0, customer)),
+            F.count_distinct(customer),
+        ),
+        "nps_proxy": (
+            "review_rating", F.count_if(rating >= 4.0) - F.count_if(rating <= 3.0), F.count(F.lit(1))
+        ),
+    }
 
 
 def core_aggregates() -> dict[str, Column]:
@@ -93,22 +115,16 @@ def core_aggregates() -> dict[str, Column]:
     Distinct customer counts treat a null customer id as one value. Ratios are unrounded doubles; an
     empty denominator gives 0 for ratios and counts, null for sums.
     """
-    customer = F.struct(F.col("customer_id"))
     revenue = F.sum(AMOUNT)
     rows = F.count(F.lit(1))
     clv = F.sum("estimated_clv")
-    rating = F.col("review_rating")
     return {
         "total_revenue": revenue.cast("decimal(20,2)"),
         "order_count": rows,
         "average_order_value": safe_fraction(revenue, rows),
-        "promo_sales_ratio": safe_fraction(F.sum(F.when(F.col("discount_applied"), F.col(AMOUNT))), revenue),
         "total_clv": clv.cast("decimal(22,2)"),
         "average_clv": F.try_divide(clv.cast("double"), rows.cast("double")),
-        "repeat_purchase_rate": safe_fraction(
-            F.count_distinct(F.when(F.col("previous_purchases") > 0, customer)), F.count_distinct(customer)
-        ),
-        "nps_proxy": safe_fraction(F.count_if(rating >= 4.0) - F.count_if(rating <= 3.0), rows),
+        **{name: safe_fraction(top, bottom) for name, (_, top, bottom) in conditional_measures().items()},
     }
 
 
@@ -120,39 +136,27 @@ def evaluate_measures(
 ) -> DataFrame:
     """Evaluate core measures per cell of ``by`` under the selection ``where``, in one aggregate.
 
-    When the discount flag is grouped or selected, the promotion ratio's numerator is computed
-    without that filter and joined back on the other keys: the measure's own condition replaces it.
+    A measure's own condition replaces a filter on the same column. So when the discount flag, the earlier
+    purchases or the rating is grouped or selected, the numerator of the measure with a condition on it is
+    computed without that filter and joined back on the other keys.
     """
     where = dict(where or {})
-    view = star_view(tables, list(by) + list(where))
-    selected = apply_selection(view, where)
+    view = star_view(tables, [*by, *where])
     aggs = core_aggregates()
-    replace_discount = "promo_sales_ratio" in measures and (
-        "discount_applied" in by or "discount_applied" in where
-    )
-    exprs = [aggs[m].alias(m) for m in measures if not (replace_discount and m == "promo_sales_ratio")]
-    if replace_discount:
-        exprs.append(F.sum(AMOUNT).alias("_revenue"))
-    out = selected.groupBy(*by).agg(*exprs) if by else selected.agg(*exprs)
-    if replace_discount:
-        others = [c for c in by if c != "discount_applied"]
-        disc = apply_selection(view, where, skip=["discount_applied"]).where(F.col("discount_applied"))
-        disc = (disc.groupBy(*others) if others else disc).agg(F.sum(AMOUNT).alias("_discounted"))
-        if not others:
-            # Both sides are single-row totals; a constant key pairs them.
-            out, disc = out.withColumn("_cell", F.lit(1)), disc.withColumn("_cell", F.lit(1))
-            others_keys = ["_cell"]
-        else:
-            others_keys = others
-        cond = None
-        for c in others_keys:
-            e = out[c].eqNullSafe(disc[c])
-            cond = e if cond is None else cond & e
-        out = out.join(disc, cond, "left").drop(*[disc[c] for c in others_keys])
-        if not others:
-            out = out.drop("_cell")
-        out = out.withColumn("promo_sales_ratio", safe_fraction(F.col("_discounted"), F.col("_revenue")))
-        out = out.drop("_discounted", "_revenue")
+    replaced = {m: p for m, p in conditional_measures().items() if m in measures and p[0] in {*by, *where}}
+    exprs = [(replaced[m][2] if m in replaced else aggs[m]).alias(m) for m in measures]
+    out = apply_selection(view, where).groupBy(*by).agg(*exprs)
+    for m, (column, numerator, _) in replaced.items():
+        others = [c for c in by if c != column]
+        tops = apply_selection(view, where, skip=[column]).groupBy(*others).agg(numerator.alias("_top"))
+        # Without other keys there is one total; the constant pairs it with every cell.
+        tops = tops.select(F.lit(1).alias("_one"), "_top", *[F.col(c).alias(f"_of_{c}") for c in others])
+        same = F.col("_cell") == F.col("_one")
+        for c in others:
+            same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+        out = out.withColumn("_cell", F.lit(1)).join(tops, same, "left").withColumn(
+            m, safe_fraction(F.col("_top"), F.col(m))
+        ).select(*by, *measures)
     return out.select(*by, *measures)
 
 
@@ -191,60 +195,65 @@ def repeat_purchase_rate_by(tables: Mapping[str, DataFrame], by: Sequence[str])
     return g.withColumn("repeat_purchase_rate", safe_fraction(F.col("repeat_customers"), F.col("customers")))
 
 
-def running_total_sales(fact: DataFrame, where: Mapping[str, Sequence]) -> DataFrame:
-    """Running revenue by purchase id over the selected rows only."""
-    selected = apply_selection(fact, where).select("purchase_id", "purchase_amount")
-    running = global_running_sum(selected, [F.col("purchase_id")], "purchase_amount", "running_total")
-    return running.select("purchase_id", "running_total")
+def _at_last_purchase(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each cell of ``by`` with its last purchase and the values there; without ``by`` every purchase."""
+    if not by:
+        return rows.select("purchase_id", *values)
+    last = F.max_by(F.struct("purchase_id", *values), "purchase_id")
+    return rows.groupBy(*by).agg(last.alias("_last")).select(*by, "_last.*")
+
+
+def running_total_sales(fact: DataFrame, where: Mapping[str, Sequence], by: Sequence[str] = ()) -> DataFrame:
+    """Running revenue by purchase id over the selected rows only.
+
+    With ``by``, each cell shows the selection's running total at the cell's last purchase. For dimension
+    attributes, ``fact`` is a :func:`star_view` that has them.
+    """
+    selected = apply_selection(fact, where).select("purchase_id", AMOUNT, *by)
+    running = global_running_sum(selected, [F.col("purchase_id")], AMOUNT, "running_total")
+    return _at_last_purchase(running, by, ["running_total"])
 
 
-def aov_moving_average(fact: DataFrame, where: Mapping[str, Sequence] | None, span: int = 100) -> DataFrame:
+def aov_moving_average(
+    fact: DataFrame, where: Mapping[str, Sequence] | None, span: int = 100, by: Sequence[str] = ()
+) -> DataFrame:
     """For each selected row: rows and mean amount over every fact row with id in [id − span, id].
 
-    The frame ignores the selection: all rows are averaged, only selected rows are reported.
+    The frame ignores the selection: all rows are averaged, only selected rows are reported. With ``by``,
+    each cell shows the average at its last selected purchase.
     """
-    keep = None
-    for col, values in (where or {}).items():
-        cond = F.col(col).isin(*list(values))
-        keep = cond if keep is None else keep & cond
-    base = fact.select("purchase_id", "purchase_amount", *[c for c in (where or {}) if c not in ("purchase_id", "purchase_amount")])
     out = sliding_id_window(
-        base,
+        fact.select(*dict.fromkeys(["purchase_id", AMOUNT, *by, *(where or {})])),
         "purchase_id",
         span,
-        {"window_rows": F.count(F.lit(1)), "_window_sum": F.sum("purchase_amount")},
-        keep=keep,
-    )
-    return out.select(
-        "purchase_id",
-        "window_rows",
-        (F.col("_window_sum").cast("double") / F.col("window_rows").cast("double")).alias("moving_aov"),
+        {"window_rows": F.count(F.lit(1)), "_window_sum": F.sum(AMOUNT)},
+        keep=selection(where),
     )
+    average = F.col("_window_sum").cast("double") / F.col("window_rows").cast("double")
+    return _at_last_purchase(out.withColumn("moving_aov", average), by, ["window_rows", "moving_aov"])
 
 
-def category_sales_rank(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Every category of the product dimension ranked by revenue within every season of the fact;
-    categories without sales have null revenue and rank as 0. Ties share a rank and skip the next.
+def category_sales_rank(
+    fact: DataFrame, products: DataFrame, by: Sequence[str] = ("season",), where: Mapping[str, Sequence] | None = None
+) -> DataFrame:
+    """Every category of the product dimension ranked by revenue within every cell of ``by`` under the
+    selection ``where``, in which a category filter is ignored. Categories without sales have null revenue
+    and rank as 0. Ties share a rank and skip the next.
 
-    Categories are a short list taken from the dimension, products without one are left out; the pivot
-    on them gives every (season, category) cell without pairing rows.
+    Categories are a short list taken from the dimension, products without one are left out; one
+    aggregate with a sum for each gives every (cell, category) without pairing rows. Cells are those that have selected rows.
     """
     categories = sorted(r["category"] for r in products.where("category is not null").select("category").distinct().collect())
-    sales = fact.join(products.select("product_id", "category"), "product_id", "inner")
-    seasons = fact.select("season").distinct()
-    wide = sales.groupBy("season").pivot("category", categories).agg(F.sum(AMOUNT))
-    wide = seasons.join(wide, seasons["season"].eqNullSafe(wide["season"]), "left").drop(wide["season"])
-    if categories:
-        cells = [
-            F.struct(F.lit(c).alias("category"), F.col("`" + c.replace("`", "``") + "`").alias("revenue"))
-            for c in categories
-        ]
-        long = wide.select("season", F.explode(F.array(*cells)).alias("_cell")).select("season", "_cell.*")
-    else:
-        long = wide.select("season", F.lit(None).cast("string").alias("category"), F.lit(None).alias("revenue")).limit(0)
-    order = Window.partitionBy("season").orderBy(F.coalesce(F.col("revenue"), F.lit(0)).desc())
+    selected = apply_selection(fact, where, skip=["category"]).select("product_id", AMOUNT, *by)
+    sales = selected.join(products.select("product_id", "category"), "product_id", "left")
+    revenues = [F.sum(F.when(F.col("category") == c, F.col(AMOUNT))).alias(f"_revenue_{i}") for i, c in enumerate(categories)]
+    cells = [F.struct(F.lit(c).alias("category"), F.col(f"_revenue_{i}").alias("revenue")) for i, c in enumerate(categories)]
+    none = F.array().cast("array<struct<category:string,revenue:decimal(20,2)>>")
+    wide = sales.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *revenues)
+    long = wide.select(*by, F.explode(F.array(*cells) if cells else none).alias("_cell")).select(*by, "_cell.*")
+    order = Window.partitionBy(*by).orderBy(F.coalesce(F.col("revenue"), F.lit(0)).desc())
     return long.select(
-        "season",
+        *by,
         "category",
         F.col("revenue").cast("decimal(20,2)").alias("revenue"),
         F.rank().over(order).cast("int").alias("category_rank"),
