@@ -84,15 +84,15 @@ def test_csv_export_round_trip(spark, scratch_dir):
 
 def test_fact_layout_prunes_seasons(spark, scratch_dir):
     fact = star_io.read_table(spark, os.path.join(data_root(), "sf0.001"), "fact_purchases")
-    summary = {r.season: r for r in star_io.write_fact_layout(fact, scratch_dir, partitions=4).collect()}
+    summary = {r.season: r for r in star_io.write_fact_layout(fact, f"{scratch_dir}/layout", partitions=4).collect()}
     assert sum(r.rows_written for r in summary.values()) == fact.count()
-    stored = star_io.read_fact_layout(spark, scratch_dir)
+    stored = star_io.read_fact_layout(spark, f"{scratch_dir}/layout")
     assert stored.exceptAll(fact).count() == 0 and fact.exceptAll(stored).count() == 0
     summer = stored.where(F.col("season") == "Summer")
     plan = summer._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in plan and "= Summer)" in plan
     assert summer.count() == summary["Summer"].rows_written
-    folder = os.path.join(scratch_dir, "season=Summer")
+    folder = os.path.join(scratch_dir, "layout", "season=Summer")
     for name in (f for f in os.listdir(folder) if f.endswith(".parquet")):
         amounts = [r.purchase_amount for r in spark.read.parquet(os.path.join(folder, name)).select("purchase_amount").collect()]
         assert amounts == sorted(amounts)

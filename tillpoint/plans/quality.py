@@ -6,6 +6,7 @@ Jobs that write go to the session's output folder for the job (see :func:`tillpo
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def export_star_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_fact_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact stored per season, sorted by amount; rows and amount written per season."""
     fact = star_io.read_table(spark, tables_dir, "fact_purchases")
-    return star_io.write_fact_layout(fact, output_dir(spark, "write_fact_layout"))
+    return star_io.write_fact_layout(fact, f"{output_dir(spark, 'write_fact_layout')}/{uuid.uuid4().hex}")
 
 
 def delete_customers_from(tables: dict[str, DataFrame], ids: DataFrame, target: str) -> DataFrame:

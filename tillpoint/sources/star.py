@@ -141,16 +141,16 @@ def read_star_csv(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
 def write_fact_layout(fact: DataFrame, target_dir: str, partitions: int | None = None) -> DataFrame:
     """Store the fact with one folder per season and rows sorted by amount within each file.
 
-    Rows are range-partitioned on (season, purchase_amount), so a season with most of the rows is
-    still spread over many tasks, and each task's rows are sorted by the same key; the writer then
-    needs no extra sort. Returns rows and amount per season, read back from what was written.
+    Rows are range-partitioned on (season, purchase_amount, purchase_id), so a season or a price with
+    most of the rows is still spread over many tasks, and each task's rows are sorted by the same key;
+    the writer then needs no extra sort. ``target_dir`` must not exist yet. Returns rows and amount per season, read back from what was written.
     """
     spark = fact.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        fact.repartitionByRange(n, "season", "purchase_amount")
-        .sortWithinPartitions("season", "purchase_amount")
-        .write.mode("overwrite")
+        fact.repartitionByRange(n, "season", "purchase_amount", "purchase_id")
+        .sortWithinPartitions("season", "purchase_amount", "purchase_id")
+        .write.mode("errorifexists")
         .partitionBy("season")
         .parquet(target_dir)
     )
