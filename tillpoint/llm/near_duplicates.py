@@ -7,8 +7,9 @@
    at similarity 0.8 misses every bucket with a probability of 5 in a million, and less above.
 3. A bucket is not expanded into its pairs. Every member is compared with the bucket's smallest and largest
    member first, and where that leaves different components in a bucket, with a member drawn from it. The few
-   members that still stand outside their bucket's main component are a query set, whose signatures are
-   matched against those of the whole bucket in blocks.
+   members that still stand outside their bucket's main component are a query set, whose signatures and
+   shortened shingle hashes are matched against those of the whole bucket in blocks. A large group of texts
+   just below the similarity asked for is thus settled inside the blocks, without a row for each of its pairs.
 4. A comparison looks at the signatures first and confirms on the full shingle sets.
 5. Components of confirmed links give each document the smallest document it is connected to.
 """
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 
 from tillpoint.llm.components import connected_components
 from tillpoint.llm.files import new_folder
-from tillpoint.llm.words import map_batches, slices, split_words, text_bytes, word_hashes
+from tillpoint.llm.words import gather, map_batches, slices, split_words, text_bytes, word_hashes
 from tillpoint.session import shared_dir
 
 BANDS, ROWS = 40, 6
 SHINGLE_WORDS = 5
 PERCENT = 80
-BLOCK = 256
+BLOCK_BYTES = 1 << 20
 SLICE = 1 << 20
 # Five standard deviations of an estimate from this many minima at a similarity of 0.8.
 MARGIN = 5 * (0.16 / (BANDS * ROWS)) ** 0.5
@@ -117,33 +118,61 @@ def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return map_batches(near.select("a", "b", "sa", "sb"), rows, "a long, b long")
 
 
-def _outsiders(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _short_sets(texts: DataFrame, words: int) -> DataFrame:
+    """Each text's shingle set as ascending upper halves of the hashes."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE):
+                hashes, at = shingle_sets(part.column("text"), words)
+                short = (hashes >> np.uint64(32)).astype(np.uint32)
+                sets = [short[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "short": pa.array(sets, pa.binary())})
+
+    return map_batches(texts.select("doc_id", "text"), rows, "doc_id long, short binary")
+
+
+def _outsiders(members: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Alike pairs of different components in one bucket: members outside its main component against all of it.
 
     A row holds two blocks of members, not a pair. A pair that meets in several bands counts in the first.
+    Halved hashes can make sets look more alike than they are, never less, so no link is lost here.
     """
     least = (percent / 100 - MARGIN) * BANDS * ROWS
 
+    def alike(one: np.ndarray, others: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which of the sets that start in ``others`` as given are as similar to ``one`` as asked for."""
+        found = others[gather(starts, sizes)]
+        hit = one[np.minimum(np.searchsorted(one, found), len(one) - 1)] == found
+        common = np.add.reduceat(hit.astype(np.int64), np.cumsum(sizes) - sizes)
+        return 100 * common >= percent * (len(one) + sizes - common)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                (ids, parts, seen), (other, other_parts, other_seen) = (
-                    (np.array([m["doc_id"] for m in row[c]]), np.array([m["component"] for m in row[c]]),
-                     np.frombuffer(b"".join(m["signature"] for m in row[c]), np.uint8).reshape(-1, BANDS * ROWS))
-                    for c in ("outside", "block"))
-                out = []
-                for i, part, signature in zip(ids, parts, seen):
-                    equal = other_seen == signature
+                other = np.array([m["doc_id"] for m in row["block"]])
+                other_parts = np.array([m["component"] for m in row["block"]])
+                other_seen = np.frombuffer(b"".join(m["signature"] for m in row["block"]), np.uint8).reshape(-1, BANDS * ROWS)
+                others = np.frombuffer(b"".join(m["short"] for m in row["block"]), np.uint32)
+                sizes = np.array([len(m["short"]) // 4 for m in row["block"]])
+                starts = np.cumsum(sizes) - sizes
+                out = [np.zeros((2, 0), np.int64)]
+                for member in row["outside"]:
+                    i, part = member["doc_id"], member["component"]
+                    equal = other_seen == np.frombuffer(member["signature"], np.uint8)
                     first = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == row["place"]
                     inner = (other_parts == row["main"]) | (other < i)
-                    near = other[first & inner & (other_parts != part) & (equal.sum(axis=1) >= least)]
-                    out.append(np.stack([np.maximum(near, i), np.minimum(near, i)]))
+                    near = np.flatnonzero(first & inner & (other_parts != part) & (equal.sum(axis=1) >= least))
+                    if len(near):
+                        near = other[near[alike(np.frombuffer(member["short"], np.uint32), others, starts[near], sizes[near])]]
+                        out.append(np.stack([np.maximum(near, i), np.minimum(near, i)]))
                 a, b = np.concatenate(out, axis=1)
                 yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
-    seen = members.join(sketches.select("doc_id", "signature"), "doc_id")
-    block = lambda df, name: df.groupBy("band", "place", "main", F.expr(f"pmod(xxhash64(doc_id), ceil(size / {BLOCK}))").alias("n")).agg(
-        F.collect_list(F.struct("doc_id", "component", "signature")).alias(name)).drop("n")
+    sets = _short_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), words)
+    seen = members.join(sketches.select("doc_id", "signature").join(sets, "doc_id"), "doc_id")
+    block = lambda df, name: df.groupBy("band", "place", "main", F.expr(f"pmod(xxhash64(doc_id), ceil(bytes / {BLOCK_BYTES}))").alias("n")).agg(
+        F.collect_list(F.struct("doc_id", "component", "signature", "short")).alias(name)).drop("n")
     both = block(seen.where("component != main"), "outside").join(block(seen, "block"), ["band", "place", "main"])
     return map_batches(both.select("place", "main", "outside", "block"), rows, "a long, b long")
 
@@ -191,7 +220,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     same = filled.select("doc_id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).select("doc_id", "first")
     firsts = filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    banded = firsts.select("doc_id", F.posexplode("bands").alias("place", "band"))
+    banded = firsts.select("doc_id", "n_shingles", F.posexplode("bands").alias("place", "band"))
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     buckets = stored(banded.join(hubs, "band"), "buckets")
     involved = buckets.select("doc_id").distinct()
@@ -202,12 +231,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     def label(parts: DataFrame) -> DataFrame:
         """The members of buckets that hold several components, each with its own."""
-        labelled = buckets.select("band", "place", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "band", "place", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        labelled = buckets.select("band", "place", "doc_id", "n_shingles").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "band", "place", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
         split = labelled.groupBy("band").agg(
-            F.mode("component").alias("main"), F.count("*").alias("size"), F.min("component").alias("c"), F.max("component").alias("d"),
+            F.mode("component").alias("main"), F.sum(4 * F.col("n_shingles") + BANDS * ROWS).alias("bytes"), F.min("component").alias("c"), F.max("component").alias("d"),
             F.min_by(F.struct(F.col("doc_id").alias("hub"), F.col("component").alias("hub_component")),
-                     F.xxhash64("doc_id", "band")).alias("drawn")).where("c < d").select("band", "main", "size", "drawn.*")
+                     F.xxhash64("doc_id", "band")).alias("drawn")).where("c < d").select("band", "main", "bytes", "drawn.*")
         return labelled.join(split, "band")
 
     def linked(pairs: DataFrame, name: str, before: DataFrame | None = None) -> DataFrame:
@@ -218,7 +247,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     parts = linked(_alike(pairs, known, percent), "links-of-ends")
     pairs = _pairs(label(parts).where("component != hub_component"), "hub")
     parts = linked(_alike(pairs, known, percent), "links-of-draws", parts)
-    parts = linked(_outsiders(label(parts), known, percent), "links-of-outsiders", parts)
+    parts = linked(_outsiders(label(parts), known, texts, words, percent), "links-of-outsiders", parts)
     joined = same.join(parts.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("component_id")).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return sketches.select("doc_id", "n_shingles").join(joined, "doc_id", "left").select(
