@@ -78,7 +78,8 @@ def test_csv_export_round_trip(spark, scratch_dir):
         back = star_io.read_star_csv(spark, scratch_dir, name)
         assert counts[name] == tables[name].count()
         assert back.exceptAll(tables[name]).count() == 0 and tables[name].exceptAll(back).count() == 0
-    with open(next(p for p in (os.path.join(scratch_dir, "dim_products", f) for f in os.listdir(os.path.join(scratch_dir, "dim_products"))) if p.endswith(".csv"))) as fh:
+    folder = os.path.join(star_io.VersionedFolder(spark, scratch_dir).current_folder(), "dim_products")
+    with open(next(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".csv"))) as fh:
         assert fh.readline().strip() == "product_id,item_name,category"
 
 
@@ -113,8 +114,9 @@ def test_store_publishes_whole_versions(spark, scratch_dir):
 
 def test_replace_table(spark, scratch_dir):
     path = os.path.join(scratch_dir, "flat")
-    assert star_io.replace_table(spark.range(5), path) == 5
-    assert star_io.replace_table(spark.range(3), path) == 3
+    first = star_io.replace_table(spark.range(5), path)
+    assert star_io.replace_table(spark.range(3), path).count() == 3
+    assert first.count() == 5, "an earlier version stays readable"
     with pytest.raises(Exception):
         spark.read.parquet(os.path.join(scratch_dir, "missing")).count()
 

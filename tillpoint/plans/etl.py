@@ -138,9 +138,7 @@ def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_customer_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat-table preparation over every typed row; replaces the customer_flat table and returns it."""
     flat = cleaning.prepare_customer_flat(purchases(spark, tables_dir))
-    path = f"{output_dir(spark, 'prepare_customer_flat')}/customer_flat"
-    star_io.replace_table(flat, path)
-    return spark.read.parquet(path)
+    return star_io.replace_table(flat, f"{output_dir(spark, 'prepare_customer_flat')}/customer_flat")
 
 
 def age_group_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:

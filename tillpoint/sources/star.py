@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillpoint.functions.rules import DIMENSIONS, STAR_SCHEMAS, STAR_TABLES
 from tillpoint.session import in_parallel
@@ -49,55 +50,66 @@ def register_views(tables: dict[str, DataFrame]) -> list[str]:
     return sorted(tables)
 
 
-class StarStore:
-    """A folder holding versions of the six star tables and a manifest of committed versions."""
+class VersionedFolder:
+    """A folder holding versions of written output and a manifest of the committed ones.
+
+    Replacing output means committing a newer version: nothing that lies in the folder is deleted, and a
+    write that fails halfway leaves the version before it in use.
+    """
+
+    MANIFEST_SCHEMA = "version string, committed_at timestamp"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _manifest_schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField("version", T.StringType()), T.StructField("committed_at", T.TimestampType())]
-        )
-
     def current_version(self) -> str | None:
         """The newest committed version, or None when nothing was committed yet."""
         try:
-            manifest = self.spark.read.schema(self._manifest_schema()).parquet(f"{self.root}/{MANIFEST}")
-            row = manifest.agg(F.max("version").alias("v")).first()
-        except Exception as exc:  # a store without a manifest has no versions yet
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            manifest = self.spark.read.schema(self.MANIFEST_SCHEMA).parquet(f"{self.root}/{MANIFEST}")
+            return manifest.agg(F.max("version")).first()[0]
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
-        return row["v"] if row else None
 
-    def read(self) -> dict[str, DataFrame]:
-        """The tables of the newest committed version."""
+    def current_folder(self) -> str:
+        """Where the newest committed version lies."""
         version = self.current_version()
         if version is None:
-            raise FileNotFoundError(f"no committed star schema in {self.root}")
-        return {
-            name: self.spark.read.parquet(f"{self.root}/v={version}/{name}") for name in STAR_TABLES
-        }
+            raise FileNotFoundError(f"no committed version in {self.root}")
+        return f"{self.root}/v={version}"
 
-    def commit(self, tables: dict[str, DataFrame]) -> str:
-        """Write the six tables (dimensions first, then the fact) into a new version, then publish it."""
+    def publish(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new version's folder, then commit that version."""
         stamp = dt.datetime.now(dt.timezone.utc)
         version = f"{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-        def writer(name: str):
-            return lambda: tables[name].write.mode("errorifexists").parquet(f"{self.root}/v={version}/{name}")
-
-        in_parallel([writer(name) for name in DIMENSIONS])
-        writer("fact_purchases")()
-        entry = self.spark.createDataFrame([(version, stamp.replace(tzinfo=None))], self._manifest_schema())
+        write(f"{self.root}/v={version}")
+        entry = self.spark.createDataFrame([(version, stamp.replace(tzinfo=None))], self.MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}")
         return version
 
 
+class StarStore(VersionedFolder):
+    """Versions of the six star tables."""
+
+    def read(self) -> dict[str, DataFrame]:
+        """The tables of the newest committed version."""
+        folder = self.current_folder()
+        return {name: self.spark.read.parquet(f"{folder}/{name}") for name in STAR_TABLES}
+
+    def commit(self, tables: dict[str, DataFrame]) -> str:
+        """Write the six tables (dimensions first, then the fact) into a new version, then publish it."""
+
+        def write(folder: str) -> None:
+            in_parallel([lambda n=name: tables[n].write.parquet(f"{folder}/{n}") for name in DIMENSIONS])
+            tables["fact_purchases"].write.parquet(f"{folder}/fact_purchases")
+
+        return self.publish(write)
+
+
 def export_star_csv(tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
-    """Write each table as a CSV folder with a header row, replacing earlier output.
+    """Write each table as a CSV folder with a header row, as a new version that replaces earlier output.
 
     Fields holding the delimiter, quotes or line breaks are quoted with quotes doubled; null is an
     empty field; decimals keep their scale; text is UTF-8. Returns (table_name, rows_written); the
@@ -106,27 +118,24 @@ def export_star_csv(tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
     """
     spark = next(iter(tables.values())).sparkSession
 
-    def export(name: str):
-        def run() -> tuple[str, int]:
-            (
-                tables[name].write.mode("overwrite")
-                .option("header", True)
-                .option("escape", '"')
-                .option("encoding", "UTF-8")
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .csv(f"{target_dir.rstrip('/')}/{name}")
-            )
-            return name, tables[name].count()
-
-        return run
-
-    counts = in_parallel([export(name) for name in STAR_TABLES])
+    def write(folder: str) -> None:
+        in_parallel([
+            lambda n=name: tables[n].write.option("header", True)
+            .option("escape", '"')
+            .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{folder}/{n}")
+            for name in STAR_TABLES
+        ])
+
+    VersionedFolder(spark, target_dir).publish(write)
+    counts = in_parallel([lambda n=name: (n, tables[n].count()) for name in STAR_TABLES])
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
 def read_star_csv(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
-    """Read a table written by :func:`export_star_csv` back with its declared types."""
+    """Read a table of the newest :func:`export_star_csv` in ``csv_dir`` back with its declared types."""
     ddl = ", ".join(f"`{c}` {t}" for c, t in STAR_SCHEMAS[name])
     return (
         spark.read.option("header", True)
@@ -134,7 +143,7 @@ def read_star_csv(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
         .option("multiLine", True)
         .option("mode", "FAILFAST")
         .schema(ddl)
-        .csv(f"{csv_dir.rstrip('/')}/{name}")
+        .csv(f"{VersionedFolder(spark, csv_dir).current_folder()}/{name}")
     )
 
 
@@ -168,24 +177,25 @@ def read_fact_layout(spark: SparkSession, target_dir: str) -> DataFrame:
     return stored.select(*[c for c, _ in STAR_SCHEMAS["fact_purchases"]])
 
 
-def replace_table(df: DataFrame, path: str) -> int:
-    """Replace one flat table with ``df``; returns the rows written."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the new version of the flat table at ``path`` and return what was stored."""
+    table = VersionedFolder(df.sparkSession, path)
+    table.publish(df.write.parquet)
+    return df.sparkSession.read.parquet(table.current_folder())
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
-    """Store ``df`` as a catalog table at ``path``, bucketed and sorted by ``key``.
+    """Store ``df`` as a new catalog table in a folder of its own below ``path``, bucketed and sorted by ``key``.
 
     Tables bucketed by the same key into the same number of buckets join on that key without a
     shuffle: each bucket of one meets the matching bucket of the other in one task. Useful for the
     fact and the customer dimension, which both grow with the data and join on customer_id.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .bucketBy(buckets, key)
         .sortBy(key)
-        .option("path", path)
+        .option("path", f"{path.rstrip('/')}/{uuid.uuid4().hex}")
         .saveAsTable(table)
     )
     return df.sparkSession.table(table)
