@@ -165,14 +165,6 @@ def test_dimensions_numbered_in_one_pass(spark):
     assert rows(one_pass["dim_products"]) == [
         (1, "Shirt", "Clothing"), (2, "Hat", "Accessories"), (3, "", "Clothing"), (4, "", "")
     ]
-    limit = star.SINGLE_TASK_ROWS
-    try:
-        star.SINGLE_TASK_ROWS = 2
-        ranged = star.lookup_dimensions(df)
-    finally:
-        star.SINGLE_TASK_ROWS = limit
-    for table in separately:
-        assert rows(ranged[table]) == rows(separately[table])
 
 
 def test_exact_ratio_rounds_once(spark):

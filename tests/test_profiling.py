@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import numpy as np
+import pytest
+
 from tillpoint.operators import profiling
 
 
@@ -24,16 +27,14 @@ def test_numeric_single_and_empty(spark):
     assert (out["v"].q25, out["v"].q50, out["v"].q75) == (1.75, 2.5, 3.25)
 
 
-def test_exact_quantiles_agree_between_paths(spark):
-    df = spark.createDataFrame([(float(i % 37), float(i % 11)) for i in range(500)], "a double, b double")
-    small = profiling.exact_quantiles_many(df, ["a", "b"], [0.1, 0.25, 0.5, 0.9])
-    limit = profiling.DRIVER_PAIRS
-    try:
-        profiling.DRIVER_PAIRS = 5
-        ranged = profiling.exact_quantiles_many(df, ["a", "b"], [0.1, 0.25, 0.5, 0.9])
-    finally:
-        profiling.DRIVER_PAIRS = limit
-    assert small == ranged
+def test_exact_quantiles_against_brute_force(spark):
+    rows = [(float(i % 37), None if i % 5 == 0 else float(i % 11), None) for i in range(500)]
+    df = spark.createDataFrame(rows, "a double, b double, nothing double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    found = profiling.exact_quantiles_many(df, ["b", "a", "nothing"], probs)
+    for i, name in enumerate(("a", "b")):
+        assert found[name] == pytest.approx(np.quantile([r[i] for r in rows if r[i] is not None], probs).tolist())
+    assert found["nothing"] == [None] * len(probs)
 
 
 def test_late_files_and_audits(spark):

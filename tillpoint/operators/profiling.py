@@ -25,8 +25,6 @@ PREVIEW_COLUMNS = [
     "frequency_of_purchases",
 ]
 YES_NO_COLUMNS = ["subscription_status", "discount_applied", "promo_code_used"]
-# Up to this many distinct values, a column's (value, count) pairs are small enough to collect.
-DRIVER_PAIRS = 100_000
 
 
 def _explode_rows(row: DataFrame, fields: list[tuple[str, list[tuple[str, F.Column]]]]) -> DataFrame:
@@ -81,45 +79,28 @@ def exact_quantiles_many(df: DataFrame, columns: Sequence[str], probs: Sequence[
     """Exact quantiles of several numeric columns by linear interpolation between order statistics at
     position p·(n − 1), from one count of (column, value) pairs.
 
-    When the distinct pairs are few (``DRIVER_PAIRS``) they are collected; otherwise their counts are
-    accumulated in (column, value) order through range partitions and only the pairs holding the
-    needed order statistics are collected.
+    The counts are accumulated in (column, value) order through range partitions, and only the pairs that
+    hold the needed order statistics (two for each column and quantile at most) are collected.
     """
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in columns])).alias("e")
     ).select("e.*")
     counts = long.where(F.col("_v").isNotNull()).groupBy("column_name", "_v").agg(F.count(F.lit(1)).alias("n"))
-    # One job gives each column's value count and its number of distinct values.
-    stats = counts.groupBy("column_name").agg(F.sum("n").alias("t"), F.count(F.lit(1)).alias("k")).collect()
-    totals = {r["column_name"]: int(r["t"]) for r in stats}
+    totals = {r["column_name"]: int(r["t"]) for r in counts.groupBy("column_name").agg(F.sum("n").alias("t")).collect()}
     result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in columns}
-    pairs = sum(int(r["k"]) for r in stats)
+    if not totals:
+        return result
+    before, wanted, rows = {}, [], 0
+    for c in sorted(totals):
+        before[c] = rows
+        rows += totals[c]
+        wanted += [before[c] + r for p in probs for r in (math.floor(p * (totals[c] - 1)), math.ceil(p * (totals[c] - 1)))]
+    cum = global_running_sum(counts, [F.col("column_name"), F.col("_v")], "n", "_end", result_type="bigint")
+    holds = F.exists(F.array(*[F.lit(k) for k in sorted(set(wanted))]), lambda k: (F.col("_end") - F.col("n") <= k) & (k < F.col("_end")))
     spans: dict[str, list[tuple[int, int, float]]] = {c: [] for c in columns}
-    if pairs <= DRIVER_PAIRS:
-        for r in sorted(counts.collect(), key=lambda r: (r["column_name"], r["_v"])):
-            sp = spans[r["column_name"]]
-            start = sp[-1][1] if sp else 0
-            sp.append((start, start + int(r["n"]), float(r["_v"])))
-    else:
-        ordered = sorted(c for c in columns if c in totals)
-        before, acc = {}, 0
-        for c in ordered:
-            before[c] = acc
-            acc += totals[c]
-        cum = global_running_sum(counts, [F.col("column_name"), F.col("_v")], "n", "_end", result_type="bigint")
-        cond = None
-        for c in ordered:
-            for p in probs:
-                pos = p * (totals[c] - 1)
-                for k in {int(math.floor(pos)), int(math.ceil(pos))}:
-                    g = before[c] + k
-                    e = (F.col("column_name") == c) & (F.col("_end") - F.col("n") <= g) & (F.lit(g) < F.col("_end"))
-                    cond = e if cond is None else cond | e
-        if cond is not None:
-            for r in cum.where(cond).collect():
-                c = r["column_name"]
-                end = int(r["_end"]) - before[c]
-                spans[c].append((end - int(r["n"]), end, float(r["_v"])))
+    for r in cum.where(holds).collect():
+        end = int(r["_end"]) - before[r["column_name"]]
+        spans[r["column_name"]].append((end - int(r["n"]), end, float(r["_v"])))
     for c in columns:
         if totals.get(c):
             result[c] = _interpolate(sorted(spans[c]), totals[c], probs)
