@@ -92,16 +92,36 @@ def components(nodes, links):
     return label
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_near_duplicates_equal_brute_force(docs, words):
+def near_duplicates_by_brute_force(texts, words):
     sets = {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[i] = {tuple(found[j : j + words]) for j in range(max(len(found) - words + 1, min(len(found), 1)))}
     links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     label = components(sets, links)
+    return {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("words", [2, 5])
+def test_near_duplicates_equal_brute_force(docs, words):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicates(docs, words).collect()}
-    assert got == {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
+    assert got == near_duplicates_by_brute_force(TEXTS, words)
+
+
+def test_large_group_around_the_similarity_asked_for(spark, monkeypatch):
+    # Small blocks, so that the group's leftover members meet in many of them.
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 1 << 13)
+    draw = np.random.default_rng(3)
+    texts = []
+    for i in range(200):
+        words = [f"w{j}" for j in range(100)]
+        for j in draw.choice(100, draw.integers(2, 8), replace=False):
+            words[j] = f"x{i}-{j}"
+        texts.append(" ".join(words))
+    expected = near_duplicates_by_brute_force(texts, 2)
+    assert 10 < sum(kept for _, _, kept in expected.values()) < 190
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == expected
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):
