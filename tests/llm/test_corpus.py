@@ -124,6 +124,17 @@ def test_large_group_around_the_similarity_asked_for(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == expected
 
 
+def test_signatures_that_agree_by_accident_hide_no_link(spark):
+    # Made up: the signatures agree in every band, the band keys from the fourth on only.
+    keys = {i: [i, i, i, *range(100, 97 + near_duplicates.BANDS)] for i in (1, 2)}
+    sketches = spark.createDataFrame([(i, k, bytes(near_duplicates.BANDS * near_duplicates.ROWS)) for i, k in keys.items()],
+                                     "doc_id long, bands array<long>, signature binary")
+    members = spark.createDataFrame([(band, place, i, i, 1, 1000) for place, band in ((3, 100), (4, 101)) for i in (1, 2)],
+                                    "band long, place int, doc_id long, component long, main long, bytes long")
+    texts = spark.createDataFrame([(1, BASE), (2, BASE + " x")], "doc_id long, text string")
+    assert [tuple(r) for r in near_duplicates._outsiders(members, sketches, texts, 2, 80).collect()] == [(2, 1)]
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7000, 7000), (None, 3), (200, 201), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

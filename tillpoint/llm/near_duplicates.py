@@ -135,7 +135,8 @@ def _short_sets(texts: DataFrame, words: int) -> DataFrame:
 def _outsiders(members: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Alike pairs of different components in one bucket: members outside its main component against all of it.
 
-    A row holds two blocks of members, not a pair. A pair that meets in several bands counts in the first.
+    A row holds two blocks of members, not a pair. A pair that meets in several bands counts in the first, told
+    by the band keys that made the buckets: signatures can agree in a band where the minima do not.
     Halved hashes can make sets look more alike than they are, never less, so no link is lost here.
     """
     least = (percent / 100 - MARGIN) * BANDS * ROWS
@@ -153,16 +154,17 @@ def _outsiders(members: DataFrame, sketches: DataFrame, texts: DataFrame, words:
                 other = np.array([m["doc_id"] for m in row["block"]])
                 other_parts = np.array([m["component"] for m in row["block"]])
                 other_seen = np.frombuffer(b"".join(m["signature"] for m in row["block"]), np.uint8).reshape(-1, BANDS * ROWS)
+                other_keys = np.frombuffer(b"".join(m["keys"] for m in row["block"]), np.int64).reshape(-1, BANDS)
                 others = np.frombuffer(b"".join(m["short"] for m in row["block"]), np.uint32)
                 sizes = np.array([len(m["short"]) // 4 for m in row["block"]])
                 starts = np.cumsum(sizes) - sizes
                 out = [np.zeros((2, 0), np.int64)]
                 for member in row["outside"]:
                     i, part = member["doc_id"], member["component"]
-                    equal = other_seen == np.frombuffer(member["signature"], np.uint8)
-                    first = equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == row["place"]
                     inner = (other_parts == row["main"]) | (other < i)
-                    near = np.flatnonzero(first & inner & (other_parts != part) & (equal.sum(axis=1) >= least))
+                    near = np.flatnonzero(inner & (other_parts != part))
+                    near = near[(other_keys[near] == np.frombuffer(member["keys"], np.int64)).argmax(axis=1) == row["place"]]
+                    near = near[(other_seen[near] == np.frombuffer(member["signature"], np.uint8)).sum(axis=1) >= least]
                     if len(near):
                         near = other[near[alike(np.frombuffer(member["short"], np.uint32), others, starts[near], sizes[near])]]
                         out.append(np.stack([np.maximum(near, i), np.minimum(near, i)]))
@@ -170,9 +172,10 @@ def _outsiders(members: DataFrame, sketches: DataFrame, texts: DataFrame, words:
                 yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
     sets = _short_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), words)
-    seen = members.join(sketches.select("doc_id", "signature").join(sets, "doc_id"), "doc_id")
+    keys = F.unhex(F.array_join(F.transform("bands", lambda key: F.lpad(F.hex(key), 16, "0")), ""))
+    seen = members.join(sketches.select("doc_id", "signature", keys.alias("keys")).join(sets, "doc_id"), "doc_id")
     block = lambda df, name: df.groupBy("band", "place", "main", F.expr(f"pmod(xxhash64(doc_id), ceil(bytes / {BLOCK_BYTES}))").alias("n")).agg(
-        F.collect_list(F.struct("doc_id", "component", "signature", "short")).alias(name)).drop("n")
+        F.collect_list(F.struct("doc_id", "component", "signature", "keys", "short")).alias(name)).drop("n")
     both = block(seen.where("component != main"), "outside").join(block(seen, "block"), ["band", "place", "main"])
     return map_batches(both.select("place", "main", "outside", "block"), rows, "a long, b long")
 
@@ -226,7 +229,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     involved = buckets.select("doc_id").distinct()
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(involved, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "texts")
-    known = stored(sketches.select("doc_id", "n_shingles", "signature").join(involved, "doc_id", "left_semi")
+    known = stored(sketches.select("doc_id", "n_shingles", "bands", "signature").join(involved, "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "signatures")
 
     def label(parts: DataFrame) -> DataFrame:
