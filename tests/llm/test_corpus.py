@@ -135,6 +135,14 @@ def test_signatures_that_agree_by_accident_hide_no_link(spark):
     assert [tuple(r) for r in near_duplicates._outsiders(members, sketches, texts, 2, 80).collect()] == [(2, 1)]
 
 
+def test_main_component_of_a_bucket_does_not_depend_on_the_order_of_its_members(spark):
+    members = [(band, i, 3, band * 100 + i % 20) for band in range(20) for i in range(40)] + [(50, i, 3, 7 + (i > 1)) for i in range(5)] + [(60, 1, 3, 1)]
+    for rows in (members, members[::-1]):
+        found = near_duplicates._split_buckets(spark.createDataFrame(rows, "band long, doc_id long, n_shingles long, component long")).collect()
+        assert len(found) == 805 and {(r.band, r.main) for r in found} == {(band, band * 100) for band in range(20)} | {(50, 8)}
+        assert {(r.band, r.hub, r.hub_component) for r in found} <= {(band, i, part) for band, i, _, part in members}
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7000, 7000), (None, 3), (200, 201), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

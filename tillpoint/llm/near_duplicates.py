@@ -198,6 +198,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return map_batches(pairs.join(of("a", "ta"), "a").join(of("b", "tb"), "b").select("a", "b", "ta", "tb"), rows, "a long, b long")
 
 
+def _split_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with the bucket's ``main`` component, its size in
+    bytes and a member drawn from it.
+
+    The main component has the most members there, and of several such ones the smallest id. Members are counted
+    per component first, so no task holds all components of a bucket.
+    """
+    counts = members.groupBy("band", "component").agg(
+        F.count("*").alias("n"), F.sum(4 * F.col("n_shingles") + BANDS * ROWS).alias("bytes"),
+        F.min(F.xxhash64("doc_id", "band")).alias("draw"), F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("hub"))
+    split = counts.groupBy("band").agg(
+        F.max_by("component", F.struct("n", F.bitwise_not("component"))).alias("main"), F.sum("bytes").alias("bytes"),
+        F.min("component").alias("c"), F.max("component").alias("d"), F.min_by("hub", "draw").alias("hub"),
+        F.min_by("component", "draw").alias("hub_component")).where("c < d").drop("c", "d")
+    return members.join(split, "band")
+
+
 def _pairs(members: DataFrame, hub: str) -> DataFrame:
     return members.where(f"doc_id != {hub}").select(F.greatest("doc_id", hub).alias("a"), F.least("doc_id", hub).alias("b")).distinct()
 
@@ -234,13 +251,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     def label(parts: DataFrame) -> DataFrame:
         """The members of buckets that hold several components, each with its own."""
-        labelled = buckets.select("band", "place", "doc_id", "n_shingles").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "band", "place", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-        split = labelled.groupBy("band").agg(
-            F.mode("component").alias("main"), F.sum(4 * F.col("n_shingles") + BANDS * ROWS).alias("bytes"), F.min("component").alias("c"), F.max("component").alias("d"),
-            F.min_by(F.struct(F.col("doc_id").alias("hub"), F.col("component").alias("hub_component")),
-                     F.xxhash64("doc_id", "band")).alias("drawn")).where("c < d").select("band", "main", "bytes", "drawn.*")
-        return labelled.join(split, "band")
+        return _split_buckets(buckets.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "band", "place", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
 
     def linked(pairs: DataFrame, name: str, before: DataFrame | None = None) -> DataFrame:
         links = stored(_confirmed(pairs, texts, words, percent), name)
@@ -250,7 +262,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     parts = linked(_alike(pairs, known, percent), "links-of-ends")
     pairs = _pairs(label(parts).where("component != hub_component"), "hub")
     parts = linked(_alike(pairs, known, percent), "links-of-draws", parts)
-    parts = linked(_outsiders(label(parts), known, texts, words, percent), "links-of-outsiders", parts)
+    # Stored, because outsiders and whole buckets are read from it separately and have to name the same main component.
+    members = stored(label(parts).select("band", "place", "doc_id", "component", "main", "bytes"), "members")
+    parts = linked(_outsiders(members, known, texts, words, percent), "links-of-outsiders", parts)
     joined = same.join(parts.withColumnRenamed("node", "first"), "first", "left").select(
         "doc_id", F.coalesce("component", "first").alias("component_id")).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return sketches.select("doc_id", "n_shingles").join(joined, "doc_id", "left").select(
