@@ -192,6 +192,66 @@ def test_licences_by_sentences_and_ordered_rules(spark, docs):
     assert got == {1: (["BSD-3-Clause"], []), 2: (["BSD-2-Clause"], []), 3: ([], ["bsd-endorse"]), 4: ([], [])}
 
 
+# The notices as their publishers print them, line breaks included; names and years are made up.
+NOTICES = {
+    "GPL-2.0-or-later": """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version 2 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+""",
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+    "Apache-2.0": """Copyright 2020 A. Person
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+""",
+    "MIT": """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+""",
+}
+
+
+def test_published_notices_are_recognised_whole(spark):
+    commented = {name: "/*\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */\nint x;" for name, text in NOTICES.items()}
+    rows = [(name, text) for texts in (NOTICES, commented) for name, text in texts.items()]
+    for r in licences.recognise_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect():
+        assert (r.licences, r.unmatched) == ([r.doc_id], [])
+
+
 def test_language_model_prefers_text_like_the_rest(spark):
     rows = [(i, "the cat sat on the mat and the dog sat on the rug") for i in range(5)] + [(9, "rug the on dog mat cat the"), (10, None)]
     got = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), default_vocabulary()).collect()}

@@ -1,8 +1,9 @@
 """Recognising licences sentence by sentence, in DataFrame functions only.
 
-Licence texts are reflowed, renamed and quoted in part, but their sentences stay. Every sentence of a document
-is normalised and looked up among known licence sentences, which gives a sequence of identifiers. Rules are
-then tried in order: a rule takes its identifiers out of the sequence and names a licence, so a specific rule
+Licence texts are reflowed, renamed and quoted in part, but their sentences stay. Known licence sentences are
+looked for in the normalised text, from one place where a sentence may end to another. Such places inside a known
+sentence are passed over, since ``v. 2.0``, ``free software: you can`` and a line that happens to start with a
+capital look like ends too. This gives a sequence of identifiers. Rules are then tried in order: a rule takes its identifiers out of the sequence and names a licence, so a specific rule
 that comes first keeps a general one from claiming the same sentences.
 
 The sentences and rules are parameters; those below cover the notices found most often in text and code.
@@ -66,11 +67,12 @@ RULES = [
 ]
 
 
-def sentences(text: Column) -> Column:
-    """The sentences of a text, normalised. They end at ``.``, ``!``, ``?``, ``:`` or ``;`` before white space,
-    at an empty line, and before a line that starts with a capital; other line breaks count as spaces."""
-    parts = F.split(text, r"[.!?:;]+(?=\s|$)|\n\s*\n|\n(?=\s*\p{Lu})")
-    return F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+def normalised(text: Column) -> Column:
+    """Letters a–z and digits of a text in lower case, with ``|`` for every gap where a sentence may end and a space
+    for every other one. It may end at ``.``, ``!``, ``?``, ``:`` or ``;`` before white space, and at the end of a
+    line before one that starts with a capital or has no letters or digits. Comment marks before a line do not count."""
+    ends = F.regexp_replace(F.translate(text, "|", " "), r"[.!?:;]+(?=\s|$)|\n(?=[^\p{L}\p{N}\n]*(?:\n|\p{Lu}|$))", "|")
+    return F.regexp_replace(F.regexp_replace(F.lower(ends), "[^a-z0-9|]+", " "), r" ?\|[ |]*", "|")
 
 
 def recognise_licences(docs: DataFrame, known: dict[str, list[str]] | None = None,
@@ -83,9 +85,11 @@ def recognise_licences(docs: DataFrame, known: dict[str, list[str]] | None = Non
     """
     known, rules = known or SENTENCES, rules or RULES
     table = F.create_map(*[F.lit(x) for name, forms in known.items() for form in forms for x in (form, name)])
-    longest = max(len(form) for forms in known.values() for form in forms)
-    candidates = F.filter(sentences(F.coalesce("text", F.lit(""))), lambda s: (F.length(s) > 0) & (F.length(s) <= longest))
-    found = docs.select("doc_id", F.filter(F.transform(candidates, lambda s: F.element_at(table, s)), F.isnotnull).alias("sentence_ids"))
+    # Longer forms first, so that one which begins like another is not cut short.
+    forms = sorted((form for forms in known.values() for form in forms), key=len, reverse=True)
+    pattern = r"(?<![^|])(?:" + "|".join(form.replace(" ", "[ |]") for form in forms) + r")(?![^|])"
+    matches = F.regexp_extract_all(F.trim(normalised(F.coalesce("text", F.lit("")))), F.lit(pattern), F.lit(0))
+    found = docs.select("doc_id", F.transform(matches, lambda s: F.element_at(table, F.translate(s, "|", " "))).alias("sentence_ids"))
     steps = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit("".join(f"<{i}>" for i in ids)).alias("ids")) for name, ids in rules])
     start = F.struct(F.array_join(F.transform("sentence_ids", lambda i: F.concat(F.lit("<"), i, F.lit(">"))), "").alias("left"),
                      F.array().cast("array<string>").alias("licences"))
