@@ -4,6 +4,7 @@ import re
 import zlib
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -52,6 +53,19 @@ def test_id_files_hold_every_id_in_document_order(docs, tokenizer):
     assert got == want
 
 
+def test_id_files_that_are_cut_off_or_missing_are_errors(spark, docs, scratch_dir):
+    manifest = id_files.write_id_files(docs, scratch_dir, default_vocabulary())
+    assert id_files.read_id_files(spark, scratch_dir, manifest).count() == len(TEXTS)
+    gone = spark.createDataFrame([("gone.ids", 99, 0, 1, 1)], manifest.schema)
+    with pytest.raises(FileNotFoundError, match="gone.ids"):
+        id_files.read_id_files(spark, scratch_dir, manifest.union(gone)).count()
+    # Deliberately damaged for the test.
+    file = Path(scratch_dir, manifest.first().file)
+    file.write_bytes(file.read_bytes()[:-5])
+    with pytest.raises(Exception, match="does not hold"):
+        id_files.read_id_files(spark, scratch_dir, manifest).count()
+
+
 @pytest.mark.parametrize("kind", ["byte", "bit"])
 def test_planes_round_trip(kind):
     ids = np.random.default_rng(1).integers(0, 2**20, 70_001, dtype=np.uint32)

@@ -126,31 +126,37 @@ def write_id_files(docs: DataFrame, folder: str, vocabulary: str, key: str = "do
 
 def read_id_files(spark: SparkSession, folder: str, manifest: DataFrame, with_ids: bool = False) -> DataFrame:
     """One row per document of the files in ``manifest``: its key, where its ids start in the whole corpus,
-    their number and CRC-32 (as little-endian 32-bit integers), and on demand the ids themselves."""
+    their number and CRC-32 (as little-endian 32-bit integers), and on demand the ids themselves.
+
+    A file of the manifest that is missing, cut off or short of documents is an error. Other files are not read.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch.column("file").to_pylist(), batch.column("content")):
+            for name, base, n_docs, content in zip(*(batch.column(c).to_pylist() for c in ("file", "base", "n_docs")), batch.column("content")):
                 found = decode_file(content.as_buffer().to_pybytes())
-                if not found:
-                    continue
+                if not found or len(found[0]) != n_docs:
+                    raise ValueError(f"token id file {name} does not hold the {n_docs} documents written to it")
                 keys, sizes, ids = found
                 ends = np.cumsum(sizes)
                 raw = memoryview(np.ascontiguousarray(ids, "<u4")).cast("B")
                 starts = ends - sizes
                 out = {
-                    "doc_id": pa.array(keys, pa.int64()), "file": [name] * len(keys), "inner": starts, "n_tokens": np.array(sizes, np.int64),
+                    "doc_id": pa.array(keys, pa.int64()), "start": base + starts, "n_tokens": np.array(sizes, np.int64),
                     "ids_crc32": np.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist())], np.int64)}
                 if with_ids:
                     out["ids"] = pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids.astype(np.int32))
                 yield pa.RecordBatch.from_pydict(out)
 
-    schema = "doc_id long, file string, inner long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     # One row for each file, however many documents it has.
     order = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    bases = manifest.select("file", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("base"))
-    rows = map_batches(read_files(spark, folder, SUFFIX), read, schema).join(bases, "file")
-    return rows.select("doc_id", (F.col("base") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
+    bases = manifest.select("file", "n_docs", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("base"))
+    files = read_files(spark, folder, SUFFIX)
+    missing = manifest.join(files.select("file"), "file", "left_anti").first()
+    if missing:
+        raise FileNotFoundError(f"token id file {missing.file} is missing from {folder}")
+    return map_batches(files.join(F.broadcast(bases), "file").select("file", "base", "n_docs", "content"), read, schema)
 
 
 def token_id_files(docs: DataFrame, vocabulary: str) -> DataFrame:
