@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillpoint.llm import id_files, language_model, licences, mixing, near_duplicates, order_minhash, packing, quality, url_filter, warc
 from tillpoint.llm.components import connected_components
 from tillpoint.llm.tokens import default_vocabulary
@@ -157,6 +158,13 @@ def test_main_component_of_a_bucket_does_not_depend_on_the_order_of_its_members(
         assert {(r.band, r.hub, r.hub_component) for r in found} <= {(band, i, part) for band, i, _, part in members}
 
 
+def test_copies_with_repeated_or_null_ids_are_dropped(spark):
+    rows = [(7, BASE), (7, BASE), (None, BASE), (5, BASE), (None, "other words"), (None, "other words"), (8, "a b c"), (8, "d e f"), (9, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([(5, BASE), (None, "other words"), (8, "a b c"), (8, "d e f"), (9, None), (9, None)])
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7000, 7000), (None, 3), (200, 201), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
