@@ -39,6 +39,19 @@ def write_file(folder: str, suffix: str, parts: list[bytes]) -> str:
     return name
 
 
+def read_file(folder: str, name: str) -> bytes:
+    """The bytes of one file that ``write_file`` made."""
+    system, path = _system(folder)
+    with system.open_input_file(f"{path}/{name}") as file:
+        return file.read()
+
+
+def remove_file(folder: str, name: str) -> None:
+    """Delete a file that the same task made by ``write_file`` and has no more use for."""
+    system, path = _system(folder)
+    system.delete_file(f"{path}/{name}")
+
+
 def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """Every file of ``folder`` that ends in ``suffix``, as its name and its bytes."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
