@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillpoint.llm import id_files, language_model, licences, mixing, near_duplicates, order_minhash, packing, quality, warc
+from tillpoint.llm import (
+    id_files, language_model, licences, mixing, near_duplicates, order_minhash, packing, quality, shared_passages, warc)
 from tillpoint.llm.tokens import default_vocabulary
 
 
@@ -58,3 +60,9 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document by a model of all the others."""
     return language_model.score_documents(_table(spark, tables, "documents"), default_vocabulary())
+
+
+def documents_without_shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove from every document the passages of 50 words that an earlier one has, and hash what is left."""
+    left = shared_passages.remove_shared_passages(_table(spark, tables, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
