@@ -1,5 +1,7 @@
 """Corpus operators against brute force, on small rows made up for the tests."""
 
+import base64
+import hashlib
 import re
 import zlib
 from collections import Counter
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tillpoint.llm import id_files, language_model, licences, mixing, near_duplicates, order_minhash, packing, quality, url_filter, warc
+from tillpoint.llm import files, id_files, language_model, licences, mixing, near_duplicates, order_minhash, packing, quality, url_filter, warc
 from tillpoint.llm.components import connected_components
 from tillpoint.llm.tokens import default_vocabulary
 
@@ -304,6 +306,28 @@ def test_archives_round_trip_and_refuse_damage(spark):
         warc.parse_record(records[0].replace(b"some", b"same"))
 
 
+@pytest.mark.parametrize("common", [1, 10_000])
+def test_archives_keep_every_row_of_repeated_and_missing_page_ids(spark, monkeypatch, common):
+    monkeypatch.setattr(warc, "COMMON", common)
+    # Made up: page 5 with two payloads, equal rows, one payload on most pages, pages without an id.
+    rows = [(5, "A"), (5, "Bbbb"), (1, "A"), (1, "A"), (None, "A"), (None, "only"), (None, "only"), *((i, "") for i in range(10, 40))]
+    pages = spark.createDataFrame([(i, f"http://a/{n}", h, 1) for n, (i, h) in enumerate(rows)], "page_id long, url string, html string, first int")
+    folder = files.new_folder(spark, "archives")
+    got = warc.read_archives(spark, folder, warc.write_archives(pages, folder), with_payload=True).collect()
+    digest = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    want = [(5, "A", "revisit", 1), (5, "Bbbb", "response", None), (1, "A", "response", None), (1, "A", "revisit", 1), (None, "A", "revisit", 1),
+            (None, "only", "response", None), (None, "only", "response", None), (10, "", "response", None), *((i, "", "revisit", 10) for i in range(11, 40))]
+    assert sorted(((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in got), key=str) == sorted(
+        ((i, digest(h), kind, first) for i, h, kind, first in want), key=str)
+    assert {bytes(r.payload) for r in got if r.record_type == "response"} == {h.encode() for _, h in rows}
+
+
+def test_language_model_scores_documents_without_an_id(spark):
+    rows = [(None, "some words here"), (None, "others"), (4, "some words here"), (4, None)]
+    got = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), default_vocabulary()).collect()
+    assert sorted((r.doc_id is None, r.n_tokens > 0) for r in got) == [(False, False), (False, True), (True, True), (True, True)]
+
+
 def test_mixture_meets_weights_and_limits(spark):
     rows = [(i, "word " * 20, "big" if i < 3000 else f"small{i % 3}") for i in range(4200)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))

@@ -49,12 +49,12 @@ def store_blocks(docs: DataFrame, vocabulary: str, folder: str) -> DataFrame:
         press = zstandard.ZstdCompressor(level=1)
         docs, sizes, held, total = [], [], [], 0
         flush = lambda: pa.RecordBatch.from_pydict({
-            "block": [block], "docs": [np.concatenate(docs)], "sizes": [np.concatenate(sizes)], "ids": [press.compress(np.concatenate(held).tobytes())]},
+            "block": [block], "docs": [docs], "sizes": [np.concatenate(sizes)], "ids": [press.compress(np.concatenate(held).tobytes())]},
             pa.schema([("block", pa.int64()), ("docs", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("ids", pa.binary())]))
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, starts = encoder.encode(part.column("text"))
-                docs.append(part.column("doc_id").to_numpy(zero_copy_only=False))
+                docs += part.column("doc_id").to_pylist()
                 sizes.append(np.diff(starts))
                 held.append(ids)
                 total += len(ids)
@@ -64,7 +64,7 @@ def store_blocks(docs: DataFrame, vocabulary: str, folder: str) -> DataFrame:
         if docs:
             yield flush()
 
-    map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null"), rows,
+    map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), rows,
                 "block long, docs array<long>, sizes array<long>, ids binary").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
@@ -73,8 +73,9 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document ``n_tokens``, ``log_score`` (sum of the natural logarithms of its tokens' scores) and
     ``perplexity`` (null without tokens): low for text like the rest of the corpus, high for text unlike it.
 
-    Null and empty texts have no tokens and score 0, rows that repeat a document vouch for one another, rows
-    without a ``doc_id`` are left out, an empty table gives no rows, other columns are ignored.
+    Every row is scored as a document of its own, also those whose ``doc_id`` is null or repeated. Null and empty texts
+    have no tokens and score 0, rows that repeat a document vouch for one another, an empty table gives no rows, other
+    columns are ignored.
     """
     blocks = store_blocks(docs, vocabulary, f"{new_folder(docs.sparkSession, 'language-model')}/blocks")
 

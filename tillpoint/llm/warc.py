@@ -17,7 +17,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillpoint.llm.files import new_folder, read_files, write_file
@@ -30,6 +30,7 @@ DICTIONARY_BYTES = 32 << 10
 TRAINING_BYTES = 2 << 20
 FILE_BYTES = 16 << 20
 CHUNK = 16 << 10
+COMMON = 10_000
 PROFILE = "http://netpreservefoundation.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -120,8 +121,10 @@ def decode_archive(content: bytes) -> Iterator[bytes]:
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Archive every page's ``html`` (null: empty) with its ``page_id`` and ``url``; returns the manifest of files.
 
-    Of pages with equal payloads of at least ``least_bytes`` the one with the smallest id is archived whole, the
-    others revisit it. ``date`` is the capture date of all records.
+    Every row gets a record. Of rows with equal payloads of at least ``least_bytes`` the one with the smallest id is archived
+    whole (of several with that id, the one with the first URL), the others revisit it. So a page that occurs with two payloads
+    keeps both. Rows without an id revisit pages that have one; if none has, each is archived whole. An empty table gives no
+    files. ``date`` is the capture date of all records.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +146,18 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
 
     shared_dir(pages.sparkSession)
     payload = F.coalesce("html", F.lit(""))
-    digests = pages.where(F.octet_length(payload) >= least_bytes).select("page_id", F.sha1(payload).alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"))
-    revisits = digests.join(firsts, "digest").where("page_id != first").groupBy("page_id").agg(F.min("first").alias("first"))
-    return map_batches(pages.select("page_id", "url", "html").join(revisits, "page_id", "left"), write, "file string, records long").checkpoint()
+    known = pages.select("page_id", "url", "html", F.when(F.octet_length(payload) >= least_bytes, F.sha1(payload)).alias("digest"))
+    repeated = (known.where("digest is not null").groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+                .where("n > 1").checkpoint())
+    # At most COMMON payloads are that frequent. Their pages are dealt by page, all others by payload.
+    common = repeated.where(F.col("n") > known.count() / COMMON).select("digest", F.col("first").alias("common"))
+    dealt = known.join(F.broadcast(common), "digest", "left").withColumn(
+        "key", F.when(F.isnull("common") & F.isnotnull("digest"), F.col("digest")).otherwise(F.concat(F.lit("page "), F.coalesce(F.col("page_id").cast("string"), F.sha1(F.coalesce("url", F.lit("")))))))
+    found = dealt.join(repeated.select(F.col("digest").alias("key"), "first"), "key", "left").withColumn("first", F.coalesce("common", "first"))
+    copy = F.row_number().over(Window.partitionBy("key", "digest", "page_id").orderBy("url"))
+    whole = (F.col("page_id") == F.col("first")) & (F.col("copy") == 1)
+    records = found.withColumn("copy", copy).select("page_id", "url", "html", F.when(~F.coalesce(whole, F.lit(False)), F.col("first")).alias("first"))
+    return map_batches(records, write, "file string, records long").checkpoint()
 
 
 def read_archives(spark: SparkSession, folder: str, manifest: DataFrame, with_payload: bool = False) -> DataFrame:
