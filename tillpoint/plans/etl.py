@@ -4,16 +4,19 @@ full load. Each job takes the session and the folder holding the tables."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators import cleaning
 from tillpoint.operators import star as star_ops
+from tillpoint.operators.daily_load import CheckedLines, GrowingStar
 from tillpoint.operators.star import LOOKUP_DIMENSIONS, build_star, lookup_dimension, lookup_dimensions
-from tillpoint.session import output_dir
+from tillpoint.session import output_dir, shared_dir
 from tillpoint.sources import star as star_io
 from tillpoint.sources.landing import read_purchases as read_typed
+from tillpoint.sources.landing import read_purchases_csv
 from tillpoint.sources.landing import with_source_order as number_lines
 
 log = logging.getLogger(__name__)
@@ -113,15 +116,13 @@ def build_lookup_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def run_etl_to(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
-    """The whole batch load into ``target``: validate, derive, split into the star schema, write the
-    six tables (a new committed version of the store at ``target/tables``) and CSV copies
+def load_purchases(raw: DataFrame, target: str) -> DataFrame:
+    """The whole batch load of typed purchases into ``target``: validate, derive, split into the star schema,
+    write the six tables (a new committed version of the store at ``target/tables``) and CSV copies
     (``target/csv``). Writes nothing when validation fails. Returns the written fact."""
-    raw = purchases(spark, tables_dir)
     log.info("input rows: %d", raw.count())
-    features = cleaning.purchase_features(cleaned(spark, tables_dir))
-    star = build_star(features)
-    store = star_io.StarStore(spark, f"{target}/tables")
+    star = build_star(cleaning.purchase_features(cleaning.clean_purchases(raw)))
+    store = star_io.StarStore(raw.sparkSession, f"{target}/tables")
     store.commit(star.tables())
     written = store.read()
     exported = star_io.export_star_csv(written, f"{target}/csv")
@@ -130,6 +131,35 @@ def run_etl_to(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
     return written["fact_purchases"]
 
 
+def run_etl_to(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """The whole batch load of the landing table into ``target``."""
+    return load_purchases(purchases(spark, tables_dir), target)
+
+
+def load_csv_to_star(spark: SparkSession, exports: str, target: str) -> DataFrame:
+    """The whole batch load of the raw CSV exports below the folder ``exports`` into ``target``.
+
+    The exports are parsed once; all steps read the typed rows from a checkpoint. A folder without exports is an error.
+    """
+    shared_dir(spark)
+    return load_purchases(read_purchases_csv(spark, exports).checkpoint(), target)
+
+
+def quarantine_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every landed line against the star schema's rules and store accepted and refused lines; each broken rule by line."""
+    checked = CheckedLines(spark, output_dir(spark, "checked_lines"))
+    checked.store(purchases(spark, tables_dir))
+    return checked.refused().select("source_file", "line_number", F.explode("broken").alias("rule"))
+
+
+def append_purchases_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add all landed lines that pass the checks to the stored star schema, in a new folder; the added fact rows."""
+    target = f"{output_dir(spark, 'append_purchases_to_star')}/{uuid.uuid4().hex}"
+    checked = CheckedLines(spark, f"{target}/lines")
+    checked.store(purchases(spark, tables_dir))
+    return GrowingStar(spark, f"{target}/star", star_io.read_star(spark, tables_dir)).append(checked.accepted())
+
+
 def run_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch load into the session's output folder for this job."""
     return run_etl_to(spark, tables_dir, output_dir(spark, "run_etl"))

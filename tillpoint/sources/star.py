@@ -73,6 +73,13 @@ class VersionedFolder:
                 return None
             raise
 
+    def versions(self) -> list[str]:
+        """All committed versions, oldest first."""
+        if self.current_version() is None:
+            return []
+        manifest = self.spark.read.schema(self.MANIFEST_SCHEMA).parquet(f"{self.root}/{MANIFEST}")
+        return [r.version for r in manifest.orderBy("version").collect()]
+
     def current_folder(self) -> str:
         """Where the newest committed version lies."""
         version = self.current_version()
