@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillpoint.operators import cohorts
+from tillpoint.operators import cohorts, customers
 from tillpoint.operators import measures as M
 from tillpoint.operators import reports as R
 from tillpoint.plans.etl import clean_purchases
-from tillpoint.sources.landing import read_purchases
-from tillpoint.sources.star import read_star, read_table, table_path
+from tillpoint.session import output_dir
+from tillpoint.sources.landing import read_landing, read_purchases
+from tillpoint.sources.star import read_star, read_table, replace_table, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -170,3 +171,14 @@ def item_seasonality_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentiment_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review sentiment classes, net sentiment, mean rating and filled-in rating share per category."""
     return cohorts.sentiment_mix_by_category(_t(spark, tables_dir, "fact_purchases"), _t(spark, tables_dir, "dim_products"))
+
+
+def subscription_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated subscription periods of every customer, stored as a table that replaces the one before."""
+    history = customers.subscription_history(read_landing(spark, table_path(tables_dir, "purchase_records")))
+    return replace_table(history, output_dir(spark, "subscription_history"))
+
+
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs bought by the same customers, for cross-selling."""
+    return customers.product_affinity(_t(spark, tables_dir, "fact_purchases"), _t(spark, tables_dir, "dim_products"))
