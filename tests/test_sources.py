@@ -93,10 +93,12 @@ def test_fact_layout_prunes_seasons(spark, scratch_dir):
     plan = summer._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season" in plan and "= Summer)" in plan
     assert summer.count() == summary["Summer"].rows_written
-    folder = os.path.join(scratch_dir, "layout", "season=Summer")
+    folder = os.path.join(star_io.VersionedFolder(spark, f"{scratch_dir}/layout").current_folder(), "season=Summer")
     for name in (f for f in os.listdir(folder) if f.endswith(".parquet")):
         amounts = [r.purchase_amount for r in spark.read.parquet(os.path.join(folder, name)).select("purchase_amount").collect()]
         assert amounts == sorted(amounts)
+    star_io.write_fact_layout(fact.where("season = 'Fall'"), f"{scratch_dir}/layout")
+    assert star_io.read_fact_layout(spark, f"{scratch_dir}/layout").count() == summary["Fall"].rows_written
 
 
 def test_store_publishes_whole_versions(spark, scratch_dir):

@@ -105,6 +105,15 @@ def test_new_customers_first_in_landing_order(landing, scratch_dir):
     assert len(got) == len({r[3] for r in rows})
 
 
+def test_new_customers_are_right_when_files_arrive_newest_first(spark, scratch_dir):
+    """Made-up deliveries against landing order, over a restart."""
+    rows = sorted(landing_rows(), key=lambda r: (r[2], r[0], r[1]), reverse=True)
+    folder, paths = os.path.join(scratch_dir, "landing"), S.StreamPaths.under(os.path.join(scratch_dir, "new"))
+    out = run_in_two_phases(spark, folder, [rows[i : i + 6] for i in range(0, len(rows), 6)], lambda raw: S.new_customers(raw, paths))
+    first = {r[3]: (r[0], r[1]) for r in rows}
+    assert sorted((r.customer_id, r.first_source_file, r.first_line_number) for r in out.collect()) == sorted((c, *f) for c, f in first.items())
+
+
 def test_kpis_and_validation_counts(landing, scratch_dir):
     spark, folder, batches, rows = landing
     kp = S.StreamPaths.under(os.path.join(scratch_dir, "kpi"))

@@ -159,17 +159,16 @@ def write_fact_layout(fact: DataFrame, target_dir: str, partitions: int | None =
 
     Rows are range-partitioned on (season, purchase_amount, purchase_id), so a season or a price with
     most of the rows is still spread over many tasks, and each task's rows are sorted by the same key;
-    the writer then needs no extra sort. ``target_dir`` must not exist yet. Returns rows and amount per season, read back from what was written.
+    the writer then needs no extra sort. The result replaces the version before it in ``target_dir``. Returns rows and
+    amount per season, read back from what was written.
     """
     spark = fact.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
+    ordered = (
         fact.repartitionByRange(n, "season", "purchase_amount", "purchase_id")
         .sortWithinPartitions("season", "purchase_amount", "purchase_id")
-        .write.mode("errorifexists")
-        .partitionBy("season")
-        .parquet(target_dir)
     )
+    VersionedFolder(spark, target_dir).publish(ordered.write.partitionBy("season").parquet)
     written = read_fact_layout(spark, target_dir)
     return (
         written.groupBy("season")
@@ -178,9 +177,10 @@ def write_fact_layout(fact: DataFrame, target_dir: str, partitions: int | None =
 
 
 def read_fact_layout(spark: SparkSession, target_dir: str) -> DataFrame:
-    """Read the season-partitioned fact; a season filter prunes to that season's folder."""
+    """Read the newest season-partitioned fact; a season filter prunes to that season's folder."""
     ddl = ", ".join(f"`{c}` {t}" for c, t in STAR_SCHEMAS["fact_purchases"])
-    stored = spark.read.schema(ddl).option("basePath", target_dir).parquet(target_dir)
+    folder = VersionedFolder(spark, target_dir).current_folder()
+    stored = spark.read.schema(ddl).option("basePath", folder).parquet(folder)
     return stored.select(*[c for c, _ in STAR_SCHEMAS["fact_purchases"]])
 
 

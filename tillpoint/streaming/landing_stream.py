@@ -20,6 +20,7 @@ from tillpoint.functions.columns import FREQUENCY_DAYS, age_group_fixed, busines
 from tillpoint.operators.cleaning import dedupe_keep_first
 from tillpoint.sources.landing import LANDING_SCHEMA, PURCHASE_COLUMNS, type_purchases
 
+TASKS_PER_DATE = 8
 LINE_KEY = ["source_file", "line_number"]
 
 
@@ -68,9 +69,13 @@ def store_lines(raw: DataFrame, paths: StreamPaths) -> DataFrame:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rest = [c for c in PURCHASE_COLUMNS if c not in LINE_KEY]
-        lines = type_purchases(batch).groupBy(*LINE_KEY).agg(
+        # A date's files are dealt to a few tasks, so that it is stored in a few files, however large the batch.
+        dealt = ["business_date", "_part"]
+        typed = type_purchases(batch).withColumns(
+            {"business_date": business_date(F.col("source_file")), "_part": F.pmod(F.xxhash64("source_file"), F.lit(TASKS_PER_DATE))})
+        lines = typed.repartition(*dealt).groupBy(*LINE_KEY, *dealt).agg(
             F.count(F.lit(1)).alias("deliveries"), F.min(F.struct(*rest)).alias("_row")
-        ).select(*LINE_KEY, "_row.*", "deliveries", business_date(F.col("source_file")).alias("business_date"))
+        ).select(*LINE_KEY, "_row.*", "deliveries", *dealt)
         before = _stored(spark, paths.table, batch_id)
         if before is None:
             marked = lines.withColumn("is_new", F.lit(True))
@@ -79,8 +84,8 @@ def store_lines(raw: DataFrame, paths: StreamPaths) -> DataFrame:
             dates = [r[0] for r in batch.select(business_date(F.col("source_file"))).distinct().collect()]
             seen = before.where(F.col("is_new") & (F.col("business_date").isin(dates) | F.col("business_date").isNull()))
             seen = seen.select(*LINE_KEY, F.lit(False).alias("is_new"))
-            marked = lines.join(seen, LINE_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
-        marked.write.mode("overwrite").partitionBy("business_date").parquet(f"{paths.table}/batch={batch_id}")
+            marked = lines.join(seen, LINE_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True))).repartition(*dealt)
+        marked.drop("_part").write.mode("overwrite").partitionBy("business_date").parquet(f"{paths.table}/batch={batch_id}")
 
     _run(raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
     return spark.read.parquet(paths.table)
@@ -103,21 +108,23 @@ def revenue_by_business_date(raw: DataFrame, paths: StreamPaths) -> DataFrame:
 
 
 def new_customers(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Each customer's first row: the first in landing order (landed_at, source_file, line_number) of the
-    micro-batch that brought the customer. A customer is stored once and never again."""
+    """Each customer's first row in landing order (landed_at, source_file, line_number), in whatever order files arrive.
+
+    A batch stores a customer only if it is new or has an earlier first row than stored so far."""
     spark = raw.sparkSession
 
+    def earliest(stored: DataFrame, name: str) -> DataFrame:
+        return stored.groupBy("customer_id").agg(F.min("_first").alias(name))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = type_purchases(batch).groupBy("customer_id").agg(
-            F.min(F.struct("landed_at", "source_file", "line_number")).alias("_first")
-        )
+        first = earliest(type_purchases(batch).select("customer_id", F.struct("landed_at", "source_file", "line_number").alias("_first")), "_first")
         before = _stored(spark, paths.table, batch_id)
         if before is not None:
-            first = first.join(before.select("customer_id"), "customer_id", "left_anti")
+            first = first.join(earliest(before, "_before"), "customer_id", "left").where("_before is null or _first < _before").drop("_before")
         first.write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}")
 
     _run(raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
-    return spark.read.parquet(paths.table).select(
+    return earliest(spark.read.parquet(paths.table), "_first").select(
         "customer_id",
         F.col("_first.landed_at").alias("first_landed_at"),
         F.col("_first.source_file").alias("first_source_file"),
