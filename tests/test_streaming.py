@@ -160,9 +160,8 @@ def test_lines_delivered_in_any_order_over_a_restart_are_all_kept(spark, scratch
     out = run_in_two_phases(spark, folder, batches, lambda raw: S.ingest(raw, paths))
     assert as_set(out) == as_set(whole(spark, rows).dropDuplicates(["source_file", "line_number"]))
     customers = S.StreamPaths.under(os.path.join(scratch_dir, "customers"))
-    S.new_customers(S.landing_stream(spark, folder + "/*", max_files_per_trigger=1), customers)
-    stored = spark.read.parquet(customers.table)
+    stored = S.new_customers(S.landing_stream(spark, folder + "/*", max_files_per_trigger=1), customers)
     assert stored.count() == stored.select("customer_id").distinct().count() == len({r[3] for r in rows})
     dimension = S.StreamPaths.under(os.path.join(scratch_dir, "dimension"))
-    S.upsert_customer_dimension(S.landing_stream(spark, folder + "/*", max_files_per_trigger=1), dimension)
-    assert spark.read.parquet(f"{dimension.table}/version=5").count() == len({r[3] for r in rows})
+    stored = S.upsert_customer_dimension(S.landing_stream(spark, folder + "/*", max_files_per_trigger=1), dimension)
+    assert stored.count() == len({r[3] for r in rows})

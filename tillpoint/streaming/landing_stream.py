@@ -1,16 +1,17 @@
 """Structured Streaming jobs over the landing folder.
 
-Every job reads the landing files as a stream and writes each micro-batch to a folder of its own, which a
-replay of that batch overwrites. A line counts once however often, late or out of order it is delivered: the
-batch's copies are combined first, and what remains is marked new or not by a join with the lines stored
-earlier for the same business dates. Nothing is forgotten after a time, so no line can come too late.
+Every job reads the landing files as a stream and keeps its state in storage. A line counts once however often,
+late or out of order it is delivered: the batch's copies are combined first, and what remains is marked new or not
+by a join with the lines stored earlier for the same business dates. Nothing is forgotten after a time, so no line
+can come too late. Totals are stored too: each batch adds what its new lines contribute.
 
-Progress lives in a checkpoint folder, so results survive restarts. Each job returns its table read back from
-storage.
+Progress lives in a checkpoint folder that belongs to the stored table, so results survive restarts: a batch that is
+replayed starts from what the batches before it stored. Each job returns its table read back from storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import FREQUENCY_DAYS, age_group_fixed, business_date, yes_no_to_boolean
 from tillpoint.operators.cleaning import dedupe_keep_first
-from tillpoint.sources.landing import LANDING_SCHEMA, PURCHASE_COLUMNS, type_purchases
+from tillpoint.sources.landing import LANDING_SCHEMA, PURCHASE_COLUMNS, PURCHASE_TYPES, type_purchases
+from tillpoint.streaming.stored_state import AppendedRows, KeyedTable, smallest, sums
 
 TASKS_PER_DATE = 8
+CUSTOMER_BUCKETS = 64
 LINE_KEY = ["source_file", "line_number"]
 
 
@@ -53,99 +56,115 @@ def _run(writer, once: bool = True) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _stored(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """What the batches before this one stored, or None for the first one."""
-    return spark.read.parquet(folder).where(F.col("batch") < batch_id) if batch_id else None
-
-
-def store_lines(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Store every line of the landing, typed, and return the stored rows.
+def line_store(spark: SparkSession, root: str, columns: list[str]) -> AppendedRows:
+    """Where a job keeps the lines it has seen, with ``columns`` of their values.
 
     One row for each line and micro-batch that delivered it, with ``deliveries`` (its copies there) and ``is_new``,
-    true for exactly one row of each line. Rows are foldered by batch and business date, so a batch reads back
-    only the dates it touches.
+    true for exactly one row of each line. Rows are foldered by business date, so a batch reads back only the dates
+    it touches.
     """
-    spark = raw.sparkSession
+    types = dict(PURCHASE_TYPES)
+    kept = ", ".join(f"{c} {types[c]}" for c in [*LINE_KEY, *columns])
+    return AppendedRows(spark, root, f"{kept}, deliveries bigint, is_new boolean, business_date date", by="business_date")
+
+
+def store_lines(store: AppendedRows, batch: DataFrame, batch_id: int, columns: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Store a batch's lines. Returns them as stored, and the lines known before of the same business dates."""
+    # A date's files are dealt to a few tasks, so that it is stored in a few files, however large the batch.
+    dealt = ["business_date", "_part"]
+    typed = type_purchases(batch).withColumns(
+        {"business_date": business_date(F.col("source_file")), "_part": F.pmod(F.xxhash64("source_file"), F.lit(TASKS_PER_DATE))})
+    lines = typed.repartition(*dealt).groupBy(*LINE_KEY, *dealt).agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min(F.struct(*columns)).alias("_row")
+    ).select(*LINE_KEY, "_row.*", "deliveries", *dealt)
+    earlier = store.earlier(batch_id)
+    if earlier is None:
+        marked = lines.withColumn("is_new", F.lit(True))
+    else:
+        # At most one row for each day that the batch has files of.
+        dates = [r[0] for r in batch.select(business_date(F.col("source_file"))).distinct().collect()]
+        earlier = earlier.where(F.col("is_new") & (F.col("business_date").isin(dates) | F.col("business_date").isNull()))
+        seen = earlier.select(*LINE_KEY, F.lit(False).alias("is_new"))
+        marked = lines.join(seen, LINE_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True))).repartition(*dealt)
+    return store.append(batch_id, marked.drop("_part")), earlier
+
+
+def ingest(raw: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Every line of the landing once, typed."""
+    columns = [c for c in PURCHASE_COLUMNS if c not in LINE_KEY]
+    store = line_store(raw.sparkSession, paths.table, columns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rest = [c for c in PURCHASE_COLUMNS if c not in LINE_KEY]
-        # A date's files are dealt to a few tasks, so that it is stored in a few files, however large the batch.
-        dealt = ["business_date", "_part"]
-        typed = type_purchases(batch).withColumns(
-            {"business_date": business_date(F.col("source_file")), "_part": F.pmod(F.xxhash64("source_file"), F.lit(TASKS_PER_DATE))})
-        lines = typed.repartition(*dealt).groupBy(*LINE_KEY, *dealt).agg(
-            F.count(F.lit(1)).alias("deliveries"), F.min(F.struct(*rest)).alias("_row")
-        ).select(*LINE_KEY, "_row.*", "deliveries", *dealt)
-        before = _stored(spark, paths.table, batch_id)
-        if before is None:
-            marked = lines.withColumn("is_new", F.lit(True))
-        else:
-            # At most one row for each day that the batch has files of.
-            dates = [r[0] for r in batch.select(business_date(F.col("source_file"))).distinct().collect()]
-            seen = before.where(F.col("is_new") & (F.col("business_date").isin(dates) | F.col("business_date").isNull()))
-            seen = seen.select(*LINE_KEY, F.lit(False).alias("is_new"))
-            marked = lines.join(seen, LINE_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True))).repartition(*dealt)
-        marked.drop("_part").write.mode("overwrite").partitionBy("business_date").parquet(f"{paths.table}/batch={batch_id}")
+        store_lines(store, batch, batch_id, columns)
 
     _run(raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
-    return spark.read.parquet(paths.table)
+    return store.read().where("is_new").select(*PURCHASE_COLUMNS)
 
 
-def ingest(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Every line of the landing once, typed."""
-    return store_lines(raw, paths).where("is_new").select(*PURCHASE_COLUMNS)
+def running_totals(
+    raw: DataFrame, paths: StreamPaths, schema: str, columns: list[str], contribution: Callable[[DataFrame, DataFrame | None], DataFrame]
+) -> DataFrame:
+    """Stored totals per key, to which every batch adds its ``contribution``: rows with the columns of ``schema``
+    (key first), computed from the batch's stored lines and the lines known before of the same dates.
+
+    ``columns`` are the line values it needs; only these are stored with the lines.
+    """
+    spark = raw.sparkSession
+    lines = line_store(spark, f"{paths.table}/lines", columns)
+    totals = KeyedTable(spark, f"{paths.table}/totals", schema, sums, buckets=1)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals.merge(batch_id, contribution(*store_lines(lines, batch, batch_id, columns)))
+
+    _run(raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
+    return totals.read()
 
 
 def revenue_by_business_date(raw: DataFrame, paths: StreamPaths) -> DataFrame:
     """Files, distinct lines and revenue per business date, late files updating their own day."""
-    return store_lines(raw, paths).where("is_new").groupBy("business_date", "source_file").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("purchase_amount").alias("revenue")
-    ).groupBy("business_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("files"),
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-    )
 
+    def contribution(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        files = lines.where("is_new").groupBy("business_date", "source_file").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("purchase_amount").alias("revenue"))
+        if earlier is None:
+            files = files.withColumn("files", F.lit(1))
+        else:
+            # A file whose other lines came in an earlier batch is counted already.
+            known = earlier.select("source_file", F.lit(0).alias("files")).distinct()
+            files = files.join(known, "source_file", "left").withColumn("files", F.coalesce("files", F.lit(1)))
+        return sums(files, ["business_date"], ["files", "lines", "revenue"])
 
-def new_customers(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Each customer's first row in landing order (landed_at, source_file, line_number), in whatever order files arrive.
+    schema = "business_date date, files bigint, lines bigint, revenue decimal(20,2)"
+    return running_totals(raw, paths, schema, ["purchase_amount"], contribution)
 
-    A batch stores a customer only if it is new or has an earlier first row than stored so far."""
-    spark = raw.sparkSession
 
-    def earliest(stored: DataFrame, name: str) -> DataFrame:
-        return stored.groupBy("customer_id").agg(F.min("_first").alias(name))
+def new_customers(raw: DataFrame, paths: StreamPaths, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+    """Each customer's first row in landing order (landed_at, source_file, line_number), in whatever order files arrive."""
+    schema = "customer_id bigint, first_landed_at timestamp, first_source_file string, first_line_number bigint"
+    table = KeyedTable(raw.sparkSession, paths.table, schema, smallest, buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = earliest(type_purchases(batch).select("customer_id", F.struct("landed_at", "source_file", "line_number").alias("_first")), "_first")
-        before = _stored(spark, paths.table, batch_id)
-        if before is not None:
-            first = first.join(earliest(before, "_before"), "customer_id", "left").where("_before is null or _first < _before").drop("_before")
-        first.write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}")
+        rows = type_purchases(batch).select("customer_id", "landed_at", "source_file", "line_number").toDF(*table.columns)
+        table.merge(batch_id, smallest(rows, ["customer_id"], table.columns[1:]))
 
     _run(raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
-    return earliest(spark.read.parquet(paths.table), "_first").select(
-        "customer_id",
-        F.col("_first.landed_at").alias("first_landed_at"),
-        F.col("_first.source_file").alias("first_source_file"),
-        F.col("_first.line_number").cast("bigint").alias("first_line_number"),
-    )
+    return table.read()
 
 
 def kpis_by_season(raw: DataFrame, paths: StreamPaths) -> DataFrame:
     """Distinct lines, revenue, mean order value and missing ratings per season."""
-    per_season = store_lines(raw, paths).where("is_new").groupBy("season").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("purchase_amount").alias("revenue"),
-        F.count_if(F.col("review_rating").isNull()).alias("missing_ratings"),
-    )
-    return per_season.select(
-        "season",
-        F.col("orders").cast("bigint"),
-        F.col("revenue").cast("decimal(20,2)"),
-        (F.col("revenue").cast("double") / F.col("orders").cast("double")).alias("average_order_value"),
-        F.col("missing_ratings").cast("bigint"),
-    )
+
+    def contribution(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return lines.where("is_new").groupBy("season").agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("purchase_amount").alias("revenue"),
+            F.count_if(F.col("review_rating").isNull()).alias("missing_ratings"),
+        )
+
+    schema = "season string, orders bigint, revenue decimal(20,2), missing_ratings bigint"
+    totals = running_totals(raw, paths, schema, ["season", "purchase_amount", "review_rating"], contribution)
+    mean = F.col("revenue").cast("double") / F.col("orders").cast("double")
+    return totals.select("season", "orders", "revenue", mean.alias("average_order_value"), "missing_ratings")
 
 
 VALIDATION_RULES = ["age_range", "missing_rating", "unmapped_frequency", "bad_yes_no", "repeated_delivery"]
@@ -154,20 +173,23 @@ VALIDATION_RULES = ["age_range", "missing_rating", "unmapped_frequency", "bad_ye
 def validation_counts(raw: DataFrame, paths: StreamPaths) -> DataFrame:
     """Running quality counts: rule violations over distinct lines, and repeated deliveries as rows beyond the
     first per line."""
-    rows = store_lines(raw, paths)
     new = F.col("is_new")
     age = F.col("age")
     freq = F.col("frequency_of_purchases")
     yes_no = F.col("subscription_status").isin("Yes", "No") & F.col("discount_applied").isin("Yes", "No")
-    counts = rows.agg(
-        F.count_if(new & ((age < 18) | (age > 120))).alias("age_range"),
-        F.count_if(new & F.col("review_rating").isNull()).alias("missing_rating"),
-        F.count_if(new & (freq.isNull() | ~freq.isin(*FREQUENCY_DAYS))).alias("unmapped_frequency"),
-        F.count_if(new & ~F.coalesce(yes_no, F.lit(False))).alias("bad_yes_no"),
-        (F.coalesce(F.sum("deliveries"), F.lit(0)) - F.count_if(new)).alias("repeated_delivery"),
-    )
-    fields = [F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("violations")) for n in VALIDATION_RULES]
-    return counts.select(F.explode(F.array(*fields)).alias("e")).select("e.*")
+
+    def contribution(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        counts = lines.agg(
+            F.count_if(new & ((age < 18) | (age > 120))).alias("age_range"),
+            F.count_if(new & F.col("review_rating").isNull()).alias("missing_rating"),
+            F.count_if(new & (freq.isNull() | ~freq.isin(*FREQUENCY_DAYS))).alias("unmapped_frequency"),
+            F.count_if(new & ~F.coalesce(yes_no, F.lit(False))).alias("bad_yes_no"),
+            (F.coalesce(F.sum("deliveries"), F.lit(0)) - F.count_if(new)).alias("repeated_delivery"),
+        )
+        return counts.unpivot([], VALIDATION_RULES, "rule", "violations")
+
+    columns = ["age", "review_rating", "frequency_of_purchases", "subscription_status", "discount_applied"]
+    return running_totals(raw, paths, "rule string, violations bigint", columns, contribution)
 
 
 def first_line_dimension(batch: DataFrame) -> DataFrame:
@@ -195,25 +217,20 @@ def merge_customer_dimension(parts: DataFrame) -> DataFrame:
     """Merge first-line rows (from any number of batches, in any order, repeats included): each
     customer keeps the attributes of its earliest line in file order. The merge is a minimum, so it
     does not depend on batch boundaries and a repeated batch changes nothing."""
-    merged = parts.groupBy("customer_id").agg(
-        F.min(F.struct("first_file", "first_line", "age", "age_group", "gender", "subscription_status")).alias("_m")
-    )
-    return merged.select("customer_id", "_m.*")
+    return smallest(parts, ["customer_id"], ["first_file", "first_line", "age", "age_group", "gender", "subscription_status"])
 
 
-def upsert_customer_dimension(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Keep the customer dimension current as landing files arrive. Every micro-batch merges its customers'
-    first lines into the dimension that the batch before it stored and stores the result as a new version,
-    with one row per customer."""
-    spark = raw.sparkSession
+def upsert_customer_dimension(raw: DataFrame, paths: StreamPaths, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+    """Keep the customer dimension current as landing files arrive. Every micro-batch merges its customers' first
+    lines into the stored dimension and rewrites only the buckets that hold them."""
+    schema = (
+        "customer_id bigint, first_file string, first_line bigint, age int, age_group string, gender string, "
+        "subscription_status boolean"
+    )
+    table = KeyedTable(raw.sparkSession, paths.table, schema, smallest, buckets)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parts = first_line_dimension(type_purchases(batch))
-        if batch_id:
-            parts = parts.unionByName(spark.read.parquet(f"{paths.table}/version={batch_id - 1}"))
-        merge_customer_dimension(parts).write.mode("overwrite").parquet(f"{paths.table}/version={batch_id}")
+        table.merge(batch_id, first_line_dimension(type_purchases(batch)))
 
     _run(raw.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(write))
-    versions = spark.read.parquet(paths.table)
-    last = versions.select("version").distinct().agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == last).select(*DIMENSION_COLUMNS)
+    return table.read().select(*DIMENSION_COLUMNS)
