@@ -90,42 +90,69 @@ def apply_selection(df: DataFrame, where: Mapping[str, Sequence] | None, skip: S
     return df.where(selection(where, skip))
 
 
-def conditional_measures() -> dict[str, tuple[str, Column, Column]]:
-    """Ratios whose numerator has a condition of its own: the column it is on, numerator and denominator."""
-    customer = F.struct(F.col("customer_id"))
+# Ratios whose numerator has a condition of its own: the column it is on, numerator and denominator.
+CONDITIONAL_MEASURES = {
+    "promo_sales_ratio": ("discount_applied", "discounted", "revenue"),
+    "repeat_purchase_rate": ("previous_purchases", "repeat_customers", "customers"),
+    "nps_proxy": ("review_rating", "net_promoters", "orders"),
+}
+
+
+def purchase_totals() -> dict[str, Column]:
+    """Totals over purchases that the core measures are made of."""
     rating = F.col("review_rating")
     return {
-        "promo_sales_ratio": (
-            "discount_applied", F.sum(F.when(F.col("discount_applied"), F.col(AMOUNT))), F.sum(AMOUNT)
-        ),
-        "repeat_purchase_rate": (
-            "previous_purchases",
-            F.count_distinct(F.when(F.col("previous_purchases") > 0, customer)),
-            F.count_distinct(customer),
-        ),
-        "nps_proxy": (
-            "review_rating", F.count_if(rating >= 4.0) - F.count_if(rating <= 3.0), F.count(F.lit(1))
-        ),
+        "revenue": F.sum(AMOUNT),
+        "orders": F.count(F.lit(1)),
+        "clv": F.sum("estimated_clv"),
+        "discounted": F.sum(F.when(F.col("discount_applied"), F.col(AMOUNT))),
+        "net_promoters": F.count_if(rating >= 4.0) - F.count_if(rating <= 3.0),
     }
 
 
-def core_aggregates() -> dict[str, Column]:
-    """The eight core measures as aggregate expressions over fact rows.
+def over_customers(totals: Mapping[str, Column]) -> list[Column]:
+    """Aggregates of rows that hold one customer's totals each: customers, those with earlier purchases, and sums."""
+    customers = [F.count(F.lit(1)).alias("customers"), F.count_if("_repeat").alias("repeat_customers")]
+    return customers + [F.sum(t).alias(t) for t in totals]
+
+
+def customer_totals(rows: DataFrame, by: Sequence[str], totals: Mapping[str, Column] | None = None) -> DataFrame:
+    """Distinct customers (null is one), those with earlier purchases, and ``totals`` over purchases per cell of ``by``.
 
-    Distinct customer counts treat a null customer id as one value. Ratios are unrounded doubles; an
-    empty denominator gives 0 for ratios and counts, null for sums.
+    Purchases are first reduced to one row per cell and customer, then to one per cell. So no purchase is copied for
+    a distinct count, and a customer with very many purchases is combined before the shuffle.
     """
-    revenue = F.sum(AMOUNT)
-    rows = F.count(F.lit(1))
-    clv = F.sum("estimated_clv")
+    totals = totals or {}
+    # The customer has a name of its own, since a cell can be a customer too.
+    each = rows.groupBy(*by, F.col("customer_id").alias("_customer")).agg(
+        F.max(F.col("previous_purchases") > 0).alias("_repeat"), *[total.alias(name) for name, total in totals.items()]
+    )
+    return each.groupBy(*by).agg(*over_customers(totals))
+
+
+def cell_totals(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The totals that ``measures`` need per cell of ``by``; customers are counted only if a measure asks for them."""
+    if "repeat_purchase_rate" in measures:
+        return customer_totals(rows, by, purchase_totals())
+    return rows.groupBy(*by).agg(*[total.alias(name) for name, total in purchase_totals().items()])
+
+
+def measure_of_totals(name: str) -> Column:
+    """A core measure as an expression over a cell's totals.
+
+    Ratios are unrounded doubles; an empty denominator gives 0 for ratios and counts, null for sums.
+    """
+    revenue, orders, clv = F.col("revenue"), F.coalesce(F.col("orders"), F.lit(0)), F.col("clv")
+    if name in CONDITIONAL_MEASURES:
+        _, top, bottom = CONDITIONAL_MEASURES[name]
+        return safe_fraction(F.col(top), F.col(bottom))
     return {
         "total_revenue": revenue.cast("decimal(20,2)"),
-        "order_count": rows,
-        "average_order_value": safe_fraction(revenue, rows),
+        "order_count": orders.cast("bigint"),
+        "average_order_value": safe_fraction(revenue, orders),
         "total_clv": clv.cast("decimal(22,2)"),
-        "average_clv": F.try_divide(clv.cast("double"), rows.cast("double")),
-        **{name: safe_fraction(top, bottom) for name, (_, top, bottom) in conditional_measures().items()},
-    }
+        "average_clv": F.try_divide(clv.cast("double"), orders.cast("double")),
+    }[name]
 
 
 def evaluate_measures(
@@ -134,7 +161,7 @@ def evaluate_measures(
     by: Sequence[str] = (),
     where: Mapping[str, Sequence] | None = None,
 ) -> DataFrame:
-    """Evaluate core measures per cell of ``by`` under the selection ``where``, in one aggregate.
+    """Evaluate core measures per cell of ``by`` under the selection ``where``.
 
     A measure's own condition replaces a filter on the same column. So when the discount flag, the earlier
     purchases or the rating is grouped or selected, the numerator of the measure with a condition on it is
@@ -142,22 +169,21 @@ def evaluate_measures(
     """
     where = dict(where or {})
     view = star_view(tables, [*by, *where])
-    aggs = core_aggregates()
-    replaced = {m: p for m, p in conditional_measures().items() if m in measures and p[0] in {*by, *where}}
-    exprs = [(replaced[m][2] if m in replaced else aggs[m]).alias(m) for m in measures]
-    out = apply_selection(view, where).groupBy(*by).agg(*exprs)
+    replaced = {m: p for m, p in CONDITIONAL_MEASURES.items() if m in measures and p[0] in {*by, *where}}
+    totals = cell_totals(apply_selection(view, where), by, measures)
+    out = totals.select(*by, *[(F.col(replaced[m][2]) if m in replaced else measure_of_totals(m)).alias(m) for m in measures])
     for m, (column, numerator, _) in replaced.items():
         others = [c for c in by if c != column]
-        tops = apply_selection(view, where, skip=[column]).groupBy(*others).agg(numerator.alias("_top"))
+        tops = cell_totals(apply_selection(view, where, skip=[column]), others, [m])
         # Without other keys there is one total; the constant pairs it with every cell.
-        tops = tops.select(F.lit(1).alias("_one"), "_top", *[F.col(c).alias(f"_of_{c}") for c in others])
+        tops = tops.select(F.lit(1).alias("_one"), F.col(numerator).alias("_top"), *[F.col(c).alias(f"_of_{c}") for c in others])
         same = F.col("_cell") == F.col("_one")
         for c in others:
             same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
         out = out.withColumn("_cell", F.lit(1)).join(tops, same, "left").withColumn(
             m, safe_fraction(F.col("_top"), F.col(m))
         ).select(*by, *measures)
-    return out.select(*by, *measures)
+    return out
 
 
 def kpi_by_category_season(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -186,12 +212,7 @@ def promo_ratio_filter_replacement(fact: DataFrame) -> DataFrame:
 
 def repeat_purchase_rate_by(tables: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
     """Distinct customers, those with earlier purchases, and their share, per cell of ``by``."""
-    view = star_view(tables, by)
-    customer = F.struct(F.col("customer_id"))
-    g = view.groupBy(*by).agg(
-        F.count_distinct(customer).alias("customers"),
-        F.count_distinct(F.when(F.col("previous_purchases") > 0, customer)).alias("repeat_customers"),
-    )
+    g = customer_totals(star_view(tables, by), by)
     return g.withColumn("repeat_purchase_rate", safe_fraction(F.col("repeat_customers"), F.col("customers")))
 
 
@@ -278,7 +299,7 @@ def sales_target_status(
 def _label_part(col: str, filtered: bool, all_label: str) -> Column:
     if not filtered:
         return F.lit(all_label)
-    return F.when(F.count_distinct(F.col(col)) == 1, F.max(F.col(col))).otherwise(F.lit(""))
+    return F.when(F.min(col) == F.max(col), F.max(col)).otherwise(F.lit(""))
 
 
 def selection_label(
@@ -322,42 +343,14 @@ def kpi_by_customer_attributes(
     (partial sums combined map-side, which collapses the hot guest account in every task); only those
     rows are joined to the customer dimension, one row per customer on each side, and rolled up to the
     cells. Facts with a null or unknown customer fall into the null cell; a null customer id counts as
-    one distinct customer, as in :func:`core_aggregates`.
+    one distinct customer, as in :func:`customer_totals`.
     """
     unknown = [c for c in by if c not in CUSTOMER_ATTRIBUTES]
     if unknown:
         raise ValueError(f"not customer attributes: {unknown}")
-    rating = F.col("review_rating")
+    totals = purchase_totals()
     per_customer = tables["fact_purchases"].groupBy("customer_id").agg(
-        F.sum(AMOUNT).alias("_revenue"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.when(F.col("discount_applied"), F.col(AMOUNT))).alias("_discounted"),
-        F.sum("estimated_clv").alias("_clv"),
-        F.count_if(rating >= 4.0).alias("_promoters"),
-        F.count_if(rating <= 3.0).alias("_detractors"),
-        F.max(F.col("previous_purchases") > 0).alias("_repeat"),
-    )
-    customers = tables["dim_customers"].select("customer_id", *by)
-    joined = per_customer.join(customers, "customer_id", "left")
-    g = joined.groupBy(*by).agg(
-        F.sum("_revenue").alias("_revenue"),
-        F.sum("_rows").alias("_rows"),
-        F.sum("_discounted").alias("_discounted"),
-        F.sum("_clv").alias("_clv"),
-        F.sum("_promoters").alias("_promoters"),
-        F.sum("_detractors").alias("_detractors"),
-        F.count(F.lit(1)).alias("_customers"),
-        F.count_if(F.col("_repeat")).alias("_repeaters"),
-    )
-    revenue, rows = F.col("_revenue"), F.col("_rows")
-    return g.select(
-        *by,
-        revenue.cast("decimal(20,2)").alias("total_revenue"),
-        rows.cast("bigint").alias("order_count"),
-        safe_fraction(revenue, rows).alias("average_order_value"),
-        safe_fraction(F.col("_discounted"), revenue).alias("promo_sales_ratio"),
-        F.col("_clv").cast("decimal(22,2)").alias("total_clv"),
-        F.try_divide(F.col("_clv").cast("double"), rows.cast("double")).alias("average_clv"),
-        safe_fraction(F.col("_repeaters"), F.col("_customers")).alias("repeat_purchase_rate"),
-        safe_fraction(F.col("_promoters") - F.col("_detractors"), rows).alias("nps_proxy"),
+        F.max(F.col("previous_purchases") > 0).alias("_repeat"), *[total.alias(name) for name, total in totals.items()]
     )
+    cells = per_customer.join(tables["dim_customers"].select("customer_id", *by), "customer_id", "left").groupBy(*by)
+    return cells.agg(*over_customers(totals)).select(*by, *[measure_of_totals(m).alias(m) for m in CORE_MEASURES])

@@ -22,7 +22,6 @@ from tillpoint.operators.cleaning import dedupe_keep_first
 from tillpoint.sources.landing import LANDING_SCHEMA, PURCHASE_COLUMNS, PURCHASE_TYPES, type_purchases
 from tillpoint.streaming.stored_state import AppendedRows, KeyedTable, smallest, sums
 
-TASKS_PER_DATE = 8
 CUSTOMER_BUCKETS = 64
 LINE_KEY = ["source_file", "line_number"]
 
@@ -60,8 +59,8 @@ def line_store(spark: SparkSession, root: str, columns: list[str]) -> AppendedRo
     """Where a job keeps the lines it has seen, with ``columns`` of their values.
 
     One row for each line and micro-batch that delivered it, with ``deliveries`` (its copies there) and ``is_new``,
-    true for exactly one row of each line. Rows are foldered by business date, so a batch reads back only the dates
-    it touches.
+    true for exactly one row of each line. Rows are sorted by business date, so a batch reads back little more than
+    the dates it touches.
     """
     types = dict(PURCHASE_TYPES)
     kept = ", ".join(f"{c} {types[c]}" for c in [*LINE_KEY, *columns])
@@ -70,13 +69,9 @@ def line_store(spark: SparkSession, root: str, columns: list[str]) -> AppendedRo
 
 def store_lines(store: AppendedRows, batch: DataFrame, batch_id: int, columns: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """Store a batch's lines. Returns them as stored, and the lines known before of the same business dates."""
-    # A date's files are dealt to a few tasks, so that it is stored in a few files, however large the batch.
-    dealt = ["business_date", "_part"]
-    typed = type_purchases(batch).withColumns(
-        {"business_date": business_date(F.col("source_file")), "_part": F.pmod(F.xxhash64("source_file"), F.lit(TASKS_PER_DATE))})
-    lines = typed.repartition(*dealt).groupBy(*LINE_KEY, *dealt).agg(
+    lines = type_purchases(batch).groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("deliveries"), F.min(F.struct(*columns)).alias("_row")
-    ).select(*LINE_KEY, "_row.*", "deliveries", *dealt)
+    ).select(*LINE_KEY, "_row.*", "deliveries", business_date(F.col("source_file")).alias("business_date"))
     earlier = store.earlier(batch_id)
     if earlier is None:
         marked = lines.withColumn("is_new", F.lit(True))
@@ -85,8 +80,8 @@ def store_lines(store: AppendedRows, batch: DataFrame, batch_id: int, columns: l
         dates = [r[0] for r in batch.select(business_date(F.col("source_file"))).distinct().collect()]
         earlier = earlier.where(F.col("is_new") & (F.col("business_date").isin(dates) | F.col("business_date").isNull()))
         seen = earlier.select(*LINE_KEY, F.lit(False).alias("is_new"))
-        marked = lines.join(seen, LINE_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True))).repartition(*dealt)
-    return store.append(batch_id, marked.drop("_part")), earlier
+        marked = lines.join(seen, LINE_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
+    return store.append(batch_id, marked), earlier
 
 
 def ingest(raw: DataFrame, paths: StreamPaths) -> DataFrame:

@@ -59,7 +59,8 @@ class CommittedFolders:
 
 
 class AppendedRows:
-    """Rows that batches append, foldered by ``by``. ``schema`` is the DDL of all columns, ``by`` included."""
+    """Rows that batches append, sorted by ``by`` so that a filter on it skips most of what is stored. ``schema`` is
+    the DDL of all columns."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, by: str):
         self.folders = CommittedFolders(spark, root)
@@ -77,7 +78,7 @@ class AppendedRows:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
         folder = self.folders.new_folder(batch_id)
-        rows.write.partitionBy(self.by).parquet(f"{self.folders.root}/{folder}")
+        rows.sortWithinPartitions(self.by).write.parquet(f"{self.folders.root}/{folder}")
         self.folders.commit(batch_id, [batch_id], folder)
         return self._read([folder])
 
