@@ -28,12 +28,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     Rows are told apart by a number of their own, stored so that it stays, since a ``doc_id`` may be null or repeated.
     """
     folder = new_folder(spark, "numbered-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
+    kept = rows.select("row", "document.doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
