@@ -15,34 +15,41 @@ from __future__ import annotations
 import math
 import random
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.llm.files import new_folder
+from tillpoint.llm.words import ship_package
+
 BLOCKS = 256
 MOST_PASSES = 2.0
 STEPS = 60
 
 
-def tempered_weights(tokens: list[int], exponent: float) -> list[float]:
-    total = sum(tokens)
+def tempered_weights(tokens: list[float], exponent: float, counts: list[int] | None = None) -> list[float]:
+    """The weight of one source for each entry of ``tokens``; ``counts`` tells how many sources have that size."""
+    counts = counts or [1] * len(tokens)
+    total = sum(t * n for t, n in zip(tokens, counts))
     raw = [(t / total) ** exponent if t else 0.0 for t in tokens]
-    return [w / sum(raw) for w in raw]
+    whole = sum(w * n for w, n in zip(raw, counts))
+    return [w / whole for w in raw]
 
 
-def entropy(weights: list[float]) -> float:
-    return -sum(w * math.log(w) for w in weights if w)
+def entropy(weights: list[float], counts: list[int] | None = None) -> float:
+    return -sum(n * w * math.log(w) for w, n in zip(weights, counts or [1] * len(weights)) if w)
 
 
-def find_exponent(tokens: list[int], budget: float | None = None, most_passes: float = MOST_PASSES,
-                  target_entropy: float | None = None) -> float:
+def find_exponent(tokens: list[float], budget: float | None = None, most_passes: float = MOST_PASSES,
+                  target_entropy: float | None = None, counts: list[int] | None = None) -> float:
     """The smallest exponent in [0, 1] at which no source goes more than ``most_passes`` times and, if given, the
     entropy is at most ``target_entropy``. Without a ``budget`` every source goes once at least."""
 
     def fits(exponent: float) -> bool:
-        weights = tempered_weights(tokens, exponent)
+        weights = tempered_weights(tokens, exponent, counts)
         passes = [w / t for w, t in zip(weights, tokens) if t]
         size = budget if budget is not None else 1 / min(passes)
-        return max(passes) * size <= most_passes and (target_entropy is None or entropy(weights) <= target_entropy)
+        return max(passes) * size <= most_passes and (target_entropy is None or entropy(weights, counts) <= target_entropy)
 
     if fits(0.0):
         return 0.0
@@ -77,24 +84,43 @@ def mix_sources(docs: DataFrame, budget: int | None = None, most_passes: float =
     Size is counted in words. Without a ``budget`` (in words) the smallest one is taken that leaves no document
     out, so sources only gain. Documents with a null source are a source of their own, sources without a word go
     once, repeated rows are documents of their own, an empty table gives no rows. Columns of the names above are
-    replaced.
+    replaced. There may be any number of sources: the plan is a stored table, made source by source.
     """
-    size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), "[ \\t-\\r]+"), ""))
-    own = [c for c in docs.columns if c not in ("mix_pass", "mix_weight", "mix_position")]
-    draw = F.xxhash64("doc_id", F.lit(seed))
+    spark = docs.sparkSession
+    ship_package(spark.sparkContext)
+    folder = new_folder(spark, "mixture")
+    own = [F.col(f"document.`{c}`") for c in docs.columns if c not in ("mix_pass", "mix_weight", "mix_position")]
+    docs = docs.alias("document")
+    source = F.col("document.source").cast("string")
+    size = F.size(F.array_remove(F.split(F.coalesce("document.text", F.lit("")), "[ \\t-\\r]+"), ""))
+    draw = F.xxhash64("document.doc_id", "document.text", F.lit(seed))
     block = F.pmod(draw, F.lit(BLOCKS)).cast("int")
-    sources: dict[str | None, dict[int, int]] = {}
-    # At most BLOCKS rows for each source.
-    for row in docs.groupBy(F.col("source").cast("string"), block).agg(F.sum(size)).collect():
-        sources.setdefault(row[0], {})[row[1]] = row[2]
-    names = sorted(sources, key=lambda s: (s is None, s))
-    tokens = [sum(sources[s].values()) for s in names]
-    weights = tempered_weights(tokens, find_exponent(tokens, budget, most_passes, target_entropy)) if sum(tokens) else [0.0] * len(names)
-    wanted = budget if budget is not None else max([t / w for t, w in zip(tokens, weights) if t], default=0)
-    plan = [(s, b, turn, w, start, end) for s, w in zip(names, weights)
-            for turn, b, start, end in plan_passes(sources[s], w * wanted * (1 + 1e-9), f"{seed}/{s}")]
-    turns = F.broadcast(docs.sparkSession.createDataFrame(
-        plan, "_source string, _block int, mix_pass int, mix_weight double, _start double, _end double"))
-    due = docs.select(*own).join(turns, F.col("source").cast("string").eqNullSafe(F.col("_source")) & (block == F.col("_block")))
-    inside = F.pmod(F.xxhash64(draw, "mix_pass"), F.lit(1 << 30)) / (1 << 30)
-    return due.select(*own, "mix_pass", "mix_weight", (F.col("_start") + inside * (F.col("_end") - F.col("_start"))).alias("mix_position"))
+    docs.groupBy(source.alias("source"), block.alias("block")).agg(F.sum(size).alias("tokens")).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    sizes = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
+    # Sources whose sizes differ by less than a thousandth share a row, so there are some ten thousand at most.
+    alike = sizes.groupBy(F.floor(F.log("tokens") * 1000)).agg(F.avg("tokens").alias("tokens"), F.count(F.lit(1)).alias("n")).collect()
+    exponent, total, whole, wanted = 0.0, 1, 1.0, 0.0
+    if alike:
+        exponent = find_exponent([r.tokens for r in alike], budget, most_passes, target_entropy, [r.n for r in alike])
+        total = sizes.agg(F.sum("tokens")).first()[0]
+        raised = F.pow(F.col("tokens") / total, F.lit(exponent))
+        whole, most = sizes.agg(F.sum(raised), F.max(F.col("tokens") / raised)).first()
+        wanted = budget if budget is not None else most * whole
+
+    def plan(rows: pd.DataFrame) -> pd.DataFrame:
+        name, tokens = rows["source"].iloc[0], int(rows["tokens"].sum())
+        weight = (tokens / total) ** exponent / whole if tokens else 0.0
+        sizes = dict(zip(rows["block"].tolist(), rows["tokens"].tolist()))
+        turns = plan_passes(sizes, weight * wanted * (1 + 1e-9), f"{seed}/{name}")
+        found = pd.DataFrame(turns, columns=["mix_pass", "block", "start", "end"])
+        return found.assign(source=name, mix_weight=weight)[["source", "block", "mix_pass", "mix_weight", "start", "end"]]
+
+    # At most BLOCKS rows for each source meet in one task.
+    blocks.groupBy("source").applyInPandas(
+        plan, "source string, block int, mix_pass int, mix_weight double, start double, end double").write.parquet(f"{folder}/turns")
+    turns = spark.read.parquet(f"{folder}/turns").alias("turn")
+    due = docs.join(turns, source.eqNullSafe(F.col("turn.source")) & (block == F.col("turn.block")))
+    inside = F.pmod(F.xxhash64(draw, "turn.mix_pass"), F.lit(1 << 30)) / (1 << 30)
+    position = F.col("turn.start") + inside * (F.col("turn.end") - F.col("turn.start"))
+    return due.select(*own, "turn.mix_pass", "turn.mix_weight", position.alias("mix_position"))

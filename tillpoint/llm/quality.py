@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint.llm.files import new_folder
 from tillpoint.llm.words import map_batches, slices, split_words, text_bytes
 
 WINDOW = 5
@@ -100,25 +101,35 @@ def keep_good(docs: DataFrame, with_text: bool = False) -> DataFrame:
     ``kept``: not ``base_failed``, and word length, symbols per word and share of repeated lines all within
     three interquartile ranges of the middle half of the documents with the same ``lang`` and ``source``.
     The middle half comes from documents that passed the base rules. Null languages or sources form groups of
-    their own, repeated rows are judged alike, an empty table gives no rows.
+    their own, repeated rows are judged alike, an empty table gives no rows. Columns named like a result are
+    replaced.
     """
     words = F.greatest("n_words", F.lit(1))
     values = {
         "word_length": F.col("word_chars") / words, "symbols_per_word": F.col("n_symbols") / words,
         "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))}
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    measured = measure(docs, with_text).withColumn("base_failed", failed)
-    sketches = measure(docs.select("lang", "source", "text")).withColumn("base_failed", failed).where("not base_failed").groupBy("lang", "source").agg(
+    if with_text:
+        # Whole texts take more room than measuring them a second time takes work.
+        measured, judged = measure(docs, with_text), measure(docs.select("lang", "source", "text"))
+    else:
+        folder = new_folder(docs.sparkSession, "text-measures")
+        measure(docs).write.parquet(f"{folder}/rows")
+        measured = judged = docs.sparkSession.read.parquet(f"{folder}/rows")
+    sketches = judged.where(~failed).groupBy("lang", "source").agg(
         *[F.kll_sketch_agg_double(value.cast("double")).alias(name) for name, value in values.items()])
     fences = []
     for name, spread in MEASURES.items():
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
         room = FENCE * F.greatest(high - low, F.lit(spread))
         fences.append(F.struct((low - room).alias("low"), (high + room).alias("high")).alias(name))
-    groups = sketches.select(F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"), F.struct(*fences).alias("fence"))
+    groups = sketches.select("lang", "source", F.struct(*fences).alias("fence")).alias("of_group")
     inside = F.lit(True)
     for name, value in values.items():
-        inside &= value.between(F.col(f"fence.{name}.low"), F.col(f"fence.{name}.high"))
-    same = F.col("lang").eqNullSafe(F.col("fence_lang")) & F.col("source").eqNullSafe(F.col("fence_source"))
-    return measured.join(groups, same, "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop(
-        "fence_lang", "fence_source", "fence")
+        inside &= value.between(F.col(f"of_group.fence.{name}.low"), F.col(f"of_group.fence.{name}.high"))
+    same = F.lit(True)
+    for key in ("lang", "source"):
+        same &= F.col(f"document.{key}").eqNullSafe(F.col(f"of_group.{key}"))
+    own = [F.col(f"document.`{c}`") for c in measured.columns if c not in ("base_failed", "kept")]
+    return measured.alias("document").join(groups, same, "left").select(
+        *own, failed.alias("base_failed"), (~failed & F.coalesce(inside, F.lit(False))).alias("kept"))

@@ -104,10 +104,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], listed: Data
     shared_dir(spark)
     host, path = host_and_path(F.col("url"))
     lengths = F.array(*[F.lit(n) for n in sorted({len(p) for _, _, p in rules})] or [F.lit(0)])
-    domains = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> array_join(slice(split(host, '[.]'), i, 9999), '.'))")
+    # Only endings as long as a listed name can be listed, so that a host of very many parts has few to look up.
+    longest_listed = listed.agg(F.max(F.length("host"))).first()[0] or 0
+    reach = max([longest_listed, *(len(h) for _, h, _ in rules)])
+    ending = F.right("host", F.lit(reach + 1))
+    whole_parts = F.when(F.length("host") <= reach, F.col("host")).when(ending.contains("."), F.regexp_replace(ending, "^[^.]*[.]", ""))
+    domains = F.expr("transform(sequence(1, size(split(ending, '[.]'))), i -> array_join(slice(split(ending, '[.]'), i, size(split(ending, '[.]'))), '.'))")
     rule_names = F.flatten(F.transform(F.col("domains"), lambda d: F.transform(
         F.filter(lengths, lambda n: n <= F.length("path")), lambda n: F.concat(d, F.left(F.col("path"), n)))))
-    places = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("domains", domains).withColumn("names", rule_names)
+    places = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
+        "ending", F.coalesce(whole_parts, F.lit(""))).withColumn("domains", domains).withColumn("names", rule_names)
     keys = F.concat(F.transform("names", lambda k: F.concat(F.lit("allow "), k)), F.transform("names", lambda k: F.concat(F.lit("block "), k)),
                     F.transform("domains", lambda d: F.concat(F.lit("listed "), d)))
     asked = places.select("page_id", "host", "path", keys.alias("keys"))
