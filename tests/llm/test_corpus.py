@@ -269,6 +269,36 @@ AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
 }
 
 
+LATER = "as published by\n    the Free Software Foundation; either version {} of the License, or\n    (at your option) any later version.\n"
+NOTICES |= {
+    "GPL-2.0-only": """    This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License version 2 as
+    published by the Free Software Foundation.
+""",
+    "LGPL-2.1-or-later": """    This library is free software; you can redistribute it and/or
+    modify it under the terms of the GNU Lesser General Public
+    License """ + LATER.format("2.1"),
+    "AGPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU Affero General Public License """ + LATER.format(3),
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+""",
+}
+
+
+def test_licence_tags_in_code(spark):
+    # Made up: tags above code that starts in lower case, an older name, a plus sign, an unknown name and a mere mention.
+    texts = {
+        "// SPDX-License-Identifier: MIT\n#include <stdio.h>": ["MIT"], "x = 1\n# SPDX-License-Identifier: Apache-2.0\nimport os": ["Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0 */\nint x;": ["GPL-2.0-only"], "/* SPDX-License-Identifier: GPL-2.0+ */\nint x;": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: Nothing-1.0\nimport os": [], "the SPDX-License-Identifier names a licence like MIT": [],
+    }
+    rows = licences.recognise_licences(spark.createDataFrame([(text, text) for text in texts], "doc_id string, text string")).collect()
+    assert {r.doc_id: r.licences for r in rows} == texts
+
+
 def test_published_notices_are_recognised_whole(spark):
     commented = {name: "/*\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */\nint x;" for name, text in NOTICES.items()}
     rows = [(name, text) for texts in (NOTICES, commented) for name, text in texts.items()]

@@ -11,9 +11,25 @@ The sentences and rules are parameters; those below cover the notices found most
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Names that stand alone in a line such as "SPDX-License-Identifier: MIT".
+TAGGED = [
+    "MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later", "MPL-2.0",
+    "Unlicense", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0",
+]
+
+
+def tag_forms(name: str) -> list[str]:
+    """A tag line with this name, normalised. The older names of the GNU licences leave out "only"."""
+    plain = re.sub("[^a-z0-9]+", " ", f"SPDX-License-Identifier: {name}".lower())
+    return [plain, plain.removesuffix(" only")] if plain.endswith(" only") else [plain]
+
+
 # Identifier: the sentences it stands for, normalised (lower case, runs of other characters than letters and
 # digits as one space). A version number is part of the sentence.
 SENTENCES = {
@@ -30,6 +46,14 @@ SENTENCES = {
     "gpl-2-name": ["licensed under the gnu general public license version 2", "gnu general public license version 2", "this work is licensed under the gnu general public license version 2"],
     "gpl-3-or-later": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
     "gpl-2-or-later": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"],
+    "gpl-2-only": ["this program is free software you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published by the free software foundation",
+                   "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2 of the license",
+                   "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2"],
+    "lgpl-2.1-or-later": ["this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version"],
+    "lgpl-3-or-later": ["this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+                        "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
+    "agpl-3-or-later": ["this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"],
@@ -40,6 +64,7 @@ SENTENCES = {
     "cc-by-sa-4": ["licensed under cc by sa 4 0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"],
     "cc-by-nc-4": ["licensed under cc by nc 4 0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"],
     "reserved": ["all rights reserved"],
+    **{f"tag-{name}": tag_forms(name) for name in TAGGED},
 }
 
 # Licence, and the identifiers that follow one another in it. Tried from the top.
@@ -55,6 +80,11 @@ RULES = [
     ("Apache-2.0", ["apache-2-name"]),
     ("GPL-3.0-or-later", ["gpl-3-or-later"]),
     ("GPL-2.0-or-later", ["gpl-2-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-or-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-or-later"]),
+    ("Unlicense", ["unlicense"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
     ("GPL-3.0-only", ["gpl-3-name"]),
     ("GPL-2.0-only", ["gpl-2-name"]),
     ("MIT", ["mit-name"]),
@@ -64,14 +94,19 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("all rights reserved", ["reserved"]),
+    *((name, [f"tag-{name}"]) for name in TAGGED),
 ]
 
 
 def normalised(text: Column) -> Column:
     """Letters a–z and digits of a text in lower case, with ``|`` for every gap where a sentence may end and a space
     for every other one. It may end at ``.``, ``!``, ``?``, ``:`` or ``;`` before white space, and at the end of a
-    line before one that starts with a capital or has no letters or digits. Comment marks before a line do not count."""
-    ends = F.regexp_replace(F.translate(text, "|", " "), r"[.!?:;]+(?=\s|$)|\n(?=[^\p{L}\p{N}\n]*(?:\n|\p{Lu}|$))", "|")
+    line before one that starts with a capital or has no letters or digits. Comment marks before a line do not count.
+    An ``SPDX-License-Identifier`` always fills the rest of its line; a ``+`` after its name means "or later"."""
+    text = F.translate(text, "|", " ")
+    tagged = F.regexp_replace(F.regexp_replace(text, r"(SPDX-License-Identifier:[ \t]*[\w.-]+)\+", "$1-or-later"), r"(SPDX-License-Identifier:[^\n]*)", "|$1|")
+    text = F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), tagged).otherwise(text)
+    ends = F.regexp_replace(text, r"[.!?:;]+(?=\s|$)|\n(?=[^\p{L}\p{N}\n]*(?:\n|\p{Lu}|$))", "|")
     return F.regexp_replace(F.regexp_replace(F.lower(ends), "[^a-z0-9|]+", " "), r" ?\|[ |]*", "|")
 
 
