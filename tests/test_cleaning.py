@@ -195,6 +195,13 @@ def test_median_paths_agree(spark):
     assert c.median_of_counts([(4.1, 1), (4.2, 1)]) == 0.5 * 4.1 + 0.5 * 4.2
 
 
+@pytest.mark.parametrize("values, median", [([3.0, 1.0, None, 1.0], 1.0), ([4.0, 1.0, 2.0, 2.5, None], 2.25), ([2.0, 2.0, 5.0, 5.0, None], 3.5), ([None], None)])
+def test_overall_median_fills_what_is_missing(spark, values, median):
+    df = spark.createDataFrame([(v,) for v in values], "review_rating double").repartition(3)
+    got = [r.review_rating for r in cleaning.impute_global_median(df).collect()]
+    assert sorted(got, key=str) == sorted([median if v is None else v for v in values], key=str)
+
+
 def _rules_both_ways(df):
     """The four rules counted on the filled rows, and from the counted (category, rating) pairs."""
     direct = cleaning.validation_counts(cleaning.impute_review_rating(df))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions import columns as C
 from tillpoint.functions.names import normalized_names
+from tillpoint.operators.ordering import global_running_sum
 from tillpoint.session import shared_dir
 
 log = logging.getLogger(__name__)
@@ -100,11 +101,20 @@ def impute_group_median(df: DataFrame, col: str = RATING, by: str = "category")
 
 
 def impute_global_median(df: DataFrame, col: str = RATING) -> DataFrame:
-    """Fill what is still null with the exact median of the column as it now stands."""
-    overall = df.agg(F.median(col).alias("m")).first()["m"]
-    if overall is None:
+    """Fill what is still null with the exact median of the column as it now stands.
+
+    Values are counted and the counts accumulated through range partitions, so no task holds all values; only the one
+    or two values in the middle are collected.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    upto = global_running_sum(counts, ["v"], "n", "upto", result_type="bigint")
+    total = upto.agg(F.max("upto")).first()[0]
+    if total is None:
         return df
-    return df.withColumn(col, F.coalesce(F.col(col), F.lit(float(overall))))
+    low, high = (total - 1) // 2, total // 2
+    middle = upto.where((F.col("upto") > low) & (F.col("upto") - F.col("n") <= high)).agg(F.min("v"), F.max("v")).first()
+    overall = middle[0] if low == high else 0.5 * middle[0] + 0.5 * middle[1]
+    return df.withColumn(col, F.coalesce(F.col(col), F.lit(overall)))
 
 
 def fill_medians(counts: list) -> tuple[dict, float | None]:
