@@ -158,3 +158,18 @@ def test_views_answer_sql_like_the_dataframes(spark, capsys):
     plan = capsys.readouterr().out
     assert "PushedFilters: [IsNotNull(season), EqualTo(season,Summer)]" in plan
     assert "ReadSchema: struct<purchase_id:bigint,season:string>" in plan
+
+
+def test_lines_of_several_exports_are_numbered_without_a_shuffle(spark, scratch_dir, capsys):
+    # Made-up exports of three, one and two lines.
+    for name, count in (("a", 3), ("b", 1), ("c", 2)):
+        os.makedirs(os.path.join(scratch_dir, "landing", name))
+        with open(os.path.join(scratch_dir, "landing", name, "x.csv"), "w") as fh:
+            fh.write("Customer ID,Age\n" + "".join(f"{i},30\n" for i in range(1, count + 1)))
+    df = read_purchases_csv(spark, os.path.join(scratch_dir, "landing"))
+    found = sorted((r.source_file, r.line_number, r.customer_id) for r in df.collect())
+    assert found == [(f"landing/{name}/x.csv", i, i) for name, count in (("a", 3), ("b", 1), ("c", 2)) for i in range(1, count + 1)]
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
