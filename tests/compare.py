@@ -56,3 +56,12 @@ def assert_same(df, sql: str, tables_dir: str) -> None:
     assert len(s) == len(d), f"row counts differ: spark {len(s)} vs duckdb {len(d)}"
     diffs = [(a, b) for a, b in zip(s, d) if a != b]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
+
+
+def steps_before_shuffle(df, capsys) -> str:
+    """The physical plan's steps that run before rows are dealt out by file and line."""
+    capsys.readouterr()
+    df.explain()
+    before = capsys.readouterr().out.rpartition("Exchange hashpartitioning(source_file")
+    assert before[1], "no shuffle by file and line"
+    return before[2]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillpoint.sources.landing import LANDING_SCHEMA, type_purchases
 from tillpoint.streaming import landing_stream as S
 
-from .compare import normalize
+from .compare import normalize, steps_before_shuffle
 
 
 def landing_rows():
@@ -165,3 +165,10 @@ def test_lines_delivered_in_any_order_over_a_restart_are_all_kept(spark, scratch
     dimension = S.StreamPaths.under(os.path.join(scratch_dir, "dimension"))
     stored = S.upsert_customer_dimension(S.landing_stream(spark, folder + "/*", max_files_per_trigger=1), dimension)
     assert stored.count() == len({r[3] for r in rows})
+
+
+def test_lines_are_not_sorted_or_combined_before_the_shuffle(spark, capsys):
+    lines = S.distinct_lines(spark.createDataFrame(landing_rows(), LANDING_SCHEMA), ["season", "purchase_amount"])
+    before = steps_before_shuffle(lines, capsys)
+    assert "Sort" not in before and "Aggregate" not in before
+    assert lines.count() == 24 and lines.where("deliveries = 2").count() == 2

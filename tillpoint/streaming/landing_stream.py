@@ -67,11 +67,21 @@ def line_store(spark: SparkSession, root: str, columns: list[str]) -> AppendedRo
     return AppendedRows(spark, root, f"{kept}, deliveries bigint, is_new boolean, business_date date", by="business_date")
 
 
-def store_lines(store: AppendedRows, batch: DataFrame, batch_id: int, columns: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Store a batch's lines. Returns them as stored, and the lines known before of the same business dates."""
-    lines = type_purchases(batch).groupBy(*LINE_KEY).agg(
+def distinct_lines(batch: DataFrame, columns: list[str]) -> DataFrame:
+    """A batch's lines once each, typed, with ``columns`` and the number of ``deliveries``.
+
+    Few lines have copies, so combining them before the shuffle would only sort whole input files in memory. Lines are
+    dealt out by their key first, and each task sorts its share.
+    """
+    dealt = type_purchases(batch).select(*LINE_KEY, *columns).repartition(*LINE_KEY)
+    return dealt.groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("deliveries"), F.min(F.struct(*columns)).alias("_row")
     ).select(*LINE_KEY, "_row.*", "deliveries", business_date(F.col("source_file")).alias("business_date"))
+
+
+def store_lines(store: AppendedRows, batch: DataFrame, batch_id: int, columns: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Store a batch's lines. Returns them as stored, and the lines known before of the same business dates."""
+    lines = distinct_lines(batch, columns)
     earlier = store.earlier(batch_id)
     if earlier is None:
         marked = lines.withColumn("is_new", F.lit(True))
