@@ -229,3 +229,16 @@ def test_rules_from_counts_on_landing(spark, scale):
     typed = read_purchases(spark, os.path.join(data_root(), scale, "purchase_records.parquet"))
     direct, counted = _rules_both_ways(typed)
     assert counted == direct
+
+
+def test_rows_that_are_no_first_position_are_dropped_where_they_are_read(spark):
+    lines = spark.range(50_000).select((F.col("id") % 2_500).alias("customer_id"), F.concat(F.lit("f"), F.floor(F.col("id") / 100)).alias("source_file"),
+                                       (F.col("id") % 100).alias("line_number"), F.col("id").alias("value"))
+    firsts = cleaning.first_positions(lines, ["customer_id"])
+    near = cleaning.possibly_among(lines, firsts, 50_000)
+    assert near.join(firsts, ["customer_id", "source_file", "line_number"], "left_semi").count() == 2_500
+    assert near.count() < 2 * 2_500
+    filtered, plain = cleaning.dedupe_keep_first(lines, rows=50_000), cleaning.dedupe_keep_first(lines)
+    assert sorted(filtered.collect()) == sorted(plain.collect())
+    # A wrong size only lets more rows through.
+    assert sorted(cleaning.dedupe_keep_first(lines, rows=0).collect()) == sorted(plain.collect())

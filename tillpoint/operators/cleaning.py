@@ -166,15 +166,42 @@ def first_positions(df: DataFrame, keys: list[str]) -> DataFrame:
     return first.select(*keys, "_f.source_file", "_f.line_number")
 
 
-def dedupe_keep_first(df: DataFrame, key: str = "customer_id") -> DataFrame:
+# One bitmap covers this many slots; Spark's bitmap functions fix the number.
+_BITMAP_SLOTS = 32_768
+# Bitmaps take at most 32 MB together. Beyond that they drop fewer rows, never wrong ones.
+_MOST_BITMAPS = 8_192
+
+
+def possibly_among(df: DataFrame, positions: DataFrame, rows: int) -> DataFrame:
+    """The rows of ``df`` whose file and line may be in ``positions``: all that are, and few others.
+
+    Every position sets one bit, chosen by its hash, in bitmaps that are sent to all tasks. Rows that miss a set bit are
+    dropped where they are read, so a join that follows shuffles little more than its matches. ``rows`` is about the size
+    of ``df`` and sets the number of bits.
+    """
+    bitmaps = min(-(-2 * rows // _BITMAP_SLOTS) + 1, _MOST_BITMAPS)
+    slot = F.pmod(F.xxhash64("source_file", "line_number"), F.lit(bitmaps * _BITMAP_SLOTS))
+    number, bit = F.floor(slot / _BITMAP_SLOTS).cast("int"), slot % _BITMAP_SLOTS
+    marks = positions.select(number.alias("_number"), bit.alias("_bit")).groupBy("_number").agg(
+        F.bitmap_construct_agg("_bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return df.join(F.broadcast(marks), (number == F.col("_number")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
+def dedupe_keep_first(df: DataFrame, key: str = "customer_id", rows: int | None = None) -> DataFrame:
     """Keep each ``key``'s first row in file order (source_file, then line_number).
 
     The first positions come from narrow aggregates (:func:`first_positions`); rows are matched back
     on (key, file, line) with a null-safe semi join, which spreads a hot key over many tasks because
     its rows differ in file and line. Copies of a repeated delivery are then resolved among the few
     remaining rows per key.
+
+    With ``rows``, the size of ``df``, most other rows are dropped before that join (:func:`possibly_among`).
     """
-    firsts = first_positions(df.select(key, "source_file", "line_number"), [key]).select(
+    positions = first_positions(df.select(key, "source_file", "line_number"), [key])
+    if rows is not None:
+        df = possibly_among(df, positions, rows)
+    firsts = positions.select(
         F.col(key).alias("_k"), F.col("source_file").alias("_sf"), F.col("line_number").alias("_ln")
     )
     cond = (
@@ -301,9 +328,9 @@ def clean_purchases(purchases: DataFrame, dedupe: bool = True, key: str = "custo
         if not dedupe:
             return converted
         shared_dir(purchases.sparkSession)
-        return dedupe_keep_first(converted, key).checkpoint(eager=True)
+        return dedupe_keep_first(converted, key, purchases.count()).checkpoint(eager=True)
     shared_dir(purchases.sparkSession)
-    kept = dedupe_keep_first(converted, key).checkpoint(eager=True)
+    kept = dedupe_keep_first(converted, key, sum(r["n"] for r in counts)).checkpoint(eager=True)
     enforce(rules_from_counts(counts, medians, overall, kept.count()))
     return kept
 
