@@ -8,11 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tillpoint.functions.rules import FOREIGN_KEYS, STAR_SCHEMAS, STAR_TABLES
-from tillpoint.operators.daily_load import CheckedLines, GrowingStar
+from tillpoint.operators.daily_load import CheckedLines, GrowingStar, check_lines
 from tillpoint.plans import etl
 from tillpoint.sources.landing import PURCHASE_TYPES
 from tillpoint.sources.star import read_star
 
+from .compare import steps_before_shuffle
 from .conftest import data_root
 
 GOOD = {
@@ -100,3 +101,10 @@ def test_load_of_csv_exports_equals_that_of_typed_rows(spark, scratch_dir):
     for folder in ("empty", "absent"):
         with pytest.raises(AnalysisException):
             etl.load_csv_to_star(spark, f"{scratch_dir}/{folder}", f"{scratch_dir}/three")
+
+
+def test_checked_lines_are_not_sorted_or_combined_before_the_shuffle(spark, capsys):
+    checked = check_lines(lines(spark, {}, {"age": 5}, {"line_number": 1}))
+    before = steps_before_shuffle(checked, capsys)
+    assert "Sort" not in before and "Aggregate" not in before
+    assert sorted(r.broken for r in checked.collect()) == [[], ["age_range"]]

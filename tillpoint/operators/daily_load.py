@@ -39,10 +39,13 @@ def line_rules() -> dict[str, Column]:
 
 
 def check_lines(purchases: DataFrame) -> DataFrame:
-    """Typed purchases with ratings filled, flags converted, one row per line, and ``broken``: the rules each line breaks."""
+    """Typed purchases with ratings filled, flags converted, one row per line, and ``broken``: the rules each line breaks.
+
+    Lines are dealt out by their key before copies are dropped, so no task sorts a whole input file in memory.
+    """
     converted = yes_no_flags(impute_review_rating(purchases)).drop("promo_code_used")
     broken = F.array_compact(F.array(*[F.when(wrong, name) for name, wrong in line_rules().items()]))
-    return converted.dropDuplicates(LINE).withColumn("broken", broken)
+    return converted.repartition(*LINE).dropDuplicates(LINE).withColumn("broken", broken)
 
 
 class CheckedLines(VersionedFolder):
