@@ -242,3 +242,27 @@ def test_rows_that_are_no_first_position_are_dropped_where_they_are_read(spark):
     assert sorted(filtered.collect()) == sorted(plain.collect())
     # A wrong size only lets more rows through.
     assert sorted(cleaning.dedupe_keep_first(lines, rows=0).collect()) == sorted(plain.collect())
+
+
+def test_first_rows_are_shuffled_once(spark, capsys):
+    lines = spark.range(1_000).select((F.col("id") % 50).alias("customer_id"), F.lit("f").alias("source_file"), F.col("id").alias("line_number"),
+                                      F.col("id").alias("value"))
+    # As for tables too large to be sent to every task.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        first = cleaning.dedupe_keep_first(lines)
+        first.explain()
+        # Two shuffles find the first positions; then each side of the join takes one.
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 4
+        assert sorted(r.value for r in first.collect()) == list(range(50))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_first_rows_keep_null_customers_and_drop_copies(spark):
+    rows = [(None, "a", 1, 5), (None, "a", 1, 5), (None, "a", 2, 6), (0, "a", 3, 7), (0, "a", 3, 7), (1, "b", 1, 8)]
+    lines = spark.createDataFrame(rows, "customer_id bigint, source_file string, line_number bigint, value int")
+    for size in (None, len(rows)):
+        first = cleaning.dedupe_keep_first(lines, rows=size)
+        assert sorted(map(tuple, first.collect()), key=str) == sorted([(None, "a", 1, 5), (0, "a", 3, 7), (1, "b", 1, 8)], key=str)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillpoint.functions.rules import STAR_TABLES
-from tillpoint.operators.cleaning import ValidationError
+from tillpoint.operators.cleaning import CLEANING_COLUMNS, ValidationError
 from tillpoint.plans import etl
 from tillpoint.sources import star as star_io
 
@@ -48,3 +48,11 @@ def test_failed_validation_writes_nothing(spark, scratch_dir):
     with pytest.raises(ValidationError):
         etl.run_etl_to(spark, landing, target)
     assert not os.path.exists(target)
+
+
+def test_cleaning_stores_only_the_columns_a_job_needs(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    few, all_columns = etl.cleaned(spark, tables, ["gender"]), etl.clean_purchases(spark, tables)
+    assert set(few.columns) == {*CLEANING_COLUMNS, "review_rating_imputed", "gender"}
+    assert sorted(few.select("customer_id", "line_number", "gender").collect(), key=str) == sorted(
+        all_columns.select("customer_id", "line_number", "gender").collect(), key=str)

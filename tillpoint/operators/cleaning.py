@@ -17,12 +17,19 @@ from pyspark.sql import functions as F
 from tillpoint.functions import columns as C
 from tillpoint.functions.names import normalized_names
 from tillpoint.operators.ordering import global_running_sum
-from tillpoint.session import shared_dir
+from tillpoint.session import stored
 
 log = logging.getLogger(__name__)
 
 RATING = "review_rating"
 
+# What the load's cleaning step reads and checks; it hands every other column on as it is.
+CLEANING_COLUMNS = [
+    "customer_id", "source_file", "line_number", "age", "category", "purchase_amount", RATING, "subscription_status", "discount_applied",
+]
+# What the derived columns need besides.
+FEATURE_INPUTS = ["previous_purchases", "frequency_of_purchases"]
+
 
 def flag_missing(df: DataFrame, col: str = RATING, flag: str = "review_rating_imputed") -> DataFrame:
     """Record which values are missing before they are filled."""
@@ -192,9 +199,9 @@ def dedupe_keep_first(df: DataFrame, key: str = "customer_id", rows: int | None
     """Keep each ``key``'s first row in file order (source_file, then line_number).
 
     The first positions come from narrow aggregates (:func:`first_positions`); rows are matched back
-    on (key, file, line) with a null-safe semi join, which spreads a hot key over many tasks because
-    its rows differ in file and line. Copies of a repeated delivery are then resolved among the few
-    remaining rows per key.
+    on (file, line) and key with a semi join, which spreads a hot key over many tasks because its rows
+    differ in file and line. Copies of a repeated delivery share file and line, so the join has put them
+    in one task already and they are resolved there, without another shuffle.
 
     With ``rows``, the size of ``df``, most other rows are dropped before that join (:func:`possibly_among`).
     """
@@ -204,15 +211,16 @@ def dedupe_keep_first(df: DataFrame, key: str = "customer_id", rows: int | None
     firsts = positions.select(
         F.col(key).alias("_k"), F.col("source_file").alias("_sf"), F.col("line_number").alias("_ln")
     )
-    cond = (
-        df[key].eqNullSafe(firsts["_k"])
-        & (df["source_file"] == firsts["_sf"])
-        & (df["line_number"] == firsts["_ln"])
-    )
+    # Written so that a null key equals a null one without becoming a key of the join, which deals rows by file and line.
+    same_key = F.coalesce(df[key] == firsts["_k"], df[key].isNull() & firsts["_k"].isNull())
+    cond = (df["source_file"] == firsts["_sf"]) & (df["line_number"] == firsts["_ln"]) & same_key
     candidates = df.join(firsts, cond, "left_semi")
-    others = [c for c in df.columns if c != key]
-    one = candidates.groupBy(key).agg(F.min(F.struct(*[F.col(c) for c in others])).alias("_r"))
-    return one.select(key, "_r.*").select(*df.columns)
+    line = ["source_file", "line_number", key]
+    others = [c for c in df.columns if c not in line]
+    if not others:
+        return candidates.distinct()
+    one = candidates.groupBy(*line).agg(F.min(F.struct(*others)).alias("_r"))
+    return one.select(*line, "_r.*").select(*df.columns)
 
 
 @dataclass(frozen=True)
@@ -307,7 +315,7 @@ def clean_purchases(purchases: DataFrame, dedupe: bool = True, key: str = "custo
     Raises :class:`ValidationError` (after logging the warnings) when an amount is not positive or a
     rating lies outside 1–5. ``dedupe=False`` keeps every purchase instead of one per customer.
 
-    With deduplication the result is checkpointed to the shared folder (it feeds many consumers), and
+    With deduplication the result is stored as Parquet in the shared folder (it feeds many consumers), and
     the landing is read three times: one aggregate by (category, rating) gives the medians and the
     age and amount rule counts, and the keep-first deduplication reads it twice; the number of rows it
     keeps is the distinct customer count the duplicate rule needs. The rules are enforced before the
@@ -327,10 +335,8 @@ def clean_purchases(purchases: DataFrame, dedupe: bool = True, key: str = "custo
         enforce(validation_counts(filled, key))
         if not dedupe:
             return converted
-        shared_dir(purchases.sparkSession)
-        return dedupe_keep_first(converted, key, purchases.count()).checkpoint(eager=True)
-    shared_dir(purchases.sparkSession)
-    kept = dedupe_keep_first(converted, key, sum(r["n"] for r in counts)).checkpoint(eager=True)
+        return stored(dedupe_keep_first(converted, key, purchases.count()))
+    kept = stored(dedupe_keep_first(converted, key, sum(r["n"] for r in counts)))
     enforce(rules_from_counts(counts, medians, overall, kept.count()))
     return kept
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,15 @@ def validate_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned purchases, checkpointed by the cleaning step so that the many consumers downstream
-    read them once."""
-    return cleaning.clean_purchases(purchases(spark, tables_dir))
+def cleaned(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Cleaned purchases, stored by the cleaning step so that the many consumers downstream read them.
+
+    With ``columns``, only these and the ones that cleaning works on are shuffled and stored.
+    """
+    rows = purchases(spark, tables_dir)
+    if columns is not None:
+        rows = rows.select(*dict.fromkeys([*cleaning.CLEANING_COLUMNS, *columns]))
+    return cleaning.clean_purchases(rows)
 
 
 CLEAN_COLUMNS = [

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillpoint.operators import cohorts, customers
 from tillpoint.operators import measures as M
 from tillpoint.operators import reports as R
-from tillpoint.plans.etl import clean_purchases
+from tillpoint.plans.etl import cleaned
 from tillpoint.session import output_dir
 from tillpoint.sources.landing import read_landing, read_purchases
 from tillpoint.sources.star import read_star, read_table, replace_table, table_path
@@ -149,7 +149,7 @@ def basket_size_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subscription_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribers' orders, mean order value and discount use against other customers per category."""
-    return cohorts.subscription_uplift(clean_purchases(spark, tables_dir))
+    return cohorts.subscription_uplift(cleaned(spark, tables_dir, []))
 
 
 def kpi_by_gender_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
