@@ -99,7 +99,7 @@ def purchase_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer dimension of the cleaned purchases: one row per customer."""
-    return star_ops.build_dim_customers(cleaning.purchase_features(cleaned(spark, tables_dir)))
+    return star_ops.build_dim_customers(cleaning.purchase_features(cleaned(spark, tables_dir, ["gender", *cleaning.FEATURE_INPUTS])))
 
 
 def build_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
