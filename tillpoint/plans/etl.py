@@ -94,7 +94,7 @@ FEATURE_COLUMNS = [
 
 def purchase_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The derived columns of each cleaned purchase."""
-    return cleaning.purchase_features(cleaned(spark, tables_dir)).select(*FEATURE_COLUMNS)
+    return cleaning.purchase_features(cleaned(spark, tables_dir, cleaning.FEATURE_INPUTS)).select(*FEATURE_COLUMNS)
 
 
 def build_dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
