@@ -105,7 +105,7 @@ def build_dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (item, category) pairs numbered by first appearance in file order."""
     table, id_name, pairs = LOOKUP_DIMENSIONS[0]
-    return lookup_dimension(cleaned(spark, tables_dir), id_name, pairs)
+    return lookup_dimension(cleaned(spark, tables_dir, [p for p, _ in pairs]), id_name, pairs)
 
 
 def build_lookup_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
