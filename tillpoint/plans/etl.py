@@ -110,7 +110,8 @@ def build_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_lookup_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location, shipping and payment dimensions as (dimension, id, name) rows."""
-    dims = lookup_dimensions(cleaned(spark, tables_dir), LOOKUP_DIMENSIONS[1:])
+    names = [p for _, _, pairs in LOOKUP_DIMENSIONS[1:] for p, _ in pairs]
+    dims = lookup_dimensions(cleaned(spark, tables_dir, names), LOOKUP_DIMENSIONS[1:])
     parts = []
     for table, id_name, pairs in LOOKUP_DIMENSIONS[1:]:
         dim = dims[table]
