@@ -172,3 +172,18 @@ def test_lines_are_not_sorted_or_combined_before_the_shuffle(spark, capsys):
     before = steps_before_shuffle(lines, capsys)
     assert "Sort" not in before and "Aggregate" not in before
     assert lines.count() == 24 and lines.where("deliveries = 2").count() == 2
+
+
+def test_only_lines_with_copies_are_shuffled_with_their_values(spark, scratch_dir, monkeypatch):
+    """Made-up lines: one copied in its batch, two without a number, and one delivered again in the next batch."""
+    dealt, combine = [], S.distinct_lines
+    monkeypatch.setattr(S, "distinct_lines", lambda batch, columns: dealt.append(batch.count()) or combine(batch, columns))
+    rows = landing_rows()[:24]
+    unnumbered = (rows[0][0], None, *rows[0][2:])
+    store = S.line_store(spark, scratch_dir, ["season"])
+    for batch_id, batch in enumerate([[*rows[:20], rows[3], unnumbered, unnumbered], [*rows[20:], rows[5]]]):
+        S.store_lines(store, spark.createDataFrame(batch, LANDING_SCHEMA), batch_id, ["season"])
+    assert dealt == [4, 1]
+    kept = store.read().where("is_new")
+    assert kept.count() == kept.select("source_file", "line_number").distinct().count() == 25
+    assert store.read().agg(F.sum("deliveries")).first()[0] == 28

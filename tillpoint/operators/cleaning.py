@@ -179,8 +179,9 @@ _BITMAP_SLOTS = 32_768
 _MOST_BITMAPS = 8_192
 
 
-def possibly_among(df: DataFrame, positions: DataFrame, rows: int) -> DataFrame:
-    """The rows of ``df`` whose file and line may be in ``positions``: all that are, and few others.
+def possibly_among(df: DataFrame, positions: DataFrame, rows: int, how: str = "left_semi") -> DataFrame:
+    """The rows of ``df`` whose file and line may be in ``positions``: all that are, and few others. With ``how`` as
+    ``left_anti``, exactly the other rows.
 
     Every position sets one bit, chosen by its hash, in bitmaps that are sent to all tasks. Rows that miss a set bit are
     dropped where they are read, so a join that follows shuffles little more than its matches. ``rows`` is about the size
@@ -192,7 +193,7 @@ def possibly_among(df: DataFrame, positions: DataFrame, rows: int) -> DataFrame:
     marks = positions.select(number.alias("_number"), bit.alias("_bit")).groupBy("_number").agg(
         F.bitmap_construct_agg("_bit").alias("_bits"))
     byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return df.join(F.broadcast(marks), (number == F.col("_number")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+    return df.join(F.broadcast(marks), (number == F.col("_number")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), how)
 
 
 def dedupe_keep_first(df: DataFrame, key: str = "customer_id", rows: int | None = None) -> DataFrame:

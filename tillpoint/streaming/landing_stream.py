@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the landing folder.
 
 Every job reads the landing files as a stream and keeps its state in storage. A line counts once however often,
-late or out of order it is delivered: the batch's copies are combined first, and what remains is marked new or not
-by a join with the lines stored earlier for the same business dates. Nothing is forgotten after a time, so no line
+late or out of order it is delivered: lines that occur once are stored where they are read, and the copies of all others
+are combined and marked new or not by a join with the lines stored earlier for the same business dates. Nothing is forgotten after a time, so no line
 can come too late. Totals are stored too: each batch adds what its new lines contribute.
 
 Progress lives in a checkpoint folder that belongs to the stored table, so results survive restarts: a batch that is
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.functions.columns import FREQUENCY_DAYS, age_group_fixed, business_date, yes_no_to_boolean
-from tillpoint.operators.cleaning import dedupe_keep_first
+from tillpoint.operators.cleaning import dedupe_keep_first, possibly_among
 from tillpoint.sources.landing import LANDING_SCHEMA, PURCHASE_COLUMNS, PURCHASE_TYPES, type_purchases
 from tillpoint.streaming.stored_state import AppendedRows, KeyedTable, smallest, sums
 
@@ -59,12 +59,18 @@ def line_store(spark: SparkSession, root: str, columns: list[str]) -> AppendedRo
     """Where a job keeps the lines it has seen, with ``columns`` of their values.
 
     One row for each line and micro-batch that delivered it, with ``deliveries`` (its copies there) and ``is_new``,
-    true for exactly one row of each line. Rows are sorted by business date, so a batch reads back little more than
-    the dates it touches.
+    true for exactly one row of each line. Rows keep the order of the landing files, which is close to that of business
+    dates, so a batch that looks for the dates it touches skips most of what is stored.
     """
     types = dict(PURCHASE_TYPES)
     kept = ", ".join(f"{c} {types[c]}" for c in [*LINE_KEY, *columns])
-    return AppendedRows(spark, root, f"{kept}, deliveries bigint, is_new boolean, business_date date", by="business_date")
+    return AppendedRows(spark, root, f"{kept}, deliveries bigint, is_new boolean, business_date date")
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The keys that occur more than once in ``lines``, and incomplete ones. Only keys are shuffled."""
+    counts = lines.select(*LINE_KEY).repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where((F.col("_n") > 1) | F.isnull("source_file") | F.isnull("line_number")).select(*LINE_KEY)
 
 
 def distinct_lines(batch: DataFrame, columns: list[str]) -> DataFrame:
@@ -80,18 +86,33 @@ def distinct_lines(batch: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def store_lines(store: AppendedRows, batch: DataFrame, batch_id: int, columns: list[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Store a batch's lines. Returns them as stored, and the lines known before of the same business dates."""
-    lines = distinct_lines(batch, columns)
+    """Store a batch's lines. Returns them as stored, and the lines known before of the same business dates.
+
+    Only lines that may have a copy, in the batch or stored earlier, are shuffled with their values.
+    """
+    keys = batch.select(*LINE_KEY)
     earlier = store.earlier(batch_id)
-    if earlier is None:
-        marked = lines.withColumn("is_new", F.lit(True))
-    else:
+    if earlier is not None:
         # At most one row for each day that the batch has files of.
         dates = [r[0] for r in batch.select(business_date(F.col("source_file"))).distinct().collect()]
         earlier = earlier.where(F.col("is_new") & (F.col("business_date").isin(dates) | F.col("business_date").isNull()))
-        seen = earlier.select(*LINE_KEY, F.lit(False).alias("is_new"))
-        marked = lines.join(seen, LINE_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
-    return store.append(batch_id, marked), earlier
+        keys = keys.unionByName(earlier.select(*LINE_KEY))
+    repeated = repeated_lines(keys).persist()
+    try:
+        # So many bits for each repeated line that about one in a hundred other lines is taken for one.
+        size = 50 * repeated.count()
+        single = type_purchases(possibly_among(batch, repeated, size, "left_anti")).select(
+            *LINE_KEY, *columns, F.lit(1).cast("bigint").alias("deliveries"), business_date(F.col("source_file")).alias("business_date"),
+            F.lit(True).alias("is_new"))
+        marked = distinct_lines(possibly_among(batch, repeated, size), columns)
+        if earlier is None:
+            marked = marked.withColumn("is_new", F.lit(True))
+        else:
+            seen = earlier.select(*LINE_KEY, F.lit(False).alias("is_new"))
+            marked = marked.join(seen, LINE_KEY, "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
+        return store.append(batch_id, single.unionByName(marked)), earlier
+    finally:
+        repeated.unpersist()
 
 
 def ingest(raw: DataFrame, paths: StreamPaths) -> DataFrame:

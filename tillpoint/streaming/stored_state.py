@@ -59,10 +59,13 @@ class CommittedFolders:
 
 
 class AppendedRows:
-    """Rows that batches append, sorted by ``by`` so that a filter on it skips most of what is stored. ``schema`` is
-    the DDL of all columns."""
+    """Rows that batches append. ``schema`` is the DDL of all columns.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, by: str):
+    With ``by``, each task sorts its rows by that column, so that a filter on it skips most of what is stored. Without
+    it rows are written as they come, which takes no memory.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, by: str | None = None):
         self.folders = CommittedFolders(spark, root)
         self.spark, self.schema, self.by = spark, schema, by
 
@@ -78,7 +81,8 @@ class AppendedRows:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
         folder = self.folders.new_folder(batch_id)
-        rows.sortWithinPartitions(self.by).write.parquet(f"{self.folders.root}/{folder}")
+        ordered = rows if self.by is None else rows.sortWithinPartitions(self.by)
+        ordered.write.parquet(f"{self.folders.root}/{folder}")
         self.folders.commit(batch_id, [batch_id], folder)
         return self._read([folder])
 
