@@ -253,13 +253,39 @@ def test_first_rows_are_shuffled_once(spark, capsys):
     try:
         first = cleaning.dedupe_keep_first(lines)
         first.explain()
-        # Two shuffles find the first positions; then each side of the join takes one.
-        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 4
+        # One shuffle finds the first positions; then each side of the join takes one.
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
         assert sorted(r.value for r in first.collect()) == list(range(50))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_first_positions_shuffle_no_file_names(spark, capsys):
+    # Every customer buys in each of 50 files.
+    lines = spark.range(1_000).select((F.col("id") % 20).alias("customer_id"), F.concat(F.lit("f"), F.floor(F.col("id") / 20)).alias("source_file"),
+                                      (F.col("id") % 20 + 1).alias("line_number"))
+    firsts = cleaning.first_positions(lines, ["customer_id"])
+    firsts.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "source_file" not in shuffles[0]
+    assert sorted(map(tuple, firsts.collect())) == [(c, "f0", c + 1) for c in range(20)]
+
+
+def test_first_positions_do_not_depend_on_the_number_of_files(spark, monkeypatch):
+    rows = [(1, "b", 1), (1, "a", 9), (1, "a", 7), (2, "a", None), (2, "b", 1), (3, "b", None), (3, "b", -4), (4, None, 2), (4, "a", 1),
+            (None, "b", 3), (None, "c", 1), (5, None, None), (6, "é", 2**40), (6, "z", 2**40 + 1)]
+    lines = spark.createDataFrame(rows, "customer_id bigint, source_file string, line_number bigint")
+    expected = {(1, "a", 7), (2, "a", None), (3, "b", -4), (4, None, 2), (None, "b", 3), (5, None, None), (6, "z", 2**40 + 1)}
+    nothing = lines.where("customer_id = 7")
+    assert set(map(tuple, cleaning.first_positions(lines, ["customer_id"]).collect())) == expected
+    assert cleaning.first_positions(nothing, ["customer_id"]).collect() == []
+    # Line numbers too far apart for one number per position.
+    far = lines.unionByName(spark.createDataFrame([(8, "c", 2**63 - 1), (8, "d", -(2**63))], lines.schema))
+    assert set(map(tuple, cleaning.first_positions(far, ["customer_id"]).collect())) == expected | {(8, "c", 2**63 - 1)}
+    monkeypatch.setattr(cleaning, "MOST_FILES", 2)
+    assert set(map(tuple, cleaning.first_positions(lines, ["customer_id"]).collect())) == expected
+
+
 def test_first_rows_keep_null_customers_and_drop_copies(spark):
     rows = [(None, "a", 1, 5), (None, "a", 1, 5), (None, "a", 2, 6), (0, "a", 3, 7), (0, "a", 3, 7), (1, "b", 1, 8)]
     lines = spark.createDataFrame(rows, "customer_id bigint, source_file string, line_number bigint, value int")

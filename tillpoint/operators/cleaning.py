@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillpoint.functions import columns as C
 from tillpoint.functions.names import normalized_names
-from tillpoint.operators.ordering import global_running_sum
+from tillpoint.operators.ordering import global_row_number, global_running_sum
 from tillpoint.session import stored
 
 log = logging.getLogger(__name__)
@@ -161,9 +161,43 @@ def yes_no_flags(df: DataFrame, cols: tuple[str, ...] = ("discount_applied", "su
     return df.withColumns({c: C.yes_no_to_boolean(F.col(c)) for c in cols})
 
 
+# Up to this many file names are sent to every task; about 100 bytes each.
+MOST_FILES = 1_000_000
+# So many file names are sorted by one task.
+_FILES_PER_TASK = 100_000
+
+
 def first_positions(df: DataFrame, keys: list[str]) -> DataFrame:
     """Each ``keys`` group's first position in file order, as (keys…, source_file, line_number).
 
+    The files are numbered in order first. A position is then a single number, and its minimum combines where the rows are
+    read: one shuffle of (keys, number) remains, with at most one row per group and task, also for a group spread over
+    many files (the guest account).
+    """
+    files = stored(df.groupBy("source_file").agg(F.min("line_number").alias("_low"), F.max("line_number").alias("_high")))
+    known = files.agg(F.count(F.lit(1)).alias("n"), F.min("_low").alias("low"), F.max("_high").alias("high")).first()
+    low = known["low"] or 0
+    # Every file gets this many places. A missing line number takes the last one, after all lines of its file.
+    places = (known["high"] or 0) - low + 2
+    if known["n"] > MOST_FILES or (known["n"] + 1) * places >= 1 << 63:
+        return _first_positions_by_file(df, keys)
+    numbered = global_row_number(files.select("source_file"), ["source_file"], "_file", -(-known["n"] // _FILES_PER_TASK) or 1)
+    numbered = F.broadcast(numbered.withColumnRenamed("source_file", "_name"))
+    place = F.coalesce(F.col("line_number").cast("bigint") - low, F.lit(places - 1))
+    first = (
+        df.join(numbered, df["source_file"].eqNullSafe(numbered["_name"]))
+        .groupBy(*keys)
+        .agg(F.min(F.col("_file") * places + place).alias("_position"))
+        .select(*keys, F.expr(f"_position div {places}").alias("_number"), F.pmod("_position", F.lit(places)).alias("_place"))
+    )
+    line = F.when(F.col("_place") < places - 1, F.col("_place") + low).cast(df.schema["line_number"].dataType)
+    return first.join(numbered, F.col("_number") == F.col("_file")).select(
+        *keys, F.col("_name").alias("source_file"), line.alias("line_number"))
+
+
+def _first_positions_by_file(df: DataFrame, keys: list[str]) -> DataFrame:
+    """:func:`first_positions` for more files than can be sent to every task.
+
     The first step keeps the smallest line per (group, file) with a hash aggregate on a number, which
     combines map-side and shrinks a group spread over many rows (the guest account) to one row per
     file. Only that reduced set is ordered by file name.
@@ -317,10 +351,10 @@ def clean_purchases(purchases: DataFrame, dedupe: bool = True, key: str = "custo
     rating lies outside 1–5. ``dedupe=False`` keeps every purchase instead of one per customer.
 
     With deduplication the result is stored as Parquet in the shared folder (it feeds many consumers), and
-    the landing is read three times: one aggregate by (category, rating) gives the medians and the
-    age and amount rule counts, and the keep-first deduplication reads it twice; the number of rows it
-    keeps is the distinct customer count the duplicate rule needs. The rules are enforced before the
-    result is returned.
+    the landing is read four times: one aggregate by (category, rating) gives the medians and the
+    age and amount rule counts, and the keep-first deduplication reads the file names, the customers'
+    positions and the rows; the number of rows it keeps is the distinct customer count the duplicate
+    rule needs. The rules are enforced before the result is returned.
     """
     flagged = flag_missing(purchases, RATING)
     counts = value_counts(purchases, RATING, "category", fill_independent_rules())
